@@ -15,14 +15,15 @@ from airstate.functions.codec import (
 from airstate.schema import OBSERVATION_NAMES
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Topic records -> observations, one row per record, bad records included.
 
     ``value`` is read as UTF-8 text and parsed as one JSON object into the 16
-    typed fields; topic metadata is dropped.  Stateless, so it runs unchanged
-    on a stream."""
-    decoded = messages.select(decode_observation(message_text(F.col("value"))).alias("_obs"))
-    return decoded.select(*observation_columns("_obs"))
+    typed fields; topic metadata is dropped except the columns in ``keep``.
+    Stateless, so it runs unchanged on a stream."""
+    keep = keep or []
+    decoded = messages.select(*keep, decode_observation(message_text(F.col("value"))).alias("_obs"))
+    return decoded.select(*keep, *observation_columns("_obs"))
 
 
 def encode_observations(observations: DataFrame) -> DataFrame:
