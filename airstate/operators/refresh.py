@@ -29,18 +29,25 @@ def _floor_to(x: Column, step: int) -> Column:
     return x - F.pmod(x, F.lit(step))
 
 
-def running_totals(df: DataFrame, order: str, columns: list[str], block: int = _DAY) -> DataFrame:
+def running_totals(
+    df: DataFrame, order: str, columns: list[str], block: int = _DAY, carry: list[str] | None = None
+) -> DataFrame:
     """Cumulative sums of ``columns`` along ``order`` without moving all rows
     into one task: sums run within blocks of the order key, and each block is
-    offset by the totals of the blocks before it."""
+    offset by the totals of the blocks before it.  ``carry`` columns pass
+    through unchanged.  Rows with equal ``order`` are summed in an arbitrary
+    order, so give ties distinct keys where that matters."""
+    carry = carry or []
     blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
     within = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    partial = blocked.select(order, "_block", *[F.sum(c).over(within).alias(c) for c in columns])
+    partial = blocked.select(order, "_block", *carry, *[F.sum(c).over(within).alias(c) for c in columns])
     per_block = blocked.groupBy("_block").agg(*[F.sum(c).alias(c) for c in columns])
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select("_block", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in columns])
+    offsets = per_block.select(
+        "_block", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in columns]
+    )
     return partial.join(offsets, "_block").select(
-        order, *[(F.col(c) + F.col(f"_off_{c}")).cast("bigint").alias(c) for c in columns]
+        order, *carry, *[(F.col(c) + F.col(f"_off_{c}")).cast("bigint").alias(c) for c in columns]
     )
 
 
