@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def local_time(epoch_seconds: Column, tz: str = "UTC") -> Column:
     """The TIMESTAMP_NTZ wall time of epoch seconds in zone ``tz``."""
-    utc = F.timestamp_add("SECOND", epoch_seconds, _EPOCH)
+    utc = F.timestamp_add("SECOND", epoch_seconds, _epoch())
     if tz.upper() == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)

@@ -90,28 +90,31 @@ def country_counts(observations: DataFrame) -> DataFrame:
     )
 
 
-COUNTRY_ORDER = [F.col("count").desc(), F.col("country").asc()]
+def country_order() -> list[Column]:
+    return [F.col("count").desc(), F.col("country").asc()]
 
 
 def top_of_counts(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k largest (country, count) rows, ties by country in code-point
     order."""
-    return counts.orderBy(*COUNTRY_ORDER).limit(k)
+    return counts.orderBy(*country_order()).limit(k)
 
 
 def top_countries(observations: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_of_counts(country_counts(observations), k)
 
 
-RECENT_ORDER = [
-    F.col("last_contact").desc_nulls_last(),
-    F.col("icao24").asc_nulls_last(),
-    F.col("callsign").asc_nulls_last(),
-    F.col("origin_country").asc_nulls_last(),
-    F.col("baro_altitude").asc_nulls_last(),
-    F.col("velocity").asc_nulls_last(),
-    F.col("on_ground").asc_nulls_last(),
-]
+def recent_order() -> list[Column]:
+    """Latest contact first, then the other six fields ascending, NULLs last."""
+    return [
+        F.col("last_contact").desc_nulls_last(),
+        F.col("icao24").asc_nulls_last(),
+        F.col("callsign").asc_nulls_last(),
+        F.col("origin_country").asc_nulls_last(),
+        F.col("baro_altitude").asc_nulls_last(),
+        F.col("velocity").asc_nulls_last(),
+        F.col("on_ground").asc_nulls_last(),
+    ]
 
 
 def recent_sort_key() -> Column:
@@ -131,7 +134,7 @@ def latest_candidates(observations: DataFrame, k: int = TOP_K) -> DataFrame:
     return (
         observations.where(F.col("last_contact").isNotNull())
         .select(*RECENT_FIELDS)
-        .orderBy(*RECENT_ORDER)
+        .orderBy(*recent_order())
         .limit(k)
     )
 
