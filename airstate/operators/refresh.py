@@ -16,10 +16,17 @@ from airstate.functions.buckets import airborne, grounded
 from airstate.operators.dashboard import ACTIVE_WINDOW_SECONDS
 
 REFRESH_SECONDS = 30
+# Contact times are clamped to this magnitude before arithmetic; it lies far
+# beyond any real epoch second, so clamping changes no comparison.
+CONTACT_BOUND = 2**61
 _DAY = 86400
 _MICROS = 1_000_000
 
 
+def clamp_seconds(x: Column) -> Column:
+    return F.greatest(F.least(x, F.lit(CONTACT_BOUND)), F.lit(-CONTACT_BOUND))
+
+
 def _ceil_to(x: Column, step: int) -> Column:
     """The smallest multiple of ``step`` at or above ``x`` (exact, BIGINT)."""
     return x + F.pmod(-x, F.lit(step))
@@ -66,7 +73,7 @@ def refresh_series(
         (_ceil_to(micros, step_us) / F.lit(_MICROS)).cast("bigint").alias("start"),
         F.col("last_contact"),
         F.col("on_ground"),
-    ).withColumn("end", _floor_to(F.col("last_contact") + F.lit(window), interval))
+    ).withColumn("end", _floor_to(clamp_seconds(F.col("last_contact")) + F.lit(window), interval))
     active = F.col("end") >= F.col("start")
     starts = events.groupBy(F.col("start").alias("instant")).agg(
         F.count(F.lit(1)).alias("total_flights"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from airstate.operators import dashboard as D
-from airstate.operators.refresh import running_totals
+from airstate.operators.refresh import clamp_seconds, running_totals
 
 SUMMARY_SCHEMA = StructType(
     [
@@ -120,7 +120,7 @@ def active_at(summary: DataFrame, as_of_times: list[int]) -> DataFrame:
     spark = summary.sparkSession
     times = spark.createDataFrame([(int(t),) for t in sorted(set(as_of_times))], "as_of bigint")
     contacts = summary.where(F.col("kind") == "contact").select(
-        F.col("last_contact").alias("second"), F.col("n"), F.lit(None).cast("bigint").alias("as_of")
+        clamp_seconds(F.col("last_contact")).alias("second"), F.col("n"), F.lit(None).cast("bigint").alias("as_of")
     )
     cutoffs = times.select(
         (F.col("as_of") - F.lit(D.ACTIVE_WINDOW_SECONDS)).alias("second"), F.lit(0).cast("bigint").alias("n"), "as_of"
