@@ -24,7 +24,9 @@ _MICROS = 1_000_000
 
 
 def clamp_seconds(x: Column) -> Column:
-    return F.greatest(F.least(x, F.lit(CONTACT_BOUND)), F.lit(-CONTACT_BOUND))
+    """``x`` limited to +-CONTACT_BOUND; NULL stays NULL (``least`` and
+    ``greatest`` alone would skip it)."""
+    return F.when(x.isNotNull(), F.greatest(F.least(x, F.lit(CONTACT_BOUND)), F.lit(-CONTACT_BOUND)))
 
 
 def _ceil_to(x: Column, step: int) -> Column:
