@@ -56,7 +56,7 @@ def maintained_summary(spark: SparkSession, folder: str, run_dir: str | None = N
     run_dir = run_dir or new_run_dir(spark, "stream_summary")
     summaries = J.summary_table(spark, f"{run_dir}/summary")
     J.drain(J.start_dashboard(_messages(spark, folder), summaries, f"{run_dir}/checkpoints/summary", trigger=DRAIN))
-    return summaries.latest()
+    return summaries.read()
 
 
 def stream_headline_stats(spark: SparkSession, folder: str, as_of: int | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def stream_dashboard(
         trigger=DRAIN,
     )
     J.drain(query)
-    return SUM.document(summaries.latest(), as_of, tz)
+    return SUM.document(summaries.read(), as_of, tz)
 
 
 def stream_current_state(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -143,4 +143,4 @@ def stream_snapshot_to_dashboard(
             stream_topic(spark, topic), summaries, f"{run_dir}/checkpoints/dashboard", history=history, trigger=DRAIN
         )
     )
-    return SUM.document(summaries.latest(), as_of, tz)
+    return SUM.document(summaries.read(), as_of, tz)

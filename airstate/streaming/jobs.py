@@ -117,9 +117,48 @@ def start_document_sink(
 # --- maintained results ----------------------------------------------------
 
 
+class DashboardState:
+    """The maintained dashboard summary of a stream.
+
+    Group counts and the latest list are small and bounded by their key
+    domains: each micro-batch writes a new version of them.  Per-second
+    contact counts grow with the time span kept, so they are never rewritten:
+    each batch appends its own counts as a segment named by its batch id (a
+    replay replaces it), and readers add up the segments of every batch up to
+    the newest committed version."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.versions = VersionedState(spark, f"{root}/summary", SUM.SUMMARY_SCHEMA)
+        self.contacts = HistoryStore(spark, f"{root}/contacts", SUM.SUMMARY_SCHEMA)
+
+    def started(self) -> bool:
+        return self.versions.latest() is not None
+
+    def commit(self, batch_id: int, observations: DataFrame, segment: str) -> None:
+        own = SUM.summarize(observations)
+        self.contacts.append(own.where(F.col("kind") == "contact"), segment=segment)
+        previous = self.versions.before(batch_id)
+        rest = own.where(F.col("kind") != "contact")
+        merged = rest if previous is None else SUM.merge(previous.unionByName(rest))
+        self.versions.commit(batch_id, merged)
+
+    def read(self) -> DataFrame:
+        """The summary as of the newest committed batch."""
+        found = self.versions.latest_with_batch()
+        if found is None:
+            return self.versions.empty()
+        batch_id, summary = found
+        wanted = [s for s in self.contacts.segments() if s == "base" or (s.startswith("batch-") and int(s[6:]) <= batch_id)]
+        if not wanted:
+            return summary
+        paths = [self.contacts.segment_path(s) for s in wanted]
+        contacts = summary.sparkSession.read.schema(SUM.SUMMARY_SCHEMA).parquet(*paths)
+        return summary.unionByName(contacts)
+
+
 def start_dashboard(
     messages: DataFrame,
-    summaries: VersionedState,
+    state: DashboardState,
     checkpoint: str,
     history: HistoryStore | None = None,
     base: DataFrame | None = None,
@@ -129,21 +168,18 @@ def start_dashboard(
     decoded records) every micro-batch.
 
     ``base`` holds the observations stored before the stream starts; its
-    summary is committed once as the initial version.  Summary version N is
-    built from the version before batch N plus batch N's own summary, so a
-    replayed batch leaves the result unchanged."""
-    if base is not None and summaries.latest() is None:
-        summaries.commit(INITIAL, SUM.summarize(base))
+    summary is committed once as the initial version.  Version N is built
+    from the version before batch N plus batch N's own summary, so a replayed
+    batch leaves the result unchanged."""
+    if base is not None and not state.started():
+        state.commit(INITIAL, base, segment="base")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if history is not None and not batch.isEmpty():
                 history.append(batch, segment=batch_segment(batch_id))
-            previous = summaries.before(batch_id)
-            own = SUM.summarize(batch)
-            merged = own if previous is None else SUM.merge(previous.unionByName(own))
-            summaries.commit(batch_id, merged)
+            state.commit(batch_id, batch, segment=batch_segment(batch_id))
         finally:
             batch.unpersist()
 
@@ -170,8 +206,8 @@ def current_state_table(spark: SparkSession, root: str) -> VersionedState:
     return VersionedState(spark, root, OBSERVATION_SCHEMA)
 
 
-def summary_table(spark: SparkSession, root: str) -> VersionedState:
-    return VersionedState(spark, root, SUM.SUMMARY_SCHEMA)
+def summary_table(spark: SparkSession, root: str) -> DashboardState:
+    return DashboardState(spark, root)
 
 
 # --- snapshot publisher ----------------------------------------------------

@@ -49,10 +49,16 @@ class VersionedState:
         return self._read(max(earlier, key=lambda v: (v[0], v[1]))[2])
 
     def latest(self) -> DataFrame | None:
+        found = self.latest_with_batch()
+        return None if found is None else found[1]
+
+    def latest_with_batch(self) -> tuple[int, DataFrame] | None:
+        """(batch id, rows) of the newest version."""
         versions = self._versions()
         if not versions:
             return None
-        return self._read(max(versions, key=lambda v: (v[0], v[1]))[2])
+        batch_id, _, segment = max(versions, key=lambda v: (v[0], v[1]))
+        return batch_id, self._read(segment)
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         self.store.replace(rows, segment=self._name(batch_id))

@@ -78,11 +78,11 @@ def test_summary_stream_equals_batch_dashboard(spark, data_root, run_dir):
     J.drain(query)
     everything = base.unionByName(M.decode_messages(messages))
     expected = D.dashboard_document(everything, AS_OF).collect()
-    got = SUM.document(summaries.latest(), AS_OF).collect()
+    got = SUM.document(summaries.read(), AS_OF).collect()
     assert_same_rows(got, expected)
     assert_same_rows(history.read().collect(), everything.collect())
     times = [AS_OF, 1709900000, 1710400000]
-    active = {r.as_of: r.active_flights for r in SUM.active_at(summaries.latest(), times).collect()}
+    active = {r.as_of: r.active_flights for r in SUM.active_at(summaries.read(), times).collect()}
     for t in times:
         assert active[t] == D.active_count(everything, t).collect()[0][0]
 
