@@ -12,7 +12,6 @@ from airstate.functions.codec import (
     observation_columns,
     sparse_document,
 )
-from airstate.schema import OBSERVATION_NAMES
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -50,18 +49,3 @@ def import_documents(documents: DataFrame) -> DataFrame:
     ids stay separate rows."""
     decoded = documents.select(F.col("_id"), decode_observation(F.col("document")).alias("_obs"))
     return decoded.select("_id", *observation_columns("_obs"))
-
-
-def as_topic_records(values: DataFrame, topic: str = "flight-data") -> DataFrame:
-    """Message text -> records in the broker's columns (no key), ready for a
-    Kafka sink or a topic folder."""
-    return values.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.encode(F.col("value"), "UTF-8").alias("value"),
-        F.lit(topic).alias("topic"),
-    )
-
-
-def observation_frame(df: DataFrame) -> DataFrame:
-    """The 16 observation columns of a wider frame, in schema order."""
-    return df.select(*OBSERVATION_NAMES)

@@ -176,4 +176,5 @@ def aircraft_current_state(spark: SparkSession, folder: str, run_dir: str | None
 
 def dashboard_refresh_series(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures at every 30-second refresh while records arrived."""
-    return refresh_series(M.decode_messages(read_messages(spark, folder), keep=["timestamp"]).withColumnRenamed("timestamp", "arrived_at"))
+    decoded = M.decode_messages(read_messages(spark, folder), keep=["timestamp"])
+    return refresh_series(decoded.withColumnRenamed("timestamp", "arrived_at"))
