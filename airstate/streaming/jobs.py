@@ -77,11 +77,15 @@ def start_fanout(
     checkpoint: str,
     trigger: dict = INGEST_TRIGGER,
     console_rows: int = 20,
+    extra_sinks: list | None = None,
 ) -> StreamingQuery:
-    """One read of each micro-batch feeds two sinks: the history table and
-    the console (values untruncated).  The rows stored per batch are kept
-    in ``metrics`` as (batch_id, rows)."""
+    """One read of each micro-batch feeds every sink: the history table, the
+    console (values untruncated) and any ``extra_sinks`` (functions of
+    ``(batch, batch_id)``).  The rows stored per batch are kept in
+    ``metrics`` as (batch_id, rows) and reported as the observed metric
+    ``batch_rows`` in each progress update of the query."""
     spark = messages.sparkSession
+    decoded = M.decode_messages(messages).observe("batch_rows", F.count(F.lit(1)).alias("rows"))
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -91,6 +95,8 @@ def start_fanout(
                 return
             history.append(batch, segment=batch_segment(batch_id))
             batch.show(console_rows, truncate=False)
+            for sink in extra_sinks or []:
+                sink(batch, batch_id)
             metrics.append(
                 spark.createDataFrame([(int(batch_id), int(rows))], BATCH_METRICS_SCHEMA),
                 segment=batch_segment(batch_id),
@@ -98,7 +104,7 @@ def start_fanout(
         finally:
             batch.unpersist()
 
-    return _start(M.decode_messages(messages), fan_out, checkpoint, trigger)
+    return _start(decoded, fan_out, checkpoint, trigger)
 
 
 def start_document_sink(

@@ -98,7 +98,14 @@ def test_fanout_counts_rows_per_batch(spark, data_root, run_dir, capsys):
     messages, topic = _topic(spark, data_root, run_dir)
     history = HistoryStore(spark, f"{run_dir}/history")
     metrics = HistoryStore(spark, f"{run_dir}/metrics", J.BATCH_METRICS_SCHEMA)
-    J.drain(J.start_fanout(stream_topic(spark, topic, max_per_trigger=1), history, metrics, f"{run_dir}/ck", DRAIN))
+    seen = []
+    query = J.start_fanout(
+        stream_topic(spark, topic, max_per_trigger=1), history, metrics, f"{run_dir}/ck", DRAIN,
+        extra_sinks=[lambda batch, batch_id: seen.append((batch_id, batch.count()))],
+    )
+    J.drain(query)
+    assert "batch_rows" in (query.lastProgress or {}).get("observedMetrics", {})
+    assert sorted(seen) == sorted((r.batch_id, r.rows) for r in metrics.read().collect())
     rows = metrics.read().collect()
     assert len({r.batch_id for r in rows}) == len(rows) == 3
     assert sum(r.rows for r in rows) == messages.count() == history.read().count()
