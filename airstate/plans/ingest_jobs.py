@@ -8,13 +8,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstate.operators import aircraft as A
 from airstate.operators import dashboard as D
 from airstate.operators import messages as M
 from airstate.operators import snapshots as S
 from airstate.operators.refresh import refresh_series
-from airstate.schema import OBSERVATION_NAMES, OBSERVATION_SCHEMA
+from airstate.schema import OBSERVATION_NAMES
 from airstate.sources.history_store import HistoryStore
+from airstate.sources.state_table import LatestStateTable
 from airstate.sources.tables import read_documents, read_history, read_messages, read_snapshots
 from airstate.sources.topic import read_topic, write_topic
 from airstate.sources.workspace import new_run_dir
@@ -166,11 +166,10 @@ def document_dashboard(spark: SparkSession, folder: str, as_of: int | None = Non
 def aircraft_current_state(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Write the latest-observation state of every address from the history,
     then upsert the decoded topic records into it."""
-    state = HistoryStore(spark, f"{run_dir or new_run_dir(spark, 'aircraft_state')}/state", OBSERVATION_SCHEMA)
-    state.replace(A.latest_per_aircraft(read_history(spark, folder)), segment="from-history")
-    merged = A.merge_latest(state.read(), M.decode_messages(read_messages(spark, folder)))
-    messages_segment = "merged-" + batch_segment_name(read_messages(spark, folder))
-    state.replace(merged, segment=messages_segment)
+    state = LatestStateTable(spark, f"{run_dir or new_run_dir(spark, 'aircraft_state')}/state")
+    state.upsert(read_history(spark, folder), segment="from-history")
+    messages = read_messages(spark, folder)
+    state.upsert(M.decode_messages(messages), segment=batch_segment_name(messages))
     return state.read()
 
 

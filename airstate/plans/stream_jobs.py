@@ -115,7 +115,7 @@ def stream_current_state(spark: SparkSession, folder: str, run_dir: str | None =
     run_dir = run_dir or new_run_dir(spark, "stream_current_state")
     state = J.current_state_table(spark, f"{run_dir}/state")
     J.drain(J.start_current_state(_messages(spark, folder), state, f"{run_dir}/checkpoints/state", DRAIN))
-    return state.latest()
+    return state.read()
 
 
 def stream_snapshot_publish(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from airstate.operators import aircraft as A
 from airstate.operators import messages as M
 from airstate.operators import snapshots as S
 from airstate.sources.history_store import HistoryStore
-from airstate.schema import OBSERVATION_SCHEMA
+from airstate.sources.state_table import LatestStateTable
 from airstate.streaming import summary as SUM
 from airstate.streaming.versioned import INITIAL, VersionedState
 
@@ -192,24 +191,31 @@ def start_dashboard(
     return _start(M.decode_messages(messages), update, checkpoint, trigger)
 
 
+FOLD_EVERY = 50  # micro-batches between folds of the current-state table
+
+
 def start_current_state(
-    messages: DataFrame, state: VersionedState, checkpoint: str, trigger: dict = INGEST_TRIGGER
+    messages: DataFrame,
+    state: LatestStateTable,
+    checkpoint: str,
+    trigger: dict = INGEST_TRIGGER,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Maintain the latest observation of every address by upserting each
-    micro-batch into the state table.  The merge keeps the first row by the
-    latest-observation order, so late records never replace later ones and
-    replays change nothing."""
+    micro-batch into the state table.  The fold keeps the first row by the
+    latest-observation order, so late records never replace later ones, the
+    result does not depend on arrival order, and replays change nothing."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = state.before(batch_id)
-        merged = A.latest_per_aircraft(batch) if previous is None else A.merge_latest(previous, batch)
-        state.commit(batch_id, merged)
+        state.upsert(batch, segment=batch_segment(batch_id))
+        if fold_every and batch_id > 0 and batch_id % fold_every == 0:
+            state.fold(segment=f"fold-{batch_id:012d}")
 
     return _start(M.decode_messages(messages), upsert, checkpoint, trigger)
 
 
-def current_state_table(spark: SparkSession, root: str) -> VersionedState:
-    return VersionedState(spark, root, OBSERVATION_SCHEMA)
+def current_state_table(spark: SparkSession, root: str) -> LatestStateTable:
+    return LatestStateTable(spark, root)
 
 
 def summary_table(spark: SparkSession, root: str) -> DashboardState:

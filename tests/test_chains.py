@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 
 from airstate.operators import dashboard as D
+from airstate.operators.aircraft import latest_per_aircraft
 from airstate.operators import messages as M
 from airstate.operators import snapshots as S
 from airstate.plans import ingest_jobs as ingest
@@ -43,3 +44,10 @@ def test_document_import_writes_history(spark, data_root, run_dir):
     got = ingest.document_import(spark, folder, run_dir=run_dir)
     assert got.columns == ["_id"] + OBSERVATION_NAMES
     assert got.count() == read_documents(spark, folder).count()
+
+
+def test_current_state_upsert_equals_ranking_all_candidates(spark, data_root, run_dir):
+    folder = f"{data_root}/odd"
+    got = ingest.aircraft_current_state(spark, folder, run_dir=run_dir)
+    candidates = read_history(spark, folder).unionByName(M.decode_messages(read_messages(spark, folder)))
+    assert_same_rows(got.collect(), latest_per_aircraft(candidates).collect())

@@ -90,8 +90,10 @@ def test_summary_stream_equals_batch_dashboard(spark, data_root, run_dir):
 def test_current_state_stream_equals_batch(spark, data_root, run_dir):
     messages, topic = _topic(spark, data_root, run_dir)
     state = J.current_state_table(spark, f"{run_dir}/state")
-    J.drain(J.start_current_state(stream_topic(spark, topic, max_per_trigger=1), state, f"{run_dir}/ck", DRAIN))
-    assert_same_rows(state.latest().collect(), A.latest_per_aircraft(M.decode_messages(messages)).collect())
+    query = J.start_current_state(stream_topic(spark, topic, max_per_trigger=1), state, f"{run_dir}/ck", DRAIN, fold_every=2)
+    J.drain(query)
+    assert state.segment_count() == 1
+    assert_same_rows(state.read().collect(), A.latest_per_aircraft(M.decode_messages(messages)).collect())
 
 
 def test_fanout_counts_rows_per_batch(spark, data_root, run_dir, capsys):
