@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airstate.functions.buckets import airborne, grounded
 from airstate.operators.dashboard import ACTIVE_WINDOW_SECONDS
+from airstate.sources.workspace import cut_lineage
 
 REFRESH_SECONDS = 30
 # Contact times are clamped to this magnitude before arithmetic; it lies far
@@ -73,28 +74,33 @@ def refresh_series(
     step_us = interval * _MICROS
     events = decoded.select(
         (_ceil_to(micros, step_us) / F.lit(_MICROS)).cast("bigint").alias("start"),
-        F.col("last_contact"),
         F.col("on_ground"),
-    ).withColumn("end", _floor_to(clamp_seconds(F.col("last_contact")) + F.lit(window), interval))
-    active = F.col("end") >= F.col("start")
-    starts = events.groupBy(F.col("start").alias("instant")).agg(
-        F.count(F.lit(1)).alias("total_flights"),
-        F.count_if(F.coalesce(active, F.lit(False))).alias("active_flights"),
-        F.count_if(airborne(F.col("on_ground"))).alias("airborne_flights"),
-        F.count_if(grounded(F.col("on_ground"))).alias("grounded_flights"),
-    )
-    ends = (
-        events.where(active)
-        .groupBy((F.col("end") + F.lit(interval)).alias("instant"))
-        .agg((-F.count(F.lit(1))).alias("active_flights"))
+        _floor_to(clamp_seconds(F.col("last_contact")) + F.lit(window), interval).alias("end"),
     )
+    active = F.coalesce(F.col("end") >= F.col("start"), F.lit(False))
     names = ["total_flights", "active_flights", "airborne_flights", "grounded_flights"]
-    deltas = (
-        starts.unionByName(ends, allowMissingColumns=True)
-        .groupBy("instant")
-        .agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+
+    def event(instant: Column, total: Column, act: Column, air: Column, ground: Column) -> Column:
+        return F.struct(
+            instant.alias("instant"), total.alias(names[0]), act.alias(names[1]), air.alias(names[2]), ground.alias(names[3])
+        )
+
+    one, zero = F.lit(1), F.lit(0)
+    arrival = event(
+        F.col("start"),
+        one,
+        F.when(active, one).otherwise(zero),
+        F.when(airborne(F.col("on_ground")), one).otherwise(zero),
+        F.when(grounded(F.col("on_ground")), one).otherwise(zero),
     )
-    bounds = starts.agg(F.min("instant").alias("lo"), F.max("instant").alias("hi"))
+    # A record stops being active one interval after the last instant it is active at.
+    expiry = F.when(active, event(F.col("end") + F.lit(interval), zero, F.lit(-1), zero, zero))
+    per_record = events.select(F.explode(F.array_compact(F.array(arrival, expiry))).alias("e")).select("e.*")
+    # One scan, one shuffle: every event is summed per instant.  The result
+    # has one row per instant, and both the bounds and the gap filling read
+    # it, so it is materialised once rather than recomputed from the records.
+    deltas = cut_lineage(per_record.groupBy("instant").agg(*[F.sum(n).cast("bigint").alias(n) for n in names]))
+    bounds = deltas.where(F.col("total_flights") > 0).agg(F.min("instant").alias("lo"), F.max("instant").alias("hi"))
     grid = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.lit(interval).cast("bigint"))).alias("instant")
     )

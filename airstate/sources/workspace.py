@@ -25,6 +25,16 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def cut_lineage(df):
+    """Materialise ``df`` into the shared checkpoint folder and return a
+    DataFrame reading it, so later uses do not recompute its plan.  Meant
+    for small intermediate results that several branches read."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/airstate/{job}/{uuid.uuid4().hex}"
