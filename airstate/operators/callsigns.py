@@ -1,4 +1,4 @@
-"""The call-sign forms the reference applications show."""
+"""The call-sign forms that the preview and the dashboard table show."""
 
 from __future__ import annotations
 

@@ -34,7 +34,7 @@ STATS_NAMES = ["total_flights", "active_flights", "airborne_flights", "grounded_
 
 
 def resolve_as_of(as_of: int | None) -> int:
-    """The reference time in whole epoch seconds, resolved once per call."""
+    """The reading time in whole epoch seconds, resolved once per call."""
     return int(time.time()) if as_of is None else int(as_of)
 
 
