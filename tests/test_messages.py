@@ -52,7 +52,7 @@ def test_invalid_utf8_gives_all_null_row(spark):
     assert all(v is None for v in row)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_decode_matches_brute_force(spark, data_root, scale):
     messages = read_messages(spark, f"{data_root}/{scale}")
     actual = M.decode_messages(messages).collect()
@@ -60,7 +60,7 @@ def test_decode_matches_brute_force(spark, data_root, scale):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_sparse_documents_hold_exactly_the_non_null_fields(spark, data_root, scale):
     messages = read_messages(spark, f"{data_root}/{scale}")
     pairs = M.decode_messages(messages, keep=["value"]).select("value", sparse_document().alias("document")).collect()
@@ -80,12 +80,12 @@ def test_encode_then_decode_gives_back_the_history(spark, data_root):
     assert_same_rows(decoded.collect(), history.collect())
 
 
-def test_document_import_keeps_ids_and_types(spark, data_root):
-    documents = read_documents(spark, f"{data_root}/odd")
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_document_import_keeps_ids_and_types(spark, data_root, scale):
+    documents = read_documents(spark, f"{data_root}/{scale}")
     imported = M.import_documents(documents).collect()
     source = {r["_id"]: r.document for r in documents.collect()}
     assert len(imported) == len(source)
-    for row in imported:
-        assert tuple(row)[1:] == decode_message_value(source[row["_id"]]) or any(
-            isinstance(v, float) and v != v for v in tuple(row)[1:]
-        )
+    actual = [tuple(r) for r in imported]
+    expected = [(i,) + decode_message_value(doc) for i, doc in source.items()]
+    assert_same_rows(actual, expected)

@@ -111,3 +111,36 @@ def test_sizes_match_brute_force(spark, data_root):
             expected.append((r.snapshot_id, len(states)))
     assert_same_rows(S.snapshot_sizes(snapshots).collect(), expected)
     assert parse("[1]") is not None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_preview_matches_brute_force(spark, data_root, scale):
+    from tests.brute import type_vector_element
+
+    snapshots = read_snapshots(spark, f"{data_root}/{scale}")
+    expected = []
+    for r in snapshots.select("snapshot_id", "body").collect():
+        for sid, pos, e in snapshot_rows(r.snapshot_id, r.body, limit=5, width=10):
+            callsign = type_vector_element(e[1], "string")
+            cleaned = "YOK" if not callsign else callsign.strip()
+            doubles = [type_vector_element(e[i], "double") for i in (6, 5, 7, 9)]
+            expected.append((sid, pos, cleaned, type_vector_element(e[2], "string"), *doubles))
+    assert_same_rows(S.snapshot_preview(snapshots).collect(), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_loss_report_matches_brute_force(spark, data_root, scale):
+    snapshots = read_snapshots(spark, f"{data_root}/{scale}")
+    expected = []
+    for r in snapshots.select("snapshot_id", "body").collect():
+        states = states_of(r.body)
+        if states is None:
+            expected.append((r.snapshot_id, None, None, 0))
+            continue
+        bad = [i for i, e in enumerate(states) if not isinstance(e, list) or len(e) < 17]
+        first_bad = bad[0] if bad else None
+        published = min([10, len(states)] + ([first_bad] if first_bad is not None else []))
+        expected.append((r.snapshot_id, len(states), first_bad, published))
+    assert_same_rows(S.snapshot_loss_report(snapshots).collect(), expected)
+    total = sum(e[3] for e in expected)
+    assert S.snapshot_publish(snapshots).count() == total
