@@ -18,6 +18,7 @@ from airstate.functions.buckets import airborne, grounded
 from airstate.functions.text import strip_whitespace
 from airstate.operators.dashboard import TOP_K, active_cutoff, is_active, top_of_counts
 from airstate.schema import OBSERVATION_NAMES
+from airstate.sources.workspace import cut_lineage
 
 # Columns compared after contact time and position time, in schema order.
 _TIE_COLUMNS = [n for n in OBSERVATION_NAMES if n not in ("icao24", "time_position", "last_contact")]
@@ -46,8 +47,15 @@ def latest_rank_key() -> Column:
     return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
 
 
-def latest_per_aircraft(observations: DataFrame) -> DataFrame:
-    """One row per exact non-NULL icao24: its latest observation."""
+# Addresses whose newest contact time is broadcast to every task at most;
+# beyond it the single-pass aggregate is used.
+LATEST_BROADCAST_KEYS = 2_000_000
+
+
+def latest_by_rank(observations: DataFrame) -> DataFrame:
+    """One row per exact non-NULL icao24, its latest observation, in one
+    aggregate: partial per task, then final per address (sort-based, since
+    the chosen row holds strings)."""
     row = F.struct(*[F.col(n) for n in OBSERVATION_NAMES if n != "icao24"])
     best = (
         observations.where(F.col("icao24").isNotNull())
@@ -57,6 +65,24 @@ def latest_per_aircraft(observations: DataFrame) -> DataFrame:
     return best.select("icao24", *[F.col(f"_best.row.{n}").alias(n) for n in OBSERVATION_NAMES if n != "icao24"])
 
 
+def latest_per_aircraft(observations: DataFrame, broadcast_keys: int = LATEST_BROADCAST_KEYS) -> DataFrame:
+    """One row per exact non-NULL icao24: its latest observation.
+
+    Only rows at an address's newest contact second can rank first, so a
+    hash aggregate of that second per address comes first; it is
+    materialised once and counted, and when it is small enough it is
+    broadcast to keep just those rows without shuffling the input.  The
+    exact ranking then runs on the few candidates.  Beyond the bound the
+    single-pass aggregate ranks every row.  Runs one small job when called."""
+    keyed = observations.where(F.col("icao24").isNotNull())
+    newest = cut_lineage(keyed.groupBy("icao24").agg(F.max("last_contact").alias("_newest")))
+    if newest.count() > broadcast_keys:
+        return latest_by_rank(keyed)
+    at_newest = (F.col("last_contact") == F.col("_newest")) | F.col("_newest").isNull()
+    candidates = keyed.join(F.broadcast(newest), "icao24").where(at_newest).drop("_newest")
+    return latest_by_rank(candidates)
+
+
 def merge_latest(state: DataFrame, observations: DataFrame) -> DataFrame:
     """Upsert observations into a latest-observation state.  The result equals
     ranking all candidates at once, and merging the same rows again changes

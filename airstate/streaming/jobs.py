@@ -207,7 +207,11 @@ def start_current_state(
     result does not depend on arrival order, and replays change nothing."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        state.upsert(batch, segment=batch_segment(batch_id))
+        batch.persist()  # read twice: newest second per address, then the candidates
+        try:
+            state.upsert(batch, segment=batch_segment(batch_id))
+        finally:
+            batch.unpersist()
         if fold_every and batch_id > 0 and batch_id % fold_every == 0:
             state.fold(segment=f"fold-{batch_id:012d}")
 

@@ -42,9 +42,11 @@ def brute_latest(rows):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_latest_per_aircraft_matches_brute_force(spark, data_root, scale):
+@pytest.mark.parametrize("broadcast_keys", [A.LATEST_BROADCAST_KEYS, 0])
+def test_latest_per_aircraft_matches_brute_force(spark, data_root, scale, broadcast_keys):
     history = read_history(spark, f"{data_root}/{scale}")
-    assert_same_rows(A.latest_per_aircraft(history).collect(), brute_latest(history.collect()))
+    got = A.latest_per_aircraft(history, broadcast_keys=broadcast_keys).collect()
+    assert_same_rows(got, brute_latest(history.collect()))
 
 
 def test_merge_equals_ranking_everything(spark, data_root):
