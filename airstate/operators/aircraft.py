@@ -47,40 +47,44 @@ def latest_rank_key() -> Column:
     return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
 
 
-# Addresses whose newest contact time is broadcast to every task at most;
-# beyond it the single-pass aggregate is used.
+# Keys whose newest ordering value is broadcast to every task at most; beyond
+# it the single-pass aggregate ranks every row.
 LATEST_BROADCAST_KEYS = 2_000_000
 
 
-def latest_by_rank(observations: DataFrame) -> DataFrame:
-    """One row per exact non-NULL icao24, its latest observation, in one
-    aggregate: partial per task, then final per address (sort-based, since
-    the chosen row holds strings)."""
-    row = F.struct(*[F.col(n) for n in OBSERVATION_NAMES if n != "icao24"])
-    best = (
-        observations.where(F.col("icao24").isNotNull())
-        .groupBy("icao24")
-        .agg(F.min(F.struct(latest_rank_key().alias("key"), row.alias("row"))).alias("_best"))
+def first_per_key(
+    rows: DataFrame,
+    key: str,
+    newest: str,
+    rank_key: Column,
+    payload: list[str],
+    broadcast_keys: int = LATEST_BROADCAST_KEYS,
+) -> DataFrame:
+    """The first row per ``key`` by ``rank_key`` (smallest first), whose
+    leading part orders ``newest`` (BIGINT) descending.
+
+    Only rows at their key's largest ``newest`` value can come first, so a
+    hash aggregate of that value per key runs first; it is materialised once
+    and counted, and when small enough it is broadcast to keep just those
+    rows without shuffling the input.  The exact ranking (sort-based, since
+    the chosen row holds strings) then runs on the few candidates, partial per
+    task and final per key.  Beyond the bound every row is ranked.  Runs one
+    small job when called."""
+    top = cut_lineage(rows.groupBy(key).agg(F.max(newest).alias("_newest")))
+    if top.count() <= broadcast_keys:
+        at_top = (F.col(newest) == F.col("_newest")) | F.col("_newest").isNull()
+        rows = rows.join(F.broadcast(top), key).where(at_top).drop("_newest")
+    best = rows.groupBy(key).agg(
+        F.min(F.struct(rank_key.alias("key"), F.struct(*[F.col(c) for c in payload]).alias("row"))).alias("_best")
     )
-    return best.select("icao24", *[F.col(f"_best.row.{n}").alias(n) for n in OBSERVATION_NAMES if n != "icao24"])
+    return best.select(key, *[F.col(f"_best.row.{c}").alias(c) for c in payload])
 
 
 def latest_per_aircraft(observations: DataFrame, broadcast_keys: int = LATEST_BROADCAST_KEYS) -> DataFrame:
-    """One row per exact non-NULL icao24: its latest observation.
-
-    Only rows at an address's newest contact second can rank first, so a
-    hash aggregate of that second per address comes first; it is
-    materialised once and counted, and when it is small enough it is
-    broadcast to keep just those rows without shuffling the input.  The
-    exact ranking then runs on the few candidates.  Beyond the bound the
-    single-pass aggregate ranks every row.  Runs one small job when called."""
+    """One row per exact non-NULL icao24: its latest observation."""
     keyed = observations.where(F.col("icao24").isNotNull())
-    newest = cut_lineage(keyed.groupBy("icao24").agg(F.max("last_contact").alias("_newest")))
-    if newest.count() > broadcast_keys:
-        return latest_by_rank(keyed)
-    at_newest = (F.col("last_contact") == F.col("_newest")) | F.col("_newest").isNull()
-    candidates = keyed.join(F.broadcast(newest), "icao24").where(at_newest).drop("_newest")
-    return latest_by_rank(candidates)
+    others = [n for n in OBSERVATION_NAMES if n != "icao24"]
+    return first_per_key(keyed, "icao24", "last_contact", latest_rank_key(), others, broadcast_keys)
 
 
 def merge_latest(state: DataFrame, observations: DataFrame) -> DataFrame:
@@ -152,15 +156,8 @@ def callsign_last_position(observations: DataFrame) -> DataFrame:
         F.col("latitude").alias("k4"),
         F.col("longitude").alias("k5"),
     )
-    row = F.struct("icao24", "time_position", "latitude", "longitude")
-    best = candidates.groupBy("callsign").agg(F.min(F.struct(key.alias("key"), row.alias("row"))).alias("_best"))
-    return best.select(
-        "callsign",
-        F.col("_best.row.icao24").alias("icao24"),
-        F.col("_best.row.time_position").alias("time_position"),
-        F.col("_best.row.latitude").alias("latitude"),
-        F.col("_best.row.longitude").alias("longitude"),
-    )
+    payload = ["icao24", "time_position", "latitude", "longitude"]
+    return first_per_key(candidates, "callsign", "time_position", key, payload)
 
 
 APPROX_RELATIVE_SD = 0.01
