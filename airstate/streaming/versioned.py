@@ -29,8 +29,9 @@ class VersionedState:
     def _name(batch_id: int) -> str:
         return f"b{batch_id + 1:015d}-{uuid.uuid4().hex[:12]}"
 
-    def _versions(self) -> list[tuple[int, int, str]]:
-        """(batch id, table version, segment) of every committed version."""
+    def all_versions(self) -> list[tuple[int, int, str]]:
+        """(batch id, table version, segment) of every committed version;
+        for inspection, its cost grows with the number of versions."""
         out = []
         for version, segment in self.store.manifests():
             m = _NAME.match(segment)
@@ -41,12 +42,22 @@ class VersionedState:
     def _read(self, segment: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.store.segment_path(segment))
 
+    def _batch_of(self, segment: str) -> int | None:
+        m = _NAME.match(segment)
+        return int(m.group(1)) - 1 if m else None
+
     def before(self, batch_id: int) -> DataFrame | None:
-        """The newest version written by a batch before ``batch_id``."""
-        earlier = [v for v in self._versions() if v[0] < batch_id]
-        if not earlier:
-            return None
-        return self._read(max(earlier, key=lambda v: (v[0], v[1]))[2])
+        """The newest version written by a batch before ``batch_id``.  Walks
+        back from the newest version; only a replayed batch needs more than
+        one step."""
+        version = self.store.current_version()
+        while version is not None and version >= 0:
+            for segment in self.store.segments(version):
+                batch = self._batch_of(segment)
+                if batch is not None and batch < batch_id:
+                    return self._read(segment)
+            version -= 1
+        return None
 
     def latest(self) -> DataFrame | None:
         found = self.latest_with_batch()
@@ -54,11 +65,11 @@ class VersionedState:
 
     def latest_with_batch(self) -> tuple[int, DataFrame] | None:
         """(batch id, rows) of the newest version."""
-        versions = self._versions()
-        if not versions:
+        version = self.store.current_version()
+        if version is None:
             return None
-        batch_id, _, segment = max(versions, key=lambda v: (v[0], v[1]))
-        return batch_id, self._read(segment)
+        segment = self.store.segments(version)[0]
+        return self._batch_of(segment), self._read(segment)
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         self.store.replace(rows, segment=self._name(batch_id))

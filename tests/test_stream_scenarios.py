@@ -88,7 +88,7 @@ def test_dashboard_after_each_batch_and_as_time_moves(spark, run_dir, topic):
     assert zero == []  # epoch zero is stored and counted, but is not among the ten latest
     later = SUM.headline(summaries.read(), 1700000600).collect()[0]
     assert later.active_flights == 3 and later.total_flights == 15
-    versions = summaries.versions._versions()
+    versions = summaries.versions.all_versions()
     assert sorted({v[0] for v in versions}) == [0, 1, 2]
 
 
