@@ -41,7 +41,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     jobs = _jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(jobs)))
+        for name in sorted(jobs):
+            paragraph = (inspect.getdoc(jobs[name]) or "").split("\n\n")[0].replace("\n", " ")
+            doc = paragraph.split(". ")[0].rstrip(".") + "."
+            print(f"{name:34s} {doc}")
         return
     if args.job not in jobs or not args.folder:
         parser.error(f"give one of the jobs (--list) and a data folder, not {args.job!r}")

@@ -23,6 +23,7 @@ from airstate.sources.workspace import new_run_dir
 
 
 def message_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records decoded into typed observations, bad records as NULL rows."""
     return M.decode_messages(read_messages(spark, folder))
 
 
@@ -36,6 +37,7 @@ def message_roundtrip(spark: SparkSession, folder: str, run_dir: str | None = No
 
 
 def sparse_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each decoded record as the JSON document of its non-NULL fields."""
     return M.message_documents(read_messages(spark, folder))
 
 
@@ -76,6 +78,7 @@ def document_import(spark: SparkSession, folder: str, run_dir: str | None = None
 
 
 def history_roundtrip(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Write the history to a history table and read it back with the declared schema."""
     store = HistoryStore(spark, f"{run_dir or new_run_dir(spark, 'history_roundtrip')}/history")
     store.append(read_history(spark, folder), segment="base")
     return store.read()
@@ -91,14 +94,17 @@ def compact_history(store: HistoryStore, target_files: int | None = None) -> Dat
 
 
 def snapshot_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed vectors of each saved response: its first ten, up to the first bad one."""
     return S.snapshot_states(read_snapshots(spark, folder))
 
 
 def snapshot_states_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed vectors of each response with no limit, up to the first bad one."""
     return S.snapshot_states(read_snapshots(spark, folder), limit=None)
 
 
 def snapshot_states_skip_bad(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed vectors of each response, skipping bad vectors instead of stopping."""
     return S.snapshot_states(read_snapshots(spark, folder), limit=None, on_bad="skip")
 
 
@@ -115,22 +121,27 @@ def _publish(spark: SparkSession, folder: str, limit: int | None, job: str, run_
 
 
 def snapshot_publish(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Messages for the first ten vectors of each response, written to a topic folder."""
     return _publish(spark, folder, S.PUBLISH_LIMIT, "snapshot_publish", run_dir)
 
 
 def snapshot_publish_full(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Messages for every vector of each response, written to a topic folder."""
     return _publish(spark, folder, None, "snapshot_publish_full", run_dir)
 
 
 def snapshot_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five vectors of each response as a short cleaned table."""
     return S.snapshot_preview(read_snapshots(spark, folder))
 
 
 def snapshot_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors per response before any limit."""
     return S.snapshot_sizes(read_snapshots(spark, folder))
 
 
 def snapshot_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per response: vectors held, first bad position and vectors published."""
     return S.snapshot_loss_report(read_snapshots(spark, folder))
 
 

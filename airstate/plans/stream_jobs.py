@@ -29,6 +29,7 @@ def _messages(spark: SparkSession, folder: str, max_files: int | None = None) ->
 
 
 def stream_ingest(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the topic into the history table; returns the history."""
     run_dir = run_dir or new_run_dir(spark, "stream_ingest")
     history = HistoryStore(spark, f"{run_dir}/history")
     J.drain(J.start_ingest(_messages(spark, folder), history, f"{run_dir}/checkpoints/ingest", DRAIN))
@@ -36,6 +37,7 @@ def stream_ingest(spark: SparkSession, folder: str, run_dir: str | None = None)
 
 
 def stream_fanout(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the topic to the history and the console; returns rows per batch."""
     run_dir = run_dir or new_run_dir(spark, "stream_fanout")
     history = HistoryStore(spark, f"{run_dir}/history")
     metrics = HistoryStore(spark, f"{run_dir}/batch_rows", J.BATCH_METRICS_SCHEMA)
@@ -44,6 +46,7 @@ def stream_fanout(spark: SparkSession, folder: str, run_dir: str | None = None)
 
 
 def stream_document_sink(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the topic into a store of sparse JSON documents."""
     run_dir = run_dir or new_run_dir(spark, "stream_document_sink")
     documents = HistoryStore(spark, f"{run_dir}/documents", DOCUMENT_STORE_SCHEMA)
     J.drain(J.start_document_sink(_messages(spark, folder), documents, f"{run_dir}/checkpoints/documents", DRAIN))
@@ -60,26 +63,32 @@ def maintained_summary(spark: SparkSession, folder: str, run_dir: str | None = N
 
 
 def stream_headline_stats(spark: SparkSession, folder: str, as_of: int | None = None) -> DataFrame:
+    """The headline figures maintained over the topic stream."""
     return SUM.headline(maintained_summary(spark, folder), as_of)
 
 
 def stream_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per country maintained over the topic stream."""
     return SUM.country_counts(maintained_summary(spark, folder))
 
 
 def stream_top_countries(spark: SparkSession, folder: str, k: int = D.TOP_K) -> DataFrame:
+    """The top countries read from the maintained counts."""
     return SUM.top_countries(maintained_summary(spark, folder), k)
 
 
 def stream_speed_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The speed distribution maintained over the topic stream."""
     return SUM.speed_histogram(maintained_summary(spark, folder))
 
 
 def stream_altitude_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The altitude distribution maintained over the topic stream."""
     return SUM.altitude_histogram(maintained_summary(spark, folder))
 
 
 def stream_recent_observations(spark: SparkSession, folder: str, k: int = D.TOP_K, tz: str = "UTC") -> DataFrame:
+    """The latest observations maintained over the topic stream."""
     return SUM.recent(maintained_summary(spark, folder), k, tz)
 
 
@@ -112,6 +121,7 @@ def stream_dashboard(
 
 
 def stream_current_state(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """The latest observation of every address, upserted from the topic stream."""
     run_dir = run_dir or new_run_dir(spark, "stream_current_state")
     state = J.current_state_table(spark, f"{run_dir}/state")
     J.drain(J.start_current_state(_messages(spark, folder), state, f"{run_dir}/checkpoints/state", DRAIN))
@@ -119,6 +129,7 @@ def stream_current_state(spark: SparkSession, folder: str, run_dir: str | None =
 
 
 def stream_snapshot_publish(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Publish each newly saved response's first ten vectors, continuously."""
     run_dir = run_dir or new_run_dir(spark, "stream_snapshot_publish")
     topic = f"{run_dir}/topic"
     snapshots = stream_table(spark, folder, SNAPSHOTS)
