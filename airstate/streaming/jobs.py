@@ -8,6 +8,8 @@ shared, durable folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +37,24 @@ def batch_segment(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
+def segment_batch(segment: str) -> int | None:
+    """The batch id a segment name carries ('batch-N' or 'fold-N-...')."""
+    for prefix in ("batch-", "fold-"):
+        if segment.startswith(prefix):
+            return int(segment[len(prefix) :].split("-")[0])
+    return None
+
+
+COMPACT_EVERY = 50  # micro-batches between rewrites of small per-batch segments
+
+
+def settled_segments(store: HistoryStore, batch_id: int) -> list[str]:
+    """Segments of batches before ``batch_id`` (and untagged ones such as a
+    base).  Those batches are committed in the checkpoint and can no longer be
+    replayed, so their segments may be merged."""
+    return [s for s in store.segments() if (segment_batch(s) is None or segment_batch(s) < batch_id)]
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict, name: str | None = None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:
@@ -53,18 +73,27 @@ def drain(query: StreamingQuery) -> None:
 
 
 def start_ingest(
-    messages: DataFrame, history: HistoryStore, checkpoint: str, trigger: dict = INGEST_TRIGGER
+    messages: DataFrame,
+    history: HistoryStore,
+    checkpoint: str,
+    trigger: dict = INGEST_TRIGGER,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Decode the topic stream and append every record to the history.
 
     Each non-empty micro-batch becomes one segment named by its batch id;
     a batch replayed after a failure overwrites its own segment, so no record
-    is stored twice and none is skipped."""
+    is stored twice and none is skipped.  Every ``compact_every`` batches the
+    small segments of earlier batches are rewritten into one."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         history.append(batch, segment=batch_segment(batch_id))
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            small = [s for s in settled_segments(history, batch_id) if s.startswith("batch-")]
+            if len(small) > 1:
+                history.compact(segments=small)
 
     return _start(M.decode_messages(messages), store, checkpoint, trigger, None)
 
@@ -139,13 +168,25 @@ class DashboardState:
     def started(self) -> bool:
         return self.versions.latest() is not None
 
-    def commit(self, batch_id: int, observations: DataFrame, segment: str) -> None:
+    def commit(self, batch_id: int, observations: DataFrame, segment: str, fold_every: int = COMPACT_EVERY) -> None:
         own = SUM.summarize(observations)
         self.contacts.append(own.where(F.col("kind") == "contact"), segment=segment)
         previous = self.versions.before(batch_id)
         rest = own.where(F.col("kind") != "contact")
         merged = rest if previous is None else SUM.merge(previous.unionByName(rest))
         self.versions.commit(batch_id, merged)
+        if fold_every and batch_id > 0 and batch_id % fold_every == 0:
+            self.fold_contacts(batch_id)
+
+    def fold_contacts(self, batch_id: int) -> None:
+        """Sum the per-second counts of every batch before ``batch_id`` into
+        one segment, so readers merge few segments however long the stream
+        runs."""
+        settled = settled_segments(self.contacts, batch_id)
+        if len(settled) < 2:
+            return
+        rows = SUM.merge(self.contacts.read_segments(settled)).where(F.col("kind") == "contact")
+        self.contacts.rewrite(settled, rows, f"fold-{batch_id - 1:012d}-{uuid.uuid4().hex[:12]}")
 
     def read(self) -> DataFrame:
         """The summary as of the newest committed batch."""
@@ -153,7 +194,7 @@ class DashboardState:
         if found is None:
             return self.versions.empty()
         batch_id, summary = found
-        wanted = [s for s in self.contacts.segments() if s == "base" or (s.startswith("batch-") and int(s[6:]) <= batch_id)]
+        wanted = [s for s in self.contacts.segments() if segment_batch(s) is None or segment_batch(s) <= batch_id]
         if not wanted:
             return summary
         paths = [self.contacts.segment_path(s) for s in wanted]
@@ -168,6 +209,7 @@ def start_dashboard(
     history: HistoryStore | None = None,
     base: DataFrame | None = None,
     trigger: dict = DASHBOARD_TRIGGER,
+    fold_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain the dashboard summary (and, with ``history``, append the
     decoded records) every micro-batch.
@@ -184,7 +226,7 @@ def start_dashboard(
         try:
             if history is not None and not batch.isEmpty():
                 history.append(batch, segment=batch_segment(batch_id))
-            state.commit(batch_id, batch, segment=batch_segment(batch_id))
+            state.commit(batch_id, batch, segment=batch_segment(batch_id), fold_every=fold_every)
         finally:
             batch.unpersist()
 

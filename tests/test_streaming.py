@@ -121,3 +121,23 @@ def test_snapshot_publish_stream_equals_batch(spark, data_root, run_dir, limit):
     got = spark.read.parquet(topic).select("snapshot_id", "pos", F.col("value").cast("string"))
     expected = S.snapshot_publish(read_snapshots(spark, f"{data_root}/odd"), limit)
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_folding_and_compaction_keep_results(spark, data_root, run_dir):
+    messages, topic = _topic(spark, data_root, run_dir, parts=5)
+    history = HistoryStore(spark, f"{run_dir}/history")
+    J.drain(J.start_ingest(stream_topic(spark, topic, max_per_trigger=1), history, f"{run_dir}/ck1", DRAIN, compact_every=2))
+    assert len(history.segments()) < 5
+    assert_same_rows(history.read().collect(), M.decode_messages(messages).collect())
+
+    summaries = J.summary_table(spark, f"{run_dir}/summary")
+    query = J.start_dashboard(
+        stream_topic(spark, topic, max_per_trigger=1), summaries, f"{run_dir}/ck2", trigger=DRAIN, fold_every=2
+    )
+    J.drain(query)
+    assert any(s.startswith("fold-") for s in summaries.contacts.segments())
+    decoded = M.decode_messages(messages)
+    assert_same_rows(SUM.document(summaries.read(), AS_OF).collect(), D.dashboard_document(decoded, AS_OF).collect())
+    times = [1709900000, 1710400000]
+    active = {r.as_of: r.active_flights for r in SUM.active_at(summaries.read(), times).collect()}
+    assert active == {t: D.active_count(decoded, t).collect()[0][0] for t in times}
