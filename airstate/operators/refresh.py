@@ -100,10 +100,17 @@ def refresh_series(
     # has one row per instant, and both the bounds and the gap filling read
     # it, so it is materialised once rather than recomputed from the records.
     deltas = cut_lineage(per_record.groupBy("instant").agg(*[F.sum(n).cast("bigint").alias(n) for n in names]))
-    bounds = deltas.where(F.col("total_flights") > 0).agg(F.min("instant").alias("lo"), F.max("instant").alias("hi"))
-    grid = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.lit(interval).cast("bigint"))).alias("instant")
-    )
+    # The grid's two bounds are read from the materialised deltas; the grid
+    # itself is generated in parallel, one row per instant.
+    lo, hi = deltas.where(F.col("total_flights") > 0).agg(F.min("instant"), F.max("instant")).first()
+    spark = decoded.sparkSession
+    if lo is None:
+        grid = spark.createDataFrame([], "instant bigint")
+    else:
+        steps = (hi - lo) // interval + 1
+        grid = spark.range(0, steps, numPartitions=max(1, min(steps // 50_000 + 1, 1000))).select(
+            (F.lit(lo) + F.col("id") * F.lit(interval)).alias("instant")
+        )
     filled = grid.join(deltas, "instant", "left").select(
         "instant", *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in names]
     )

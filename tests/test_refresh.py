@@ -37,3 +37,9 @@ def test_running_totals_cross_blocks(spark):
     df = spark.createDataFrame([(i, 1) for i in range(0, 1000, 7)], "k long, v long")
     got = [r.v for r in running_totals(df, "k", ["v"], block=50).orderBy("k").collect()]
     assert got == list(range(1, len(got) + 1))
+
+
+def test_refresh_series_on_no_records(spark, data_root):
+    messages = read_messages(spark, f"{data_root}/sf0.001").limit(0)
+    decoded = M.decode_messages(messages, keep=["timestamp"]).withColumnRenamed("timestamp", "arrived_at")
+    assert refresh_series(decoded).collect() == []
