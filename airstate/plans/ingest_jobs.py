@@ -180,7 +180,11 @@ def aircraft_current_state(spark: SparkSession, folder: str, run_dir: str | None
     state = LatestStateTable(spark, f"{run_dir or new_run_dir(spark, 'aircraft_state')}/state")
     state.upsert(read_history(spark, folder), segment="from-history")
     messages = read_messages(spark, folder)
-    state.upsert(M.decode_messages(messages), segment=batch_segment_name(messages))
+    decoded = M.decode_messages(messages).persist()  # read twice by the upsert
+    try:
+        state.upsert(decoded, segment=batch_segment_name(messages))
+    finally:
+        decoded.unpersist()
     return state.read()
 
 
