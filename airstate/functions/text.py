@@ -38,9 +38,11 @@ def display_text(text: Column) -> Column:
     return F.when(text.isNull() | (F.length(text) == 0), F.lit(MISSING_DISPLAY)).otherwise(text)
 
 
-def grouped_digits(count: Column) -> Column:
-    """A count as digits grouped in threes with commas; a missing count is '0'."""
-    return F.format_number(F.coalesce(count.cast("bigint"), F.lit(0)), 0)
+def grouped_digits(count: Column, separator: str = ",") -> Column:
+    """A count as digits grouped in threes (commas by default, another
+    separator for other locales); a missing count is '0'."""
+    text = F.format_number(F.coalesce(count.cast("bigint"), F.lit(0)), 0)
+    return text if separator == "," else F.translate(text, ",", separator)
 
 
 def round_half_up(x: Column) -> Column:

@@ -192,9 +192,9 @@ def recent_display(recent: DataFrame, ground_label: str = GROUND_LABEL, air_labe
     )
 
 
-def stats_display(stats: DataFrame) -> DataFrame:
-    """The headline figures as text with digits grouped by commas."""
-    return stats.select(*[grouped_digits(F.col(n)).alias(n) for n in STATS_NAMES])
+def stats_display(stats: DataFrame, separator: str = ",") -> DataFrame:
+    """The headline figures as text with digits grouped in threes."""
+    return stats.select(*[grouped_digits(F.col(n), separator).alias(n) for n in STATS_NAMES])
 
 
 def country_series(top: DataFrame) -> DataFrame:

@@ -98,3 +98,8 @@ def test_feet_conversion_moves_buckets(golden):
 def test_stats_display_groups_digits(spark):
     stats = spark.createDataFrame([(1234567, 0, 999, 1000)], "total_flights long, active_flights long, airborne_flights long, grounded_flights long")
     assert tuple(D.stats_display(stats).collect()[0]) == ("1,234,567", "0", "999", "1,000")
+
+
+def test_stats_display_other_separator(spark):
+    stats = spark.createDataFrame([(1234567, 0, 999, 1000)], "total_flights long, active_flights long, airborne_flights long, grounded_flights long")
+    assert tuple(D.stats_display(stats, ".").collect()[0]) == ("1.234.567", "0", "999", "1.000")
