@@ -12,12 +12,12 @@ from airstate.operators import dashboard as D
 from airstate.operators import messages as M
 from airstate.operators import snapshots as S
 from airstate.operators.refresh import refresh_series
-from airstate.schema import OBSERVATION_NAMES
+from airstate.schema import OBSERVATION_NAMES, RECENT_FIELDS
 from airstate.sources.history_store import HistoryStore
 from airstate.sources.state_table import LatestStateTable
 from airstate.sources.tables import read_documents, read_history, read_messages, read_snapshots
 from airstate.sources.topic import read_topic, write_topic
-from airstate.sources.workspace import new_run_dir
+from airstate.sources.workspace import cut_lineage, new_run_dir
 
 # --- messages --------------------------------------------------------------
 
@@ -170,8 +170,10 @@ def snapshot_to_dashboard(
 def document_dashboard(spark: SparkSession, folder: str, as_of: int | None = None, tz: str = "UTC") -> DataFrame:
     """The dashboard over the exported document store, every document
     counted (``{}`` and repeats included)."""
-    observations = M.import_documents(read_documents(spark, folder)).select(*OBSERVATION_NAMES)
-    return D.dashboard_document(observations, as_of, tz)
+    # Both scans of the document (counted figures, latest list) would parse
+    # every JSON document; parse once into the seven columns they read.
+    decoded = M.import_documents(read_documents(spark, folder)).select(*RECENT_FIELDS)
+    return D.dashboard_document(cut_lineage(decoded), as_of, tz)
 
 
 def aircraft_current_state(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
