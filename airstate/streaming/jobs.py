@@ -273,25 +273,39 @@ def summary_table(spark: SparkSession, root: str) -> DashboardState:
 
 def start_snapshot_publish(
     snapshots: DataFrame,
-    topic_folder: str,
+    topic_folder: str | None,
     checkpoint: str,
     limit: int | None = S.PUBLISH_LIMIT,
     trigger: dict = PUBLISH_TRIGGER,
+    kafka_servers: str | None = None,
+    topic: str = "flight-data",
 ) -> StreamingQuery:
-    """Publish the vectors of each newly saved response to a topic folder.
-
-    The folder is written by Spark's file sink, whose commit log makes each
-    response published exactly once across restarts; a stream reading the
-    folder follows that log, so it never sees a file twice.  snapshot_id and
-    pos travel with each record; a hash of the two stands in for the offset a
-    broker would assign."""
+    """Publish the vectors of each newly saved response as topic messages.
+
+    With ``kafka_servers`` each vector becomes one unkeyed record on the
+    broker's topic.  Otherwise the messages go to ``topic_folder``, written by
+    Spark's file sink, whose commit log makes each response published exactly
+    once across restarts; a stream reading the folder follows that log, so it
+    never sees a file twice.  In the folder snapshot_id and pos travel with
+    each record, and a hash of the two stands in for the offset a broker would
+    assign."""
     published = S.snapshot_publish(snapshots, limit)
+    if kafka_servers:
+        return (
+            published.select(F.col("value"))
+            .writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", kafka_servers)
+            .option("topic", topic)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
     records = published.select(
         "snapshot_id",
         "pos",
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),
-        F.lit("flight-data").alias("topic"),
+        F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
         F.xxhash64("snapshot_id", "pos").alias("offset"),
         F.current_timestamp().alias("timestamp"),
@@ -304,3 +318,17 @@ def start_snapshot_publish(
         .trigger(**trigger)
         .start()
     )
+
+
+def start_console(messages: DataFrame, checkpoint: str, trigger: dict = INGEST_TRIGGER, rows: int = 20) -> StreamingQuery:
+    """Show each decoded micro-batch on the console with values untruncated,
+    for watching a topic by eye."""
+    return (
+        M.decode_messages(messages)
+        .writeStream.format("console")
+        .option("truncate", "false")
+        .option("numRows", str(rows))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )

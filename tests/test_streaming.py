@@ -141,3 +141,10 @@ def test_folding_and_compaction_keep_results(spark, data_root, run_dir):
     times = [1709900000, 1710400000]
     active = {r.as_of: r.active_flights for r in SUM.active_at(summaries.read(), times).collect()}
     assert active == {t: D.active_count(decoded, t).collect()[0][0] for t in times}
+
+
+def test_console_view_runs(spark, data_root, run_dir):
+    _, topic = _topic(spark, data_root, run_dir, parts=1)
+    query = J.start_console(stream_topic(spark, topic), f"{run_dir}/ck", DRAIN, rows=2)
+    J.drain(query)
+    assert query.lastProgress["numInputRows"] > 0
