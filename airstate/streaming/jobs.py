@@ -48,6 +48,16 @@ def segment_batch(segment: str) -> int | None:
 COMPACT_EVERY = 50  # micro-batches between rewrites of small per-batch segments
 
 
+def compact_settled(store: HistoryStore, batch_id: int, every: int | None) -> None:
+    """Every ``every`` batches, rewrite the per-batch segments of earlier
+    batches into one, so readers list few folders however long a stream
+    runs."""
+    if every and batch_id > 0 and batch_id % every == 0:
+        small = [s for s in settled_segments(store, batch_id) if s.startswith("batch-")]
+        if len(small) > 1:
+            store.compact(segments=small)
+
+
 def settled_segments(store: HistoryStore, batch_id: int) -> list[str]:
     """Segments of batches before ``batch_id`` (and untagged ones such as a
     base).  Those batches are committed in the checkpoint and can no longer be
@@ -90,10 +100,7 @@ def start_ingest(
         if batch.isEmpty():
             return
         history.append(batch, segment=batch_segment(batch_id))
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            small = [s for s in settled_segments(history, batch_id) if s.startswith("batch-")]
-            if len(small) > 1:
-                history.compact(segments=small)
+        compact_settled(history, batch_id, compact_every)
 
     return _start(M.decode_messages(messages), store, checkpoint, trigger, None)
 
@@ -106,6 +113,7 @@ def start_fanout(
     trigger: dict = INGEST_TRIGGER,
     console_rows: int = 20,
     extra_sinks: list | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """One read of each micro-batch feeds every sink: the history table, the
     console (values untruncated) and any ``extra_sinks`` (functions of
@@ -129,6 +137,8 @@ def start_fanout(
                 spark.createDataFrame([(int(batch_id), int(rows))], BATCH_METRICS_SCHEMA),
                 segment=batch_segment(batch_id),
             )
+            compact_settled(history, batch_id, compact_every)
+            compact_settled(metrics, batch_id, compact_every)
         finally:
             batch.unpersist()
 
@@ -136,14 +146,20 @@ def start_fanout(
 
 
 def start_document_sink(
-    messages: DataFrame, documents: HistoryStore, checkpoint: str, trigger: dict = INGEST_TRIGGER
+    messages: DataFrame,
+    documents: HistoryStore,
+    checkpoint: str,
+    trigger: dict = INGEST_TRIGGER,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Store each decoded record as its sparse JSON document."""
+    """Store each decoded record as its sparse JSON document; a replayed
+    batch replaces its own segment."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         documents.append(batch, segment=batch_segment(batch_id))
+        compact_settled(documents, batch_id, compact_every)
 
     return _start(M.message_documents(messages), store, checkpoint, trigger)
 

@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from airstate.operators import aircraft as A
 from airstate.operators import dashboard as D
@@ -148,3 +149,18 @@ def test_console_view_runs(spark, data_root, run_dir):
     query = J.start_console(stream_topic(spark, topic), f"{run_dir}/ck", DRAIN, rows=2)
     J.drain(query)
     assert query.lastProgress["numInputRows"] > 0
+
+
+def test_fanout_and_document_sink_with_compaction(spark, data_root, run_dir):
+    messages, topic = _topic(spark, data_root, run_dir, parts=4)
+    history = HistoryStore(spark, f"{run_dir}/history")
+    metrics = HistoryStore(spark, f"{run_dir}/metrics", J.BATCH_METRICS_SCHEMA)
+    stream = stream_topic(spark, topic, max_per_trigger=1)
+    J.drain(J.start_fanout(stream, history, metrics, f"{run_dir}/ck1", DRAIN, console_rows=1, compact_every=1))
+    assert len(history.segments()) < 4 and len(metrics.segments()) < 4
+    assert sorted(r.batch_id for r in metrics.read().collect()) == [0, 1, 2, 3]
+    assert_same_rows(history.read().collect(), M.decode_messages(messages).collect())
+    schema = StructType([StructField("document", StringType(), True)])
+    documents = HistoryStore(spark, f"{run_dir}/documents", schema)
+    J.drain(J.start_document_sink(stream_topic(spark, topic, max_per_trigger=1), documents, f"{run_dir}/ck2", DRAIN, compact_every=1))
+    assert_same_rows(documents.read().collect(), M.message_documents(messages).collect())
