@@ -137,6 +137,15 @@ def stream_snapshot_publish(spark: SparkSession, folder: str, run_dir: str | Non
     return spark.read.parquet(topic).select("snapshot_id", "pos", F.col("value").cast("string").alias("value"))
 
 
+def stream_snapshot_states(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Typed vectors of every response, unnested continuously as responses arrive."""
+    run_dir = run_dir or new_run_dir(spark, "stream_snapshot_states")
+    out = f"{run_dir}/states"
+    stream = stream_table(spark, folder, SNAPSHOTS)
+    J.drain(J.start_snapshot_states(stream, out, f"{run_dir}/checkpoints/states", trigger=DRAIN))
+    return spark.read.parquet(out)
+
+
 def stream_snapshot_to_dashboard(
     spark: SparkSession, folder: str, as_of: int | None = None, tz: str = "UTC", run_dir: str | None = None
 ) -> DataFrame:

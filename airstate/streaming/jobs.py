@@ -336,6 +336,26 @@ def start_snapshot_publish(
     )
 
 
+def start_snapshot_states(
+    snapshots: DataFrame,
+    folder: str,
+    checkpoint: str,
+    limit: int | None = None,
+    on_bad: str = "stop",
+    trigger: dict = PUBLISH_TRIGGER,
+) -> StreamingQuery:
+    """Unnest each newly saved response into typed state-vector rows, as it
+    arrives, into a Parquet folder written by the exactly-once file sink."""
+    states = S.snapshot_states(snapshots, limit, on_bad)
+    return (
+        states.writeStream.format("parquet")
+        .option("path", folder)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
 def start_console(messages: DataFrame, checkpoint: str, trigger: dict = INGEST_TRIGGER, rows: int = 20) -> StreamingQuery:
     """Show each decoded micro-batch on the console with values untruncated,
     for watching a topic by eye."""

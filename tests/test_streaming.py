@@ -164,3 +164,11 @@ def test_fanout_and_document_sink_with_compaction(spark, data_root, run_dir):
     documents = HistoryStore(spark, f"{run_dir}/documents", schema)
     J.drain(J.start_document_sink(stream_topic(spark, topic, max_per_trigger=1), documents, f"{run_dir}/ck2", DRAIN, compact_every=1))
     assert_same_rows(documents.read().collect(), M.message_documents(messages).collect())
+
+
+def test_snapshot_states_stream_equals_batch(spark, data_root, run_dir):
+    out = f"{run_dir}/states"
+    stream = stream_table(spark, f"{data_root}/odd", SNAPSHOTS)
+    J.drain(J.start_snapshot_states(stream, out, f"{run_dir}/ck", trigger=DRAIN))
+    expected = S.snapshot_states(read_snapshots(spark, f"{data_root}/odd"), None)
+    assert_same_rows(spark.read.parquet(out).collect(), expected.collect())
