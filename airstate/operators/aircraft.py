@@ -160,22 +160,30 @@ def callsign_last_position(observations: DataFrame) -> DataFrame:
     return first_per_key(candidates, "callsign", "time_position", key, payload)
 
 
-APPROX_RELATIVE_SD = 0.01
+# HyperLogLog sketch size: 2^14 buckets, a relative standard error near 0.8%.
+SKETCH_LG_K = 14
 
 
-def approx_distinct_aircraft(observations: DataFrame, rsd: float = APPROX_RELATIVE_SD) -> DataFrame:
+def country_sketches(observations: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One HyperLogLog sketch of the addresses per country value, the NULL
+    country included.  Sketches have a fixed size and merge, so the per-task
+    partial sketches are all that crosses the shuffle, and sketches can be
+    kept and combined later."""
+    return observations.groupBy("origin_country").agg(F.hll_sketch_agg("icao24", lg_k).alias("sketch"))
+
+
+def approx_distinct_aircraft(observations: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct addresses per country, plus one overall row with
-    country NULL, from one scan.  HyperLogLog++ sketches have a fixed size, so
-    the aggregate stays hash-based and merges partial sketches per task;
-    ``rsd`` is the relative standard deviation of the estimate."""
-    rolled = observations.rollup("origin_country").agg(
-        F.approx_count_distinct("icao24", rsd).alias("aircraft"),
-        F.grouping("origin_country").alias("_all"),
+    country NULL, from one scan.  The overall figure is the union of every
+    country's sketch (rows without a country included), so an address seen
+    under several countries counts once overall and once in each country.
+    Runs one job when called."""
+    # One small row per country value: materialised once, read by both parts.
+    sketches = cut_lineage(country_sketches(observations, lg_k))
+    per_country = sketches.where(F.col("origin_country").isNotNull()).select(
+        "origin_country", F.hll_sketch_estimate("sketch").alias("aircraft")
     )
-    # The rollup's own NULL-country group is not wanted: NULL stands for all rows.
-    return rolled.where((F.col("_all") == 1) | F.col("origin_country").isNotNull()).select(
-        F.when(F.col("_all") == 1, F.lit(None).cast("string")).otherwise(F.col("origin_country")).alias(
-            "origin_country"
-        ),
-        F.col("aircraft").cast("bigint").alias("aircraft"),
+    overall = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("aircraft")).select(
+        F.lit(None).cast("string").alias("origin_country"), "aircraft"
     )
+    return per_country.unionByName(overall).select("origin_country", F.col("aircraft").cast("bigint").alias("aircraft"))

@@ -111,5 +111,5 @@ def callsign_last_position(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_aircraft(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct aircraft per country and overall (HyperLogLog++)."""
+    """Estimated distinct aircraft per country and overall (mergeable HyperLogLog sketches)."""
     return A.approx_distinct_aircraft(read_history(spark, folder))
