@@ -213,9 +213,7 @@ class DashboardState:
         wanted = [s for s in self.contacts.segments() if segment_batch(s) is None or segment_batch(s) <= batch_id]
         if not wanted:
             return summary
-        paths = [self.contacts.segment_path(s) for s in wanted]
-        contacts = summary.sparkSession.read.schema(SUM.SUMMARY_SCHEMA).parquet(*paths)
-        return summary.unionByName(contacts)
+        return summary.unionByName(self.contacts.read_segments(wanted))
 
 
 def start_dashboard(

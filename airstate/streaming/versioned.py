@@ -39,9 +39,6 @@ class VersionedState:
                 out.append((int(m.group(1)) - 1, version, segment))
         return out
 
-    def _read(self, segment: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.store.segment_path(segment))
-
     def _batch_of(self, segment: str) -> int | None:
         m = _NAME.match(segment)
         return int(m.group(1)) - 1 if m else None
@@ -52,10 +49,9 @@ class VersionedState:
         one step."""
         version = self.store.current_version()
         while version is not None and version >= 0:
-            for segment in self.store.segments(version):
-                batch = self._batch_of(segment)
-                if batch is not None and batch < batch_id:
-                    return self._read(segment)
+            batches = [self._batch_of(s) for s in self.store.segments(version)]
+            if any(b is not None and b < batch_id for b in batches):
+                return self.store.read_version(version)
             version -= 1
         return None
 
@@ -68,8 +64,7 @@ class VersionedState:
         version = self.store.current_version()
         if version is None:
             return None
-        segment = self.store.segments(version)[0]
-        return self._batch_of(segment), self._read(segment)
+        return self._batch_of(self.store.segments(version)[0]), self.store.read_version(version)
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         self.store.replace(rows, segment=self._name(batch_id))
