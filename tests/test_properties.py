@@ -13,6 +13,7 @@ from airstate.operators import dashboard as D
 from airstate.operators import messages as M
 from airstate.schema import OBSERVATION_FIELDS, OBSERVATION_SCHEMA
 from airstate.sources.tables import read_history
+from airstate.streaming import summary as SUM
 from tests.helpers import assert_same_rows, rows_of
 
 _text = st.one_of(st.none(), st.text(max_size=12), st.sampled_from(["", "        ", "ALF1    ", "\tX ", "fff0a1"]))
@@ -59,3 +60,14 @@ def test_session_time_zone_does_not_matter(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert rows_of(utc) == rows_of(la)
+
+
+@SETTINGS
+@given(st.lists(observation, min_size=0, max_size=30), st.lists(observation, min_size=0, max_size=30))
+def test_summaries_merge_like_the_union(spark, first, second):
+    a = spark.createDataFrame(first, OBSERVATION_SCHEMA)
+    b = spark.createDataFrame(second, OBSERVATION_SCHEMA)
+    merged = SUM.merge(SUM.summarize(a).unionByName(SUM.summarize(b)))
+    together = a.unionByName(b)
+    for as_of in (1709600000, 1710028800):
+        assert rows_of(SUM.document(merged, as_of).collect()) == rows_of(D.dashboard_document(together, as_of).collect())
