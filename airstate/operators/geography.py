@@ -14,35 +14,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstate.operators.aircraft import latest_per_aircraft
+from airstate.sources.workspace import cut_lineage
 
 CELL_DEGREES = 1.0
-BROADCAST_CELL_ROWS = 2_000_000  # ring cells kept in memory on every executor at most
+# Broadcast bounds, counted before each broadcast: grid cells of all rings,
+# and the vertices of all rings.  Beyond them the join shuffles instead.
+BROADCAST_CELL_ROWS = 2_000_000
+BROADCAST_VERTICES = 5_000_000
 
 
 def _cell(x: Column, size: float) -> Column:
     return F.floor(x / F.lit(size)).cast("bigint")
 
 
-def ring_cells(boundaries: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
-    """(country, ring_id, cell_x, cell_y, ring): every grid cell a ring's
-    bounding box touches.  The count is bounded by the globe's cells times
-    the rings overlapping a cell, not by the data."""
-    rings = boundaries.select(
-        "country",
+def numbered_rings(boundaries: DataFrame) -> DataFrame:
+    """(ring_id, country, ring) with a bounding box per ring."""
+    return boundaries.select(
         F.monotonically_increasing_id().alias("ring_id"),
+        "country",
         "ring",
         F.array_min(F.transform("ring", lambda p: p["lon"])).alias("x0"),
         F.array_max(F.transform("ring", lambda p: p["lon"])).alias("x1"),
         F.array_min(F.transform("ring", lambda p: p["lat"])).alias("y0"),
         F.array_max(F.transform("ring", lambda p: p["lat"])).alias("y1"),
     )
-    return rings.select(
-        "country",
-        "ring_id",
-        "ring",
-        F.explode(F.sequence(_cell(F.col("x0"), cell_degrees), _cell(F.col("x1"), cell_degrees))).alias("cell_x"),
-        F.sequence(_cell(F.col("y0"), cell_degrees), _cell(F.col("y1"), cell_degrees)).alias("_ys"),
-    ).select("country", "ring_id", "ring", "cell_x", F.explode("_ys").alias("cell_y"))
+
+
+def ring_cells(rings: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+    """(cell_x, cell_y, ring_id): every grid cell a ring's bounding box
+    touches.  Only the ring's id is repeated per cell, never its vertices;
+    the count is bounded by the globe's cells times the rings overlapping a
+    cell, not by the telemetry."""
+    xs = F.sequence(_cell(F.col("x0"), cell_degrees), _cell(F.col("x1"), cell_degrees))
+    ys = F.sequence(_cell(F.col("y0"), cell_degrees), _cell(F.col("y1"), cell_degrees))
+    return (
+        rings.select("ring_id", F.explode(xs).alias("cell_x"), ys.alias("_ys"))
+        .select("cell_x", F.explode("_ys").alias("cell_y"), "ring_id")
+    )
 
 
 def point_in_ring(lon: Column, lat: Column, ring: Column) -> Column:
@@ -72,10 +80,23 @@ def aircraft_over_country(
     cell_degrees: float = CELL_DEGREES,
 ) -> DataFrame:
     """Aircraft whose latest reported position lies inside a country (all
-    countries, or only ``country``): one row per (country, aircraft)."""
+    countries, or only ``country``): one row per (country, aircraft).
+
+    Positions join the ring ids of their grid cell by equality, then the
+    candidate rings by id, then the exact test runs.  Boundaries are small
+    next to the telemetry; each side is broadcast only when its counted size
+    is within bound.  Runs small jobs when called (materialising and counting
+    the boundary tables)."""
     if country is not None:
         boundaries = boundaries.where(F.col("country") == F.lit(country))
-    cells = ring_cells(boundaries, cell_degrees)
+    rings = cut_lineage(numbered_rings(boundaries))
+    cells = cut_lineage(ring_cells(rings, cell_degrees))
+    if cells.count() <= BROADCAST_CELL_ROWS:
+        cells = F.broadcast(cells)
+    shapes = rings.select("ring_id", "country", "ring")
+    vertices = rings.agg(F.coalesce(F.sum(F.size("ring")), F.lit(0))).first()[0]
+    if vertices <= BROADCAST_VERTICES:
+        shapes = F.broadcast(shapes)
     latest = latest_per_aircraft(observations).where(_finite(F.col("latitude")) & _finite(F.col("longitude")))
     points = latest.select(
         "icao24",
@@ -87,10 +108,8 @@ def aircraft_over_country(
         _cell(F.col("longitude"), cell_degrees).alias("cell_x"),
         _cell(F.col("latitude"), cell_degrees).alias("cell_y"),
     )
-    if cells.count() <= BROADCAST_CELL_ROWS:
-        cells = F.broadcast(cells)
-    joined = points.join(cells, ["cell_x", "cell_y"])
-    inside = joined.where(point_in_ring(F.col("longitude"), F.col("latitude"), F.col("ring")))
+    candidates = points.join(cells, ["cell_x", "cell_y"]).join(shapes, "ring_id")
+    inside = candidates.where(point_in_ring(F.col("longitude"), F.col("latitude"), F.col("ring")))
     # A point inside several rings of one country (an enclave's outer ring and
     # the country's own) is one aircraft over that country.
     return inside.select(

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from airstate.operators import geography
 from airstate.operators.geography import aircraft_over_country
 from airstate.schema import OBSERVATION_NAMES, OBSERVATION_SCHEMA
 
@@ -27,7 +29,11 @@ def inside(x, y, ring):
     return hit
 
 
-def test_over_country_matches_plain_test(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_over_country_matches_plain_test(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(geography, "BROADCAST_CELL_ROWS", 0)
+        monkeypatch.setattr(geography, "BROADCAST_VERTICES", 0)
     rng = random.Random(7)
     points = [(f"a{i:05x}", rng.uniform(-1, 9), rng.uniform(-1, 9)) for i in range(600)]
     points.append(("nan01", float("nan"), 1.0))
