@@ -16,10 +16,11 @@ committed in one step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
+from airstate.functions.buckets import airborne, grounded
 from airstate.operators import dashboard as D
 from airstate.operators.refresh import clamp_seconds, running_totals
 
@@ -92,22 +93,17 @@ def headline(summary: DataFrame, as_of: int | None = None) -> DataFrame:
     """The four headline figures; active is summed from the per-second
     contact counts at or after the cutoff of ``as_of``."""
     cutoff = D.active_cutoff(as_of)
-    row = summary.agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "group", F.col("n"))), F.lit(0)).cast("bigint").alias("total_flights"),
-        F.coalesce(
-            F.sum(F.when((F.col("kind") == "contact") & D.is_active(F.col("last_contact"), cutoff), F.col("n"))),
-            F.lit(0),
-        )
-        .cast("bigint")
-        .alias("active_flights"),
-        F.coalesce(F.sum(F.when((F.col("kind") == "group") & (F.col("on_ground") == F.lit(False)), F.col("n"))), F.lit(0))
-        .cast("bigint")
-        .alias("airborne_flights"),
-        F.coalesce(F.sum(F.when((F.col("kind") == "group") & (F.col("on_ground") == F.lit(True)), F.col("n"))), F.lit(0))
-        .cast("bigint")
-        .alias("grounded_flights"),
+    group, contact = F.col("kind") == "group", F.col("kind") == "contact"
+
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return summary.agg(
+        total(group).alias("total_flights"),
+        total(contact & D.is_active(F.col("last_contact"), cutoff)).alias("active_flights"),
+        total(group & airborne(F.col("on_ground"))).alias("airborne_flights"),
+        total(group & grounded(F.col("on_ground"))).alias("grounded_flights"),
     )
-    return row
 
 
 def active_at(summary: DataFrame, as_of_times: list[int]) -> DataFrame:
