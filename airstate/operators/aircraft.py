@@ -172,14 +172,14 @@ def country_sketches(observations: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFr
     return observations.groupBy("origin_country").agg(F.hll_sketch_agg("icao24", lg_k).alias("sketch"))
 
 
-def approx_distinct_aircraft(observations: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Estimated distinct addresses per country, plus one overall row with
-    country NULL, from one scan.  The overall figure is the union of every
-    country's sketch (rows without a country included), so an address seen
-    under several countries counts once overall and once in each country.
-    Runs one job when called."""
-    # One small row per country value: materialised once, read by both parts.
-    sketches = cut_lineage(country_sketches(observations, lg_k))
+def merge_sketches(sketches: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Stacked country sketches folded into one sketch per country value."""
+    return sketches.groupBy("origin_country").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def estimates_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Per-country estimates plus the overall row (country NULL) from one
+    sketch per country value."""
     per_country = sketches.where(F.col("origin_country").isNotNull()).select(
         "origin_country", F.hll_sketch_estimate("sketch").alias("aircraft")
     )
@@ -187,3 +187,13 @@ def approx_distinct_aircraft(observations: DataFrame, lg_k: int = SKETCH_LG_K) -
         F.lit(None).cast("string").alias("origin_country"), "aircraft"
     )
     return per_country.unionByName(overall).select("origin_country", F.col("aircraft").cast("bigint").alias("aircraft"))
+
+
+def approx_distinct_aircraft(observations: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct addresses per country, plus one overall row with
+    country NULL, from one scan.  The overall figure is the union of every
+    country's sketch (rows without a country included), so an address seen
+    under several countries counts once overall and once in each country.
+    Runs one job when called."""
+    # One small row per country value: materialised once, read by both parts.
+    return estimates_from_sketches(cut_lineage(country_sketches(observations, lg_k)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from airstate.operators import dashboard as D
+from airstate.operators.aircraft import estimates_from_sketches
 from airstate.sources.history_store import HistoryStore
 from airstate.sources.tables import MESSAGES, SNAPSHOTS, read_history, stream_table
 from airstate.sources.topic import stream_topic
@@ -128,6 +129,14 @@ def stream_current_state(spark: SparkSession, folder: str, run_dir: str | None =
     return state.read()
 
 
+def stream_approx_distinct_aircraft(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Estimated distinct aircraft per country and overall, from sketches maintained over the topic stream."""
+    run_dir = run_dir or new_run_dir(spark, "stream_approx_distinct_aircraft")
+    sketches = J.sketch_table(spark, f"{run_dir}/sketches")
+    J.drain(J.start_country_sketches(_messages(spark, folder), sketches, f"{run_dir}/checkpoints/sketches", DRAIN))
+    return estimates_from_sketches(sketches.latest())
+
+
 def stream_snapshot_publish(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Publish each newly saved response's first ten vectors, continuously."""
     run_dir = run_dir or new_run_dir(spark, "stream_snapshot_publish")

@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
+from airstate.operators import aircraft as A
 from airstate.operators import messages as M
 from airstate.operators import snapshots as S
 from airstate.sources.history_store import HistoryStore
@@ -274,6 +275,32 @@ def start_current_state(
     return _start(M.decode_messages(messages), upsert, checkpoint, trigger)
 
 
+SKETCH_SCHEMA = StructType(
+    [StructField("origin_country", StringType(), True), StructField("sketch", BinaryType(), True)]
+)
+
+
+def start_country_sketches(
+    messages: DataFrame, sketches: VersionedState, checkpoint: str, trigger: dict = DASHBOARD_TRIGGER
+) -> StreamingQuery:
+    """Maintain one HyperLogLog sketch of aircraft addresses per country.
+    Version N unions batch N's sketches into the version before it, so the
+    estimates equal those over all records so far, and a replayed batch
+    rebuilds the same version."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        own = A.country_sketches(batch)
+        previous = sketches.before(batch_id)
+        merged = own if previous is None else A.merge_sketches(previous.unionByName(own))
+        sketches.commit(batch_id, merged)
+
+    return _start(M.decode_messages(messages), update, checkpoint, trigger)
+
+
+def sketch_table(spark: SparkSession, root: str) -> VersionedState:
+    return VersionedState(spark, root, SKETCH_SCHEMA)
+
+
 def current_state_table(spark: SparkSession, root: str) -> LatestStateTable:
     return LatestStateTable(spark, root)
 

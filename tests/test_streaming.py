@@ -172,3 +172,12 @@ def test_snapshot_states_stream_equals_batch(spark, data_root, run_dir):
     J.drain(J.start_snapshot_states(stream, out, f"{run_dir}/ck", trigger=DRAIN))
     expected = S.snapshot_states(read_snapshots(spark, f"{data_root}/odd"), None)
     assert_same_rows(spark.read.parquet(out).collect(), expected.collect())
+
+
+def test_country_sketch_stream_equals_batch_estimates(spark, data_root, run_dir):
+    messages, topic = _topic(spark, data_root, run_dir)
+    sketches = J.sketch_table(spark, f"{run_dir}/sketches")
+    J.drain(J.start_country_sketches(stream_topic(spark, topic, max_per_trigger=1), sketches, f"{run_dir}/ck", DRAIN))
+    got = A.estimates_from_sketches(sketches.latest()).collect()
+    expected = A.approx_distinct_aircraft(M.decode_messages(messages)).collect()
+    assert_same_rows(got, expected)
