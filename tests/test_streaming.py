@@ -18,7 +18,7 @@ from airstate.sources.tables import SNAPSHOTS, read_history, read_messages, read
 from airstate.sources.topic import stream_topic
 from airstate.streaming import jobs as J
 from airstate.streaming import summary as SUM
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_of
 
 DRAIN = {"availableNow": True}
 AS_OF = 1710028800
@@ -181,3 +181,21 @@ def test_country_sketch_stream_equals_batch_estimates(spark, data_root, run_dir)
     got = A.estimates_from_sketches(sketches.latest()).collect()
     expected = A.approx_distinct_aircraft(M.decode_messages(messages)).collect()
     assert_same_rows(got, expected)
+
+
+def test_replayed_batch_leaves_summaries_unchanged(spark, data_root, run_dir):
+    messages, topic = _topic(spark, data_root, run_dir)
+    ck = f"{run_dir}/ck"
+    summaries = J.summary_table(spark, f"{run_dir}/summary")
+    J.drain(J.start_dashboard(stream_topic(spark, topic, max_per_trigger=1), summaries, ck, trigger=DRAIN))
+    before = SUM.document(summaries.read(), AS_OF).collect()
+    commits = os.path.join(ck.removeprefix("file:"), "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))  # made by this test: batch must be replayed
+    replayed = J.start_dashboard(stream_topic(spark, topic, max_per_trigger=1), summaries, ck, trigger=DRAIN)
+    J.drain(replayed)
+    assert replayed.lastProgress is not None and replayed.lastProgress["batchId"] == int(last)
+    assert rows_of(SUM.document(summaries.read(), AS_OF).collect()) == rows_of(before)
+    assert_same_rows(SUM.document(summaries.read(), AS_OF).collect(), D.dashboard_document(M.decode_messages(messages), AS_OF).collect())
