@@ -57,11 +57,7 @@ def test_restart_and_replay_store_each_record_once(spark, data_root, run_dir):
     _third(messages, 1).write.mode("append").parquet(topic)
     _third(messages, 2).write.mode("append").parquet(topic)
     J.drain(J.start_ingest(stream_topic(spark, topic, max_per_trigger=1), history, ck, DRAIN))
-    commits = os.path.join(ck.removeprefix("file:"), "commits")
-    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
-    for name in (last, f".{last}.crc"):
-        if os.path.exists(os.path.join(commits, name)):
-            os.remove(os.path.join(commits, name))
+    _withdraw_last_commit(ck)
     J.drain(J.start_ingest(stream_topic(spark, topic, max_per_trigger=1), history, ck, DRAIN))
     assert_same_rows(history.read().collect(), M.decode_messages(messages).collect())
 
@@ -189,13 +185,35 @@ def test_replayed_batch_leaves_summaries_unchanged(spark, data_root, run_dir):
     summaries = J.summary_table(spark, f"{run_dir}/summary")
     J.drain(J.start_dashboard(stream_topic(spark, topic, max_per_trigger=1), summaries, ck, trigger=DRAIN))
     before = SUM.document(summaries.read(), AS_OF).collect()
+    last = _withdraw_last_commit(ck)
+    replayed = J.start_dashboard(stream_topic(spark, topic, max_per_trigger=1), summaries, ck, trigger=DRAIN)
+    J.drain(replayed)
+    assert replayed.lastProgress is not None and replayed.lastProgress["batchId"] == last
+    assert rows_of(SUM.document(summaries.read(), AS_OF).collect()) == rows_of(before)
+    assert_same_rows(SUM.document(summaries.read(), AS_OF).collect(), D.dashboard_document(M.decode_messages(messages), AS_OF).collect())
+
+
+def _withdraw_last_commit(ck: str) -> int:
     commits = os.path.join(ck.removeprefix("file:"), "commits")
     last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
     for name in (last, f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))  # made by this test: batch must be replayed
-    replayed = J.start_dashboard(stream_topic(spark, topic, max_per_trigger=1), summaries, ck, trigger=DRAIN)
-    J.drain(replayed)
-    assert replayed.lastProgress is not None and replayed.lastProgress["batchId"] == int(last)
-    assert rows_of(SUM.document(summaries.read(), AS_OF).collect()) == rows_of(before)
-    assert_same_rows(SUM.document(summaries.read(), AS_OF).collect(), D.dashboard_document(M.decode_messages(messages), AS_OF).collect())
+    return int(last)
+
+
+def test_replays_leave_state_and_sketches_unchanged(spark, data_root, run_dir):
+    messages, topic = _topic(spark, data_root, run_dir)
+    decoded = M.decode_messages(messages)
+    state = J.current_state_table(spark, f"{run_dir}/state")
+    sketches = J.sketch_table(spark, f"{run_dir}/sketches")
+    runs = [
+        (lambda: J.start_current_state(stream_topic(spark, topic, max_per_trigger=1), state, f"{run_dir}/ck1", DRAIN), f"{run_dir}/ck1"),
+        (lambda: J.start_country_sketches(stream_topic(spark, topic, max_per_trigger=1), sketches, f"{run_dir}/ck2", DRAIN), f"{run_dir}/ck2"),
+    ]
+    for start, ck in runs:
+        J.drain(start())
+        _withdraw_last_commit(ck)
+        J.drain(start())
+    assert_same_rows(state.read().collect(), A.latest_per_aircraft(decoded).collect())
+    assert_same_rows(A.estimates_from_sketches(sketches.latest()).collect(), A.approx_distinct_aircraft(decoded).collect())
