@@ -66,11 +66,8 @@ def settled_segments(store: HistoryStore, batch_id: int) -> list[str]:
     return [s for s in store.segments() if (segment_batch(s) is None or segment_batch(s) < batch_id)]
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict, name: str | None = None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(**trigger)
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict) -> StreamingQuery:
+    return stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def drain(query: StreamingQuery) -> None:
@@ -103,7 +100,7 @@ def start_ingest(
         history.append(batch, segment=batch_segment(batch_id))
         compact_settled(history, batch_id, compact_every)
 
-    return _start(M.decode_messages(messages), store, checkpoint, trigger, None)
+    return _start(M.decode_messages(messages), store, checkpoint, trigger)
 
 
 def start_fanout(
@@ -248,15 +245,12 @@ def start_dashboard(
     return _start(M.decode_messages(messages), update, checkpoint, trigger)
 
 
-FOLD_EVERY = 50  # micro-batches between folds of the current-state table
-
-
 def start_current_state(
     messages: DataFrame,
     state: LatestStateTable,
     checkpoint: str,
     trigger: dict = INGEST_TRIGGER,
-    fold_every: int = FOLD_EVERY,
+    fold_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain the latest observation of every address by upserting each
     micro-batch into the state table.  The fold keeps the first row by the
