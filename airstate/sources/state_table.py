@@ -30,8 +30,11 @@ class LatestStateTable:
         return latest_per_aircraft(self.store.read())
 
     def fold(self, segment: str) -> None:
-        """Rewrite every segment into one and switch readers to it."""
-        self.store.replace(self.read(), segment=segment)
+        """Rewrite the current segments into one and switch readers to it;
+        deltas upserted meanwhile stay listed beside it."""
+        folded = self.store.segments()
+        if len(folded) > 1:
+            self.store.rewrite(folded, latest_per_aircraft(self.store.read_segments(folded)), segment)
 
     def segment_count(self) -> int:
         return len(self.store.segments())
