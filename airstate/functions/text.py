@@ -57,7 +57,9 @@ def rounded_with_unit(x: Column, unit: str) -> Column:
     """A measure as display text: NULL, zero or non-finite gives '-',
     otherwise the value rounded half up in plain digits followed by the unit."""
     finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
-    digits = round_half_up(x).try_cast("decimal(38,0)").cast("string")
-    return F.when(finite & (x != F.lit(0.0)) & digits.isNotNull(), F.concat(digits, F.lit(" " + unit))).otherwise(
-        F.lit(MISSING_DISPLAY)
-    )
+    # The rounded value is a whole double: below 2^63 a BIGINT cast gives its
+    # exact digits; beyond, '%.0f' gives plain digits that read back as the
+    # same double.
+    r = round_half_up(x)
+    digits = F.when(F.abs(r) < F.lit(9.2e18), r.cast("bigint").cast("string")).otherwise(F.format_string("%.0f", r))
+    return F.when(finite & (x != F.lit(0.0)), F.concat(digits, F.lit(" " + unit))).otherwise(F.lit(MISSING_DISPLAY))
