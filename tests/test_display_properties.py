@@ -1,14 +1,18 @@
-"""Display rounding against exact decimal arithmetic, for any double."""
+"""Display rounding against exact decimal arithmetic, and clock text
+against the time-zone database, for generated values."""
 
 from __future__ import annotations
 
 import math
+from datetime import datetime
 from decimal import ROUND_FLOOR, Decimal
+from zoneinfo import ZoneInfo
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from airstate.functions.clock import clock_text
 from airstate.functions.text import rounded_with_unit
 
 
@@ -42,3 +46,28 @@ def test_rounding_matches_exact_arithmetic(spark, values):
         else:  # plain digits that read back as the same double
             digits = text.removesuffix(" m")
             assert digits.lstrip("-").isdigit() and float(digits) == float(want)
+
+
+ZONES = ["UTC", "Europe/Istanbul", "America/New_York", "Australia/Lord_Howe", "Asia/Kathmandu"]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.integers(min_value=-2208988800, max_value=4102444800), min_size=1, max_size=40),
+    st.sampled_from(ZONES),
+)
+def test_clock_text_matches_zoneinfo(spark, seconds, tz):
+    frame = spark.createDataFrame([(s,) for s in seconds], "t bigint")
+    got = [r.c for r in frame.select(clock_text(F.col("t"), tz).alias("c")).collect()]
+    zone = ZoneInfo(tz)
+    want = [None if s == 0 else datetime.fromtimestamp(s, zone).strftime("%H:%M:%S") for s in seconds]
+    assert got == want
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.integers(min_value=-(2**63), max_value=2**63 - 1), min_size=1, max_size=40))
+def test_utc_clock_text_for_any_value(spark, seconds):
+    frame = spark.createDataFrame([(s,) for s in seconds], "t bigint")
+    got = [r.c for r in frame.select(clock_text(F.col("t")).alias("c")).collect()]
+    want = [None if s == 0 else "%02d:%02d:%02d" % ((s % 86400) // 3600, (s % 3600) // 60, s % 60) for s in seconds]
+    assert got == want
