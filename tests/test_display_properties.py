@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airstate.functions.clock import clock_text
-from airstate.functions.text import rounded_with_unit
+from airstate.functions.text import cleaned_callsign, display_text, rounded_with_unit
 
 
 def expected_rounded(x: float | None) -> int | None:
@@ -71,3 +71,21 @@ def test_utc_clock_text_for_any_value(spark, seconds):
     got = [r.c for r in frame.select(clock_text(F.col("t")).alias("c")).collect()]
     want = [None if s == 0 else "%02d:%02d:%02d" % ((s % 86400) // 3600, (s % 3600) // 60, s % 60) for s in seconds]
     assert got == want
+
+
+_WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2005\u200a\u2028\u2029\u202f\u205f\u3000"
+_callsigns = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(_WHITESPACE + "AB7\u00e9\u200bx-"), max_size=12),
+    st.text(max_size=8),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_callsigns, min_size=1, max_size=40))
+def test_callsign_forms_match_python_strip(spark, callsigns):
+    frame = spark.createDataFrame([(c,) for c in callsigns], "c string")
+    rows = frame.select(cleaned_callsign(F.col("c")).alias("clean"), display_text(F.col("c")).alias("shown")).collect()
+    for c, r in zip(callsigns, rows):
+        assert r.clean == ("YOK" if not c else c.strip())
+        assert r.shown == ("-" if not c else c)
