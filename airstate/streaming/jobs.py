@@ -47,6 +47,7 @@ def segment_batch(segment: str) -> int | None:
 
 
 COMPACT_EVERY = 50  # micro-batches between rewrites of small per-batch segments
+CONTACTS_VERSION = "contacts_version"  # summary row kind naming the contact table version
 
 
 def compact_settled(store: HistoryStore, batch_id: int, every: int | None) -> None:
@@ -172,10 +173,12 @@ class DashboardState:
     domains: each micro-batch writes a new version of them.  Per-second
     contact counts grow with the time span kept, so they are never rewritten:
     each batch appends its own counts as a segment named by its batch id (a
-    replay replaces it), and readers add up the segments of every batch up to
-    the newest committed version."""
+    replay replaces it).  Every summary version records the version of the
+    contact table it was built with, and readers read exactly that one, so a
+    reader never mixes batches even while later batches commit or fold."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.versions = VersionedState(spark, f"{root}/summary", SUM.SUMMARY_SCHEMA)
         self.contacts = HistoryStore(spark, f"{root}/contacts", SUM.SUMMARY_SCHEMA)
 
@@ -185,10 +188,11 @@ class DashboardState:
     def commit(self, batch_id: int, observations: DataFrame, segment: str, fold_every: int = COMPACT_EVERY) -> None:
         own = SUM.summarize(observations)
         self.contacts.append(own.where(F.col("kind") == "contact"), segment=segment)
+        marker = SUM.marker(self.spark, CONTACTS_VERSION, self.contacts.current_version())
         previous = self.versions.before(batch_id)
         rest = own.where(F.col("kind") != "contact")
         merged = rest if previous is None else SUM.merge(previous.unionByName(rest))
-        self.versions.commit(batch_id, merged)
+        self.versions.commit(batch_id, merged.unionByName(marker))
         if fold_every and batch_id > 0 and batch_id % fold_every == 0:
             self.fold_contacts(batch_id)
 
@@ -204,14 +208,14 @@ class DashboardState:
 
     def read(self) -> DataFrame:
         """The summary as of the newest committed batch."""
-        found = self.versions.latest_with_batch()
-        if found is None:
+        summary = self.versions.latest()
+        if summary is None:
             return self.versions.empty()
-        batch_id, summary = found
-        wanted = [s for s in self.contacts.segments() if segment_batch(s) is None or segment_batch(s) <= batch_id]
-        if not wanted:
-            return summary
-        return summary.unionByName(self.contacts.read_segments(wanted))
+        recorded = summary.where(F.col("kind") == CONTACTS_VERSION).select("n").first()
+        own = summary.where(F.col("kind") != CONTACTS_VERSION)
+        if recorded is None or recorded.n is None:
+            return own
+        return own.unionByName(self.contacts.read_version(int(recorded.n)))
 
 
 def start_dashboard(

@@ -55,6 +55,12 @@ def _conform(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*cols)
 
 
+def marker(spark, kind: str, value: int | None) -> DataFrame:
+    """A one-row summary entry of its own ``kind`` carrying a number in
+    ``n``; merges and readers of the other kinds ignore it."""
+    return _conform(spark.createDataFrame([(value,)], "n bigint"), kind)
+
+
 def summarize(observations: DataFrame, k: int = D.TOP_K) -> DataFrame:
     """The summary of a set of observations."""
     groups = D.dashboard_groups(observations)

@@ -217,3 +217,18 @@ def test_replays_leave_state_and_sketches_unchanged(spark, data_root, run_dir):
         J.drain(start())
     assert_same_rows(state.read().collect(), A.latest_per_aircraft(decoded).collect())
     assert_same_rows(A.estimates_from_sketches(sketches.latest()).collect(), A.approx_distinct_aircraft(decoded).collect())
+
+
+def test_summary_version_reads_its_own_contact_counts(spark, data_root, run_dir):
+    history = read_history(spark, f"{data_root}/odd")
+    parts = [history.where(F.pmod(F.xxhash64(*history.columns), F.lit(3)) == i) for i in range(3)]
+    state = J.summary_table(spark, f"{run_dir}/summary")
+    state.commit(0, parts[0], J.batch_segment(0), fold_every=2)
+    state.commit(1, parts[1], J.batch_segment(1), fold_every=2)
+    as_of_one = state.versions.latest()
+    state.commit(2, parts[2], J.batch_segment(2), fold_every=2)  # folds batches 0 and 1
+    recorded = as_of_one.where(F.col("kind") == J.CONTACTS_VERSION).first().n
+    counted = state.contacts.read_version(recorded).agg(F.sum("n")).first()[0]
+    assert counted == parts[0].unionByName(parts[1]).where(F.col("last_contact").isNotNull()).count()
+    total = state.read().where(F.col("kind") == "contact").agg(F.sum("n")).first()[0]
+    assert total == history.where(F.col("last_contact").isNotNull()).count()
