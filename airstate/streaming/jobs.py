@@ -9,6 +9,7 @@ shared, durable folder."""
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -240,9 +241,15 @@ def start_dashboard(
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if history is not None and not batch.isEmpty():
-                history.append(batch, segment=batch_segment(batch_id))
-            state.commit(batch_id, batch, segment=batch_segment(batch_id), fold_every=fold_every)
+            # The history and the summary are separate tables: their writes
+            # run as concurrent jobs on the one persisted batch.
+            with ThreadPoolExecutor(max_workers=1) as pool:
+                stored = None
+                if history is not None and not batch.isEmpty():
+                    stored = pool.submit(history.append, batch, batch_segment(batch_id))
+                state.commit(batch_id, batch, segment=batch_segment(batch_id), fold_every=fold_every)
+                if stored is not None:
+                    stored.result()
         finally:
             batch.unpersist()
 
