@@ -59,3 +59,13 @@ def test_latest_per_aircraft_aggregates_before_shuffle(history):
     text = plan(A.latest_per_aircraft(history))
     assert "partial_min" in text
     assert "Window" not in text
+
+
+def test_snapshot_unnesting_does_not_shuffle(spark, data_root):
+    text = plan(S.snapshot_states(read_snapshots(spark, f"{data_root}/sf0.001"), None))
+    assert "Exchange" not in text and text.count("from_json(") == 1
+
+
+def test_country_sketches_aggregate_without_expand(history):
+    text = plan(A.country_sketches(history))
+    assert "Expand" not in text and "partial_hll_sketch_agg" in text
