@@ -3,10 +3,11 @@
 Two documents are linked when the Jaccard similarity of their shingle sets
 reaches a threshold.  The join is exact:
 
-1. Linked documents share at least one of their first few shingles in any
-   fixed order.  Rare shingles come first, by a frequency table of fixed size,
-   so passages that many documents quote hardly ever bring two together.
-2. Documents that share such a shingle form families, searched in blocks.
+1. Linked documents surely share a number of the first shingles of each, in
+   any fixed order (``spare``); rare ones come first, by a rough frequency table.
+   So each document may leave out the most common half of these, which are
+   those of passages that many documents quote, and one shared shingle is left.
+2. Documents that still share a shingle form families, searched in blocks.
 3. In a block, each document looks for all that occur in enough of its
    shingles' inverted lists: short lists are merged, and what they yield is
    looked up in the long ones (DivideSkip).
@@ -36,6 +37,12 @@ COUNTERS = 1 << 22
 BLOCK_SHINGLES = 1 << 21
 
 
+def spare(n: int, percent: int) -> int:
+    """How many shingles a document of ``n`` surely shares with a linked one as
+    large or larger, among the first ``n - percent * n / 100 + spare`` of each."""
+    return percent * n // 100 // 4 + 1
+
+
 def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """About how many documents hold the shingles of each counter."""
 
@@ -62,7 +69,7 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 twin = first.setdefault(digest, ids[row]) if n and ids[row] is not None else ids[row]
                 take = 0
                 if n and twin is ids[row]:
-                    take = n - -(-percent * n // 100) + 1
+                    take = min(n, n - -(-percent * n // 100) + spare(n, percent))
                     rare = table[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
                     shingles = shingles[np.lexsort((shingles, rare))[:take]]
                 counts.append(n)
@@ -187,7 +194,16 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_P
     """
     docs = docs.select("doc_id", "text")
     profiles = written(_profiles(docs, size, percent), "near-copies")
-    lists = profiles.select("doc_id", "n_shingles", F.explode("rarest").alias("token"))
+    # The linked document may be smaller: percent * n / 100 shingles at least.
+    smallest = f"({percent} * n_shingles + 99) div 100"
+    sure = f"cast({percent} * ({smallest}) div 100 div 4 + 1 as int)"
+    lists = profiles.select("doc_id", F.expr(sure).alias("spare"), F.explode("rarest").alias("token"))
+    holders = F.count("*").over(Window.partitionBy("token"))
+    lists = lists.withColumn("holders", holders).where("holders > 1")
+    document = Window.partitionBy("doc_id")
+    place = F.row_number().over(document.orderBy(F.desc("holders"), "token"))
+    lists = lists.withColumns({"place": place, "shared": F.count("*").over(document)})
+    lists = lists.where("shared >= spare and place > (spare - 1) div 2")
     pivot = F.min("doc_id").over(Window.partitionBy("token"))
     shared = lists.select("doc_id", pivot.alias("pivot")).where("doc_id <> pivot").distinct()
     families = components(shared.toDF("a", "b"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstate.llm import bpe, exact_copies, language, mixing, near_copies, neighbours, toxicity, urls
+from airstate.llm import bpe, exact_copies, language, mixing, near_copies, neighbours, passages, token_counts, toxicity, urls
 from airstate.sources.tables import table_path
 
 
@@ -22,6 +22,11 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.near_copies(_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share with others, changed words included."""
+    return passages.shared_passages(_table(spark, folder, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = _table(spark, folder, "embeddings")
@@ -38,6 +43,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.language_report(_table(spark, folder, "documents"))
 
 
+def field_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document's training record, by field."""
+    return token_counts.field_report(_table(spark, folder, "documents"), token_counts.load_ranks())
+
+
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents have the same text, and which of them stays."""
     return exact_copies.copy_report(_table(spark, folder, "documents"))

@@ -86,14 +86,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     labelled = with_ids(docs.select("doc_id", "text"), labels).select("text", "toxic")
     counts = count_table(labelled, count, 2 * CELLS + 2)
-    clean, toxic = counts[:CELLS], counts[CELLS : 2 * CELLS]
     n_clean, n_toxic = counts[2 * CELLS :]
+    held = np.flatnonzero(counts[CELLS : 2 * CELLS])
+    clean, toxic = counts[held], counts[CELLS + held]
     share = (n_toxic + 1) / (n_clean + n_toxic + 2)
     odds = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
     seen = np.maximum(toxic + clean, 1)
     ratio = 2 * (toxic * np.log(np.maximum(toxic, 1) / (seen * share)) + clean * np.log(np.maximum(clean, 1) / (seen * (1 - share))))
     telling = np.flatnonzero((odds >= MIN_ODDS) & (ratio >= MIN_RATIO))
-    model = context.broadcast((telling, odds[telling].astype(np.float32), float(np.log(share / (1 - share)) - ABSENCE)))
+    model = context.broadcast((held[telling], odds[telling].astype(np.float32), float(np.log(share / (1 - share)) - ABSENCE)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, weights, prior = model.value
