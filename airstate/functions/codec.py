@@ -14,10 +14,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType, VariantType
 
 from airstate.schema import OBSERVATION_NAMES, OBSERVATION_SCHEMA, VECTOR_FIELDS
 
+# Text fields are parsed as they were sent, then typed: a boolean is no text.
+_DECODED = StructType(
+    [StructField(f.name, VariantType() if isinstance(f.dataType, StringType) else f.dataType) for f in OBSERVATION_SCHEMA]
+)
+_PERMISSIVE = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _DROP_NULLS = {"ignoreNullFields": "true"}
 
@@ -35,7 +40,20 @@ def decode_observation(text: Column) -> Column:
     flattened.  NaN and infinities are accepted as tokens and as the strings
     "NaN", "Infinity" and "-Infinity" in DOUBLE fields.
     """
-    return F.from_json(text, OBSERVATION_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    parsed = F.get(F.from_json(_only(text), ArrayType(_DECODED), _PERMISSIVE), F.lit(0))
+    return F.struct(
+        *[
+            (typed_value(parsed[f.name], f.dataType) if isinstance(f.dataType, StringType) else parsed[f.name]).alias(f.name)
+            for f in OBSERVATION_SCHEMA
+        ]
+    )
+
+
+def _only(text: Column) -> Column:
+    """The text as the single element of a JSON array.  NULL if text follows the
+    value, which the parser would pass over: the array then isn't one of one."""
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    return F.when(F.size(F.from_json(listed, "array<variant>", _PERMISSIVE)) == 1, listed)
 
 
 def observation_columns(struct_col: str) -> list[Column]:
@@ -73,7 +91,8 @@ def parse_states(body: Column) -> Column:
     """The ``states`` array of a response body, one VARIANT per element.
     NULL when the body is not a JSON object or ``states`` is absent, null or
     not an array."""
-    return F.from_json(body, STATES_SCHEMA, {"allowNonNumericNumbers": "true"}).getField("states")
+    parsed = F.from_json(_only(body), f"array<struct<{STATES_SCHEMA.replace(' ', ':', 1)}>>", _PERMISSIVE)
+    return F.get(parsed, F.lit(0)).getField("states")
 
 
 def element_as_vector(element: Column) -> Column:

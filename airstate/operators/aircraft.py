@@ -11,7 +11,7 @@ upserts order-independent and idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstate.functions.buckets import airborne, grounded
@@ -47,44 +47,20 @@ def latest_rank_key() -> Column:
     return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
 
 
-# Keys whose newest ordering value is broadcast to every task at most; beyond
-# it the single-pass aggregate ranks every row.
-LATEST_BROADCAST_KEYS = 2_000_000
-
-
-def first_per_key(
-    rows: DataFrame,
-    key: str,
-    newest: str,
-    rank_key: Column,
-    payload: list[str],
-    broadcast_keys: int = LATEST_BROADCAST_KEYS,
-) -> DataFrame:
-    """The first row per ``key`` by ``rank_key`` (smallest first), whose
-    leading part orders ``newest`` (BIGINT) descending.
-
-    Only rows at their key's largest ``newest`` value can come first, so a
-    hash aggregate of that value per key runs first; it is materialised once
-    and counted, and when small enough it is broadcast to keep just those
-    rows without shuffling the input.  The exact ranking (sort-based, since
-    the chosen row holds strings) then runs on the few candidates, partial per
-    task and final per key.  Beyond the bound every row is ranked.  Runs one
-    small job when called."""
-    top = cut_lineage(rows.groupBy(key).agg(F.max(newest).alias("_newest")))
-    if top.count() <= broadcast_keys:
-        at_top = (F.col(newest) == F.col("_newest")) | F.col("_newest").isNull()
-        rows = rows.join(F.broadcast(top), key).where(at_top).drop("_newest")
+def first_per_key(rows: DataFrame, key: str, rank_key: Column, payload: list[str]) -> DataFrame:
+    """The first row per ``key`` by ``rank_key``, smallest first: one aggregate,
+    partial per task and final per key."""
     best = rows.groupBy(key).agg(
         F.min(F.struct(rank_key.alias("key"), F.struct(*[F.col(c) for c in payload]).alias("row"))).alias("_best")
     )
     return best.select(key, *[F.col(f"_best.row.{c}").alias(c) for c in payload])
 
 
-def latest_per_aircraft(observations: DataFrame, broadcast_keys: int = LATEST_BROADCAST_KEYS) -> DataFrame:
+def latest_per_aircraft(observations: DataFrame) -> DataFrame:
     """One row per exact non-NULL icao24: its latest observation."""
     keyed = observations.where(F.col("icao24").isNotNull())
     others = [n for n in OBSERVATION_NAMES if n != "icao24"]
-    return first_per_key(keyed, "icao24", "last_contact", latest_rank_key(), others, broadcast_keys)
+    return first_per_key(keyed, "icao24", latest_rank_key(), others)
 
 
 def merge_latest(state: DataFrame, observations: DataFrame) -> DataFrame:
@@ -157,7 +133,7 @@ def callsign_last_position(observations: DataFrame) -> DataFrame:
         F.col("longitude").alias("k5"),
     )
     payload = ["icao24", "time_position", "latitude", "longitude"]
-    return first_per_key(candidates, "callsign", "time_position", key, payload)
+    return first_per_key(candidates, "callsign", key, payload)
 
 
 # HyperLogLog sketch size: 2^14 buckets, a relative standard error near 0.8%.
@@ -197,3 +173,51 @@ def approx_distinct_aircraft(observations: DataFrame, lg_k: int = SKETCH_LG_K) -
     Runs one job when called."""
     # One small row per country value: materialised once, read by both parts.
     return estimates_from_sketches(cut_lineage(country_sketches(observations, lg_k)))
+
+
+#: Seconds without a position after which an aircraft's next track begins.
+TRACK_GAP = 300
+
+
+def aircraft_tracks(observations: DataFrame, gap: int = TRACK_GAP) -> DataFrame:
+    """Every reported position of every aircraft in order of time, with the
+    seconds since the aircraft's previous one and the time its track began.
+
+    Times are compared per day first, so an address shared by many transponders
+    is spread over many tasks; only the first and last time of each day's tracks
+    are then compared over all days."""
+    points = (
+        observations.where(
+            F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & _finite(F.col("latitude")) & _finite(F.col("longitude"))
+        )
+        .select("icao24", "time_position", "longitude", "latitude")
+        .distinct()
+        .withColumn("day", F.floor(F.col("time_position") / 86400))
+    )
+    by_day = points.select("icao24", "day", "time_position").distinct()
+    inside = Window.partitionBy("icao24", "day").orderBy("time_position")
+    by_day = by_day.withColumn("previous", F.lag("time_position").over(inside))
+    starts = F.when(F.col("previous").isNull() | (F.col("time_position") - F.col("previous") > gap), F.col("time_position"))
+    by_day = by_day.withColumn("began", F.max(starts).over(inside))
+    days = by_day.groupBy("icao24", "day").agg(
+        F.min("time_position").alias("first"), F.max("time_position").alias("last"), F.max("began").alias("last_began")
+    )
+    over_days = Window.partitionBy("icao24").orderBy("day")
+    days = days.withColumn("before", F.lag("last").over(over_days))
+    joined = F.coalesce(F.col("first") - F.col("before") <= gap, F.lit(False))
+    # A day that continues a track and holds no other start passes it on.
+    own = F.when(~joined | (F.col("last_began") > F.col("first")), F.col("last_began"))
+    days = days.withColumn("carried", F.last(own, ignorenulls=True).over(over_days.rowsBetween(Window.unboundedPreceding, -1)))
+    days = days.select("icao24", "day", "first", "before", F.when(joined, F.col("carried")).otherwise(F.col("first")).alias("first_began"))
+    times = by_day.join(days, ["icao24", "day"]).select(
+        "icao24",
+        "time_position",
+        (F.col("time_position") - F.coalesce("previous", "before")).alias("seconds_since_previous"),
+        F.when(F.col("began") == F.col("first"), F.col("first_began")).otherwise(F.col("began")).alias("track_start"),
+    )
+    return (
+        points.drop("day")
+        .join(times, ["icao24", "time_position"])
+        .select("icao24", "time_position", "longitude", "latitude", "seconds_since_previous", "track_start")
+        .orderBy("icao24", "time_position", "longitude", "latitude")
+    )

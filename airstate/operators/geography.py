@@ -1,7 +1,7 @@
 """Which aircraft are over a country.
 
 Boundaries are polygons: one row per ring, ``(country STRING, ring
-ARRAY<STRUCT<lon: DOUBLE, lat: DOUBLE>>)``, a country with several parts
+ARRAY<STRUCT<longitude: DOUBLE, latitude: DOUBLE>>)``, a country with several parts
 having several rows.  Each ring is spread over the grid cells its bounding
 box covers; positions join the rings of their own cell by equality, and an
 exact even-odd (ray casting) test over the ring's edges decides.  Work per
@@ -17,10 +17,6 @@ from airstate.operators.aircraft import latest_per_aircraft
 from airstate.sources.workspace import cut_lineage
 
 CELL_DEGREES = 1.0
-# Broadcast bounds, counted before each broadcast: grid cells of all rings,
-# and the vertices of all rings.  Beyond them the join shuffles instead.
-BROADCAST_CELL_ROWS = 2_000_000
-BROADCAST_VERTICES = 5_000_000
 
 
 def _cell(x: Column, size: float) -> Column:
@@ -28,15 +24,16 @@ def _cell(x: Column, size: float) -> Column:
 
 
 def numbered_rings(boundaries: DataFrame) -> DataFrame:
-    """(ring_id, country, ring) with a bounding box per ring."""
-    return boundaries.select(
+    """(ring_id, country, ring) with a bounding box per ring that encloses
+    something."""
+    return boundaries.where(F.size("ring") > 2).select(
         F.monotonically_increasing_id().alias("ring_id"),
         "country",
         "ring",
-        F.array_min(F.transform("ring", lambda p: p["lon"])).alias("x0"),
-        F.array_max(F.transform("ring", lambda p: p["lon"])).alias("x1"),
-        F.array_min(F.transform("ring", lambda p: p["lat"])).alias("y0"),
-        F.array_max(F.transform("ring", lambda p: p["lat"])).alias("y1"),
+        F.array_min(F.transform("ring", lambda p: p["longitude"])).alias("x0"),
+        F.array_max(F.transform("ring", lambda p: p["longitude"])).alias("x1"),
+        F.array_min(F.transform("ring", lambda p: p["latitude"])).alias("y0"),
+        F.array_max(F.transform("ring", lambda p: p["latitude"])).alias("y1"),
     )
 
 
@@ -61,8 +58,8 @@ def point_in_ring(lon: Column, lat: Column, ring: Column) -> Column:
     def crossing(acc: Column, i: Column) -> Column:
         a = F.element_at(ring, i + 1)
         b = F.element_at(ring, F.pmod(i + n - 1, n) + 1)
-        straddles = (a["lat"] > lat) != (b["lat"] > lat)
-        x_at = (b["lon"] - a["lon"]) * (lat - a["lat"]) / (b["lat"] - a["lat"]) + a["lon"]
+        straddles = (a["latitude"] > lat) != (b["latitude"] > lat)
+        x_at = (b["longitude"] - a["longitude"]) * (lat - a["latitude"]) / (b["latitude"] - a["latitude"]) + a["longitude"]
         return acc + F.when(straddles & (lon < x_at), F.lit(1)).otherwise(F.lit(0))
 
     crossings = F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), crossing)
@@ -83,21 +80,15 @@ def aircraft_over_country(
     countries, or only ``country``): one row per (country, aircraft).
 
     Positions join the ring ids of their grid cell by equality, then the
-    candidate rings by id, then the exact test runs.  Boundaries are small
-    next to the telemetry; each side is broadcast only when its counted size
-    is within bound.  Runs small jobs when called (materialising and counting
-    the boundary tables)."""
+    candidate rings by id, then the exact test runs; Spark chooses each
+    join by the sides' sizes.  Runs small jobs when called (materialising the
+    boundary tables)."""
     if country is not None:
         boundaries = boundaries.where(F.col("country") == F.lit(country))
     rings = cut_lineage(numbered_rings(boundaries))
     cells = cut_lineage(ring_cells(rings, cell_degrees))
-    if cells.count() <= BROADCAST_CELL_ROWS:
-        cells = F.broadcast(cells)
     shapes = rings.select("ring_id", "country", "ring")
-    vertices = rings.agg(F.coalesce(F.sum(F.size("ring")), F.lit(0))).first()[0]
-    if vertices <= BROADCAST_VERTICES:
-        shapes = F.broadcast(shapes)
-    latest = latest_per_aircraft(observations).where(_finite(F.col("latitude")) & _finite(F.col("longitude")))
+    latest = latest_per_aircraft(observations.where(_finite(F.col("latitude")) & _finite(F.col("longitude"))))
     points = latest.select(
         "icao24",
         "callsign",

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airstate.operators import aircraft as A
 from airstate.operators import dashboard as D
 from airstate.operators.callsigns import callsign_cleaning
-from airstate.sources.tables import read_history
+from airstate.operators.geography import aircraft_over_country as over_country
+from airstate.sources.tables import BOUNDARIES, read_history, table_path
 
 
 def total_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +114,14 @@ def callsign_last_position(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_aircraft(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct aircraft per country and overall (mergeable HyperLogLog sketches)."""
     return A.approx_distinct_aircraft(read_history(spark, folder))
+
+
+def aircraft_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every aircraft's positions in order of time, with gaps marked."""
+    return A.aircraft_tracks(read_history(spark, folder))
+
+
+def aircraft_over_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Which aircraft were last seen over each country."""
+    boundaries = spark.read.parquet(table_path(folder, BOUNDARIES))
+    return over_country(read_history(spark, folder), boundaries)

@@ -15,7 +15,7 @@ from airstate.operators.refresh import refresh_series
 from airstate.schema import OBSERVATION_NAMES, RECENT_FIELDS
 from airstate.sources.history_store import HistoryStore
 from airstate.sources.state_table import LatestStateTable
-from airstate.sources.tables import read_documents, read_history, read_messages, read_snapshots
+from airstate.sources.tables import HISTORY, read_documents, read_history, read_messages, read_snapshots, table_path
 from airstate.sources.topic import read_topic, write_topic
 from airstate.sources.workspace import cut_lineage, new_run_dir
 
@@ -60,7 +60,7 @@ def history_append(spark: SparkSession, folder: str, run_dir: str | None = None)
     """Store the history, append the decoded topic batch to it, and return
     the new history.  Nothing is deduplicated against stored rows."""
     store = HistoryStore(spark, f"{run_dir or new_run_dir(spark, 'history_append')}/history")
-    store.append(read_history(spark, folder), segment="base")
+    store.attach(table_path(folder, HISTORY), segment="base")
     messages = read_messages(spark, folder)
     store.append(M.decode_messages(messages), segment=batch_segment_name(messages))
     return store.read()
@@ -182,11 +182,7 @@ def aircraft_current_state(spark: SparkSession, folder: str, run_dir: str | None
     state = LatestStateTable(spark, f"{run_dir or new_run_dir(spark, 'aircraft_state')}/state")
     state.upsert(read_history(spark, folder), segment="from-history")
     messages = read_messages(spark, folder)
-    decoded = M.decode_messages(messages).persist()  # read twice by the upsert
-    try:
-        state.upsert(decoded, segment=batch_segment_name(messages))
-    finally:
-        decoded.unpersist()
+    state.upsert(M.decode_messages(messages), segment=batch_segment_name(messages))
     return state.read()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from airstate.operators import dashboard as D
 from airstate.operators.aircraft import estimates_from_sketches
 from airstate.sources.history_store import HistoryStore
-from airstate.sources.tables import MESSAGES, SNAPSHOTS, read_history, stream_table
+from airstate.sources.tables import HISTORY, MESSAGES, SNAPSHOTS, stream_table, table_path
 from airstate.sources.topic import stream_topic
 from airstate.sources.workspace import new_run_dir
 from airstate.streaming import jobs as J
@@ -107,7 +107,7 @@ def stream_dashboard(
     the dashboard summary is maintained every trigger."""
     run_dir = run_dir or new_run_dir(spark, "stream_dashboard")
     history = HistoryStore(spark, f"{run_dir}/history")
-    history.append(read_history(spark, folder), segment="base")
+    history.attach(table_path(folder, HISTORY), segment="base")
     summaries = J.summary_table(spark, f"{run_dir}/summary")
     query = J.start_dashboard(
         _messages(spark, folder),

@@ -34,7 +34,7 @@ def stream_snapshot_files(
 ) -> DataFrame:
     """Responses as they are saved into ``folder``: each new file is one
     snapshot of a later micro-batch."""
-    reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", glob)
+    reader = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _as_snapshots(reader.text(folder))

@@ -15,6 +15,7 @@ HISTORY = "flight_history"
 MESSAGES = "flight_messages"
 SNAPSHOTS = "snapshots"
 DOCUMENTS = "stored_documents"
+BOUNDARIES = "country_boundaries"
 
 SCHEMAS = {
     HISTORY: OBSERVATION_SCHEMA,
@@ -51,9 +52,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of a data folder read as a file stream: every Parquet file of
-    that table that appears in the folder is a new input.  Files of other
-    tables in the same folder are ignored."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    that table is a new input, whether it is one file or a folder of them."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A pattern that fits one name: the stream then takes a table of one file as
+    # well as one of many.
+    return reader.parquet(f"{table_path(folder, name)[:-1]}[t]")

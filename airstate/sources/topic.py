@@ -10,6 +10,7 @@ cluster's classpath.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airstate.schema import MESSAGE_SCHEMA
@@ -17,16 +18,16 @@ from airstate.schema import MESSAGE_SCHEMA
 TOPIC = "flight-data"
 
 
-def topic_records(values: DataFrame, topic: str = TOPIC) -> DataFrame:
+def topic_records(values: DataFrame, topic: str = TOPIC, first_offset: int = 0) -> DataFrame:
     """Message text -> unkeyed records in the topic's columns.  In a folder,
-    the writing task stands in for the partition and a unique increasing id
-    for the offset; a broker assigns both itself."""
+    the writing task stands in for the partition, and offsets rise from
+    ``first_offset``; a broker assigns both itself."""
     return values.select(
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + first_offset).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
     )
@@ -36,7 +37,8 @@ def write_topic(values: DataFrame, folder: str | None = None, kafka_servers: str
     """Publish message text, one unkeyed UTF-8 record per row.
 
     With ``kafka_servers`` the rows go to the broker; otherwise they are
-    appended to ``folder`` as Parquet files in the topic's columns."""
+    appended to ``folder`` as Parquet files in the topic's columns, with
+    offsets above those already there.  A folder takes one writer at a time."""
     if kafka_servers:
         (
             values.select(F.col("value").cast("string").alias("value"))
@@ -48,7 +50,17 @@ def write_topic(values: DataFrame, folder: str | None = None, kafka_servers: str
         return
     if not folder:
         raise ValueError("give a topic folder or Kafka servers")
-    topic_records(values, topic).write.mode("append").parquet(folder)
+    topic_records(values, topic, _next_offset(values.sparkSession, folder)).write.mode("append").parquet(folder)
+
+
+def _next_offset(spark: SparkSession, folder: str) -> int:
+    try:
+        last = spark.read.schema(MESSAGE_SCHEMA).parquet(folder).agg(F.max("offset")).first()[0]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return 0 if last is None else last + 1
 
 
 def read_topic(spark: SparkSession, folder: str | None = None, kafka_servers: str | None = None, topic: str = TOPIC) -> DataFrame:

@@ -53,10 +53,11 @@ CONTACTS_VERSION = "contacts_version"  # summary row kind naming the contact tab
 
 def compact_settled(store: HistoryStore, batch_id: int, every: int | None) -> None:
     """Every ``every`` batches, rewrite the per-batch segments of earlier
-    batches into one, so readers list few folders however long a stream
-    runs."""
+    batches into one, and every ``every``-th time the rewritten ones too, so
+    readers list few folders however long a stream runs."""
     if every and batch_id > 0 and batch_id % every == 0:
-        small = [s for s in settled_segments(store, batch_id) if s.startswith("batch-")]
+        merged = ("batch-", "compact-") if batch_id % every**2 == 0 else "batch-"
+        small = [s for s in settled_segments(store, batch_id) if s.startswith(merged)]
         if len(small) > 1:
             store.compact(segments=small)
 
@@ -269,11 +270,7 @@ def start_current_state(
     result does not depend on arrival order, and replays change nothing."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # read twice: newest second per address, then the candidates
-        try:
-            state.upsert(batch, segment=batch_segment(batch_id))
-        finally:
-            batch.unpersist()
+        state.upsert(batch, segment=batch_segment(batch_id))
         if fold_every and batch_id > 0 and batch_id % fold_every == 0:
             state.fold(segment=f"fold-{batch_id:012d}")
 

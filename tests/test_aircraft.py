@@ -42,10 +42,9 @@ def brute_latest(rows):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("broadcast_keys", [A.LATEST_BROADCAST_KEYS, 0])
-def test_latest_per_aircraft_matches_brute_force(spark, data_root, scale, broadcast_keys):
+def test_latest_per_aircraft_matches_brute_force(spark, data_root, scale):
     history = read_history(spark, f"{data_root}/{scale}")
-    got = A.latest_per_aircraft(history, broadcast_keys=broadcast_keys).collect()
+    got = A.latest_per_aircraft(history).collect()
     assert_same_rows(got, brute_latest(history.collect()))
 
 
@@ -87,3 +86,23 @@ def test_callsign_last_position_ignores_blank_and_non_finite(spark):
     df = spark.createDataFrame(rows, "icao24 string, callsign string, time_position long, last_contact long, latitude double, longitude double")
     got = {tuple(r) for r in A.callsign_last_position(df).collect()}
     assert got == {("AB1", "c", 15, 3.0, 4.0)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tracks_match_plain_python(spark, data_root, scale):
+    history = read_history(spark, f"{data_root}/{scale}")
+    times, points = defaultdict(set), set()
+    for r in history.collect():
+        values = (r.icao24, r.time_position, r.longitude, r.latitude)
+        if None not in values and all(abs(v) < float("inf") for v in values[2:]):
+            points.add(values)
+            times[r.icao24].add(r.time_position)
+    expected = {}
+    for aircraft, seen in times.items():
+        before = start = None
+        for time in sorted(seen):
+            start = time if before is None or time - before > A.TRACK_GAP else start
+            expected[aircraft, time] = (None if before is None else time - before, start)
+            before = time
+    got = [tuple(r) for r in A.aircraft_tracks(history).collect()]
+    assert got == sorted((*p, *expected[p[:2]]) for p in points)

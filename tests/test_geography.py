@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
-from airstate.operators import geography
 from airstate.operators.geography import aircraft_over_country
 from airstate.schema import OBSERVATION_NAMES, OBSERVATION_SCHEMA
 
@@ -29,11 +27,7 @@ def inside(x, y, ring):
     return hit
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_over_country_matches_plain_test(spark, monkeypatch, broadcast):
-    if not broadcast:
-        monkeypatch.setattr(geography, "BROADCAST_CELL_ROWS", 0)
-        monkeypatch.setattr(geography, "BROADCAST_VERTICES", 0)
+def test_over_country_matches_plain_test(spark):
     rng = random.Random(7)
     points = [(f"a{i:05x}", rng.uniform(-1, 9), rng.uniform(-1, 9)) for i in range(600)]
     points.append(("nan01", float("nan"), 1.0))
@@ -44,9 +38,12 @@ def test_over_country_matches_plain_test(spark, monkeypatch, broadcast):
     for n in OBSERVATION_NAMES:
         if n not in obs.columns:
             obs = obs.withColumn(n, F.lit(None).cast(OBSERVATION_SCHEMA[n].dataType))
+    # A newer contact without a position doesn't hide the last reported one.
+    silent = obs.withColumns({n: F.lit(None).cast("double") for n in ("longitude", "latitude")})
+    obs = obs.unionByName(silent.withColumn("last_contact", F.col("last_contact") + 5000))
     boundaries = spark.createDataFrame(
-        [(c, [{"lon": x, "lat": y} for x, y in ring]) for c, ring in SHAPES.items()],
-        "country string, ring array<struct<lon: double, lat: double>>",
+        [(c, [{"longitude": x, "latitude": y} for x, y in ring]) for c, ring in SHAPES.items()],
+        "country string, ring array<struct<longitude: double, latitude: double>>",
     )
     got = {(r.country, r.icao24) for r in aircraft_over_country(obs, boundaries, cell_degrees=1.0).collect()}
     expected = {(c, a) for a, x, y in points if x == x for c, ring in SHAPES.items() if inside(x, y, ring)}
