@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstate.llm import golomb
-from airstate.llm.staging import maybe_in, shuffle_partitions, sieve, written
+from airstate.llm.staging import shuffle_partitions, sieve, split, written
 
 #: Bits of a fingerprint.  Two different texts that share one cost a needless
 #: comparison, never a wrong result.
@@ -86,15 +86,14 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     one stays."""
     text = _text(text_column)
     bitmap = sieve(repeated_fingerprints(docs.select(fingerprint(text).alias("print"))), "print")
-    marked = maybe_in(docs, fingerprint(text), bitmap)
+    single, suspects = split(docs, fingerprint(text), bitmap)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     verified = (
-        marked.where("maybe")
-        .groupBy(text.alias("same_text"))
+        suspects.groupBy(text.alias("same_text"))
         .agg(F.max_by(row, F.coalesce(F.col(id_column), F.lit(-(1 << 63)))).alias("row"))
         .select("row.*")
     )
-    return marked.where(~F.col("maybe")).select(docs.columns).unionByName(verified)
+    return single.unionByName(verified)
 
 
 def copy_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -106,8 +105,7 @@ def copy_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rows = written(docs.select("doc_id", F.sha2("text", 256).alias("text_sha256"), fingerprint(F.col("text")).alias("print")), "copies")
     bitmap = sieve(repeated_fingerprints(rows.select("print")), "print")
     groups = (
-        maybe_in(docs, fingerprint(F.col("text")), bitmap)
-        .where("maybe")
+        split(docs, fingerprint(F.col("text")), bitmap)[1]
         .groupBy("text")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")

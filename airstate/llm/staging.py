@@ -38,35 +38,34 @@ def sieve(keys: DataFrame, column: str) -> DataFrame:
     )
 
 
-def maybe_in(df: DataFrame, key: Column, bitmap: DataFrame) -> DataFrame:
-    """``df`` with a column ``maybe``: false where ``key`` is surely not among
-    the bitmap's keys.  The bitmap has a fixed largest size, so it is sent to
-    every task and ``df`` is not shuffled; a fuller bitmap only lets more rows
-    through to the exact step that follows."""
+def split(df: DataFrame, key: Column, bitmap: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose ``key`` is surely not among the bitmap's keys, and
+    the rest.  The bitmap has a fixed largest size, so it is sent to every task
+    and ``df`` is not shuffled; a fuller bitmap only lets more rows through to
+    the exact step that follows."""
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
     slot = _slot(key)
-    at = F.bitmap_bit_position(slot)
+    joined = df.select(
+        row, F.bitmap_bucket_number(slot).alias("sieve_block"), F.bitmap_bit_position(slot).alias("sieve_at")
+    ).join(F.broadcast(bitmap), "sieve_block", "left")
     byte = F.conv(F.hex(F.expr("substring(sieve_bits, cast(sieve_at div 8 as int) + 1, 1)")), 16, 10).cast("int")
     bit = F.expr("cast(pow(2, sieve_at % 8) as int)")
-    return (
-        df.withColumns({"sieve_block": F.bitmap_bucket_number(slot), "sieve_at": at})
-        .join(F.broadcast(bitmap), "sieve_block", "left")
-        .withColumn("maybe", F.coalesce(byte.bitwiseAND(bit) != 0, F.lit(False)))
-        .drop("sieve_block", "sieve_at", "sieve_bits")
-    )
+    found = F.coalesce(byte.bitwiseAND(bit) != 0, F.lit(False))
+    return joined.where(~found).select("row.*"), joined.where(found).select("row.*")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is not in ``ids``.  Only rows that may be
     in it are shuffled; all others stay where they were read."""
-    marked = maybe_in(docs, F.col(column), sieve(ids, column))
-    clear = marked.where(~F.col("maybe")).drop("maybe")
-    return clear.unionByName(marked.where("maybe").drop("maybe").join(ids.select(column), column, "left_anti"))
+    clear, unsure = split(docs, F.col(column), sieve(ids, column))
+    kept = unsure.join(ids.select(column), column, "left_anti").select([f"`{c}`" for c in docs.columns])
+    return clear.unionByName(kept)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
     """``docs`` joined with the columns of ``ids``, for ids of a part of the
     rows: rows that can't match are left out before the shuffle."""
-    return maybe_in(docs, F.col(column), sieve(ids, column)).where("maybe").drop("maybe").join(ids, column)
+    return split(docs, F.col(column), sieve(ids, column))[1].join(ids, column)
 
 
 def unused_name(df: DataFrame, name: str) -> str:
