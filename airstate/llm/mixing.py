@@ -17,8 +17,9 @@ from airstate.llm.staging import written
 VOLUME = 1.5
 #: How often a source's documents may be repeated at most.
 MAX_EPOCHS = 2
-#: Words of a source that one task orders; a larger source has more parts.
-PART_WORDS = 4_000_000
+#: A source is ordered in parts, as many as the square root of its words divided
+#: by this, so that neither a part nor the number of parts gets large.
+PART_DIVISOR = 50
 
 
 def word_count(text: Column) -> Column:
@@ -79,7 +80,7 @@ def plan_copies(docs: DataFrame, schedules=rotating_schedule, id_column: str = "
     if "size" not in docs.columns:
         docs = docs.withColumn("size", word_count(F.col("text")))
     targets = source_targets(docs.select("source", "size"), schedules)
-    parts = F.floor(F.col("source_size") / PART_WORDS) + 1
+    parts = F.floor(F.sqrt("source_size") / PART_DIVISOR) + 1
     shuffled = F.xxhash64(F.lit("mix"), id_column)
     columns = [c for c in docs.columns if c != "source"]
     docs = docs.withColumn("mix_order", shuffled)
