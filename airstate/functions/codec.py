@@ -40,7 +40,7 @@ def decode_observation(text: Column) -> Column:
     flattened.  NaN and infinities are accepted as tokens and as the strings
     "NaN", "Infinity" and "-Infinity" in DOUBLE fields.
     """
-    parsed = F.get(F.from_json(_only(text), ArrayType(_DECODED), _PERMISSIVE), F.lit(0))
+    parsed = _only_value(text, ArrayType(_DECODED))
     return F.struct(
         *[
             (typed_value(parsed[f.name], f.dataType) if isinstance(f.dataType, StringType) else parsed[f.name]).alias(f.name)
@@ -49,11 +49,12 @@ def decode_observation(text: Column) -> Column:
     )
 
 
-def _only(text: Column) -> Column:
-    """The text as the single element of a JSON array.  NULL if text follows the
-    value, which the parser would pass over: the array then isn't one of one."""
-    listed = F.concat(F.lit("["), text, F.lit("]"))
-    return F.when(F.size(F.from_json(listed, "array<variant>", _PERMISSIVE)) == 1, listed)
+def _only_value(text: Column, kind: DataType | str) -> Column:
+    """The one JSON value that ``text`` is.  The parser would pass over text
+    after the value; as a list, such text is malformed or has more elements."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), kind, _PERMISSIVE)
+    # One element of a list of one, so that the parsed value is named once.
+    return F.get(F.transform(F.array(listed), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0))
 
 
 def observation_columns(struct_col: str) -> list[Column]:
@@ -84,15 +85,14 @@ def sparse_document() -> Column:
 
 # --- state vectors -------------------------------------------------------
 
-STATES_SCHEMA = "states array<variant>"
+STATES_SCHEMA = "array<struct<states: array<variant>>>"
 
 
 def parse_states(body: Column) -> Column:
     """The ``states`` array of a response body, one VARIANT per element.
     NULL when the body is not a JSON object or ``states`` is absent, null or
     not an array."""
-    parsed = F.from_json(_only(body), f"array<struct<{STATES_SCHEMA.replace(' ', ':', 1)}>>", _PERMISSIVE)
-    return F.get(parsed, F.lit(0)).getField("states")
+    return _only_value(body, STATES_SCHEMA).getField("states")
 
 
 def element_as_vector(element: Column) -> Column:
