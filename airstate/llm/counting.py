@@ -32,6 +32,6 @@ def count_table(df: DataFrame, count: Callable[[np.ndarray, pa.RecordBatch], Non
 
     total = np.zeros(-(-cells // CHUNK) * CHUNK, np.int64)
     summed = df.mapInArrow(run, "chunk long, counts binary").groupBy("chunk").applyInArrow(add, "chunk long, counts binary")
-    for row in summed.toLocalIterator():
+    for row in summed.collect():
         total[row.chunk * CHUNK : (row.chunk + 1) * CHUNK] = np.frombuffer(row.counts, np.int64)
     return total[:cells]
