@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from airstate.llm.staging import map_with
 
-#: Text whose new words are encoded together, in bytes.
-BUFFER_BYTES = 24 << 20
+#: Text or token ids handled together, in bytes.
+BUFFER_BYTES = 1 << 20
 #: Words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 17
 
 
 def load_tokenizer(path: str | None = None) -> dict:
@@ -166,14 +166,10 @@ def encode(docs: DataFrame, tokenizer: dict, text_column: str = "text") -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PairIndexEncoder(shared.value)
         for batch in _buffers(batches, at):
-            texts = batch.column(at)
-            words: set[str] = set()
-            for text in texts:
-                words.update(encoder.split(text.as_py() or ""))
-            encoder.learn(words)
-            del words
-            known = encoder.known
-            ids = [b"".join([known[w] for w in encoder.split(text.as_py() or "")]) for text in texts]
+            texts = [encoder.split(text.as_py() or "") for text in batch.column(at)]
+            encoder.learn(set().union(*texts))
+            ids = [b"".join(map(encoder.known.__getitem__, words)) for words in texts]
+            del texts
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "token_ids"])
 
     return map_with(docs, run, "token_ids", "binary")
@@ -202,11 +198,12 @@ def decode(encoded: DataFrame, tokenizer: dict) -> DataFrame:
     for token, number in vocab.items():
         tokens[number] = token
     shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+    at = encoded.drop("decoded").columns.index("token_ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        for batch in batches:
-            texts = [" ".join(map(token, np.frombuffer(ids.as_buffer() or b"", "<u4").tolist())) for ids in batch.column("token_ids")]
+        for batch in _buffers(batches, at):
+            texts = [" ".join(map(token, np.frombuffer(ids.as_buffer() or b"", "<u4").tolist())) for ids in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return map_with(encoded, run, "decoded", "string")
