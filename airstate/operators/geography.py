@@ -1,4 +1,4 @@
-"""Which aircraft are over a country.
+"""Which aircraft are over a country, and how many in each hour.
 
 Boundaries are polygons: one row per ring, ``(country STRING, ring
 ARRAY<STRUCT<longitude: DOUBLE, latitude: DOUBLE>>)``, a country with several parts
@@ -17,6 +17,8 @@ from airstate.operators.aircraft import latest_per_aircraft
 from airstate.sources.workspace import cut_lineage
 
 CELL_DEGREES = 1.0
+#: Height of the bands that a ring's edges are spread over.
+BAND_DEGREES = 0.25
 
 
 def _cell(x: Column, size: float) -> Column:
@@ -106,3 +108,56 @@ def aircraft_over_country(
     return inside.select(
         "country", "icao24", "callsign", "origin_country", "latitude", "longitude", "last_contact"
     ).dropDuplicates(["country", "icao24"])
+
+
+def edges_by_cell(boundaries: DataFrame) -> DataFrame:
+    """(cell_x, band, country, edges) per ring of ``boundaries(ring_id, country,
+    ring)``: the edges that a ray eastward from a point of the cell may cross."""
+    longitude, latitude = (lambda p: p["longitude"]), (lambda p: p["latitude"])
+    rings = boundaries.where(
+        (F.size("ring") > 2) & F.forall("ring", lambda p: _finite(longitude(p)) & _finite(latitude(p)))
+    )
+    following = F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1))
+    edge = lambda a, b: F.struct(
+        longitude(a).alias("xa"), latitude(a).alias("ya"), longitude(b).alias("xb"), latitude(b).alias("yb")
+    )
+    edges = rings.select(
+        "ring_id",
+        "country",
+        _cell(F.array_min(F.transform("ring", longitude)), CELL_DEGREES).alias("west"),
+        F.explode(F.zip_with("ring", following, edge)).alias("edge"),
+    ).where("edge.ya != edge.yb")
+    low, high = F.least("edge.ya", "edge.yb"), F.greatest("edge.ya", "edge.yb")
+    bands = F.sequence(_cell(low, BAND_DEGREES), _cell(high, BAND_DEGREES))
+    cells = F.sequence(F.col("west"), _cell(F.greatest("edge.xa", "edge.xb"), CELL_DEGREES))
+    return (
+        edges.withColumn("band", F.explode(bands))
+        .withColumn("cell_x", F.explode(cells))
+        .groupBy("ring_id", "country", "cell_x", "band")
+        .agg(F.collect_list("edge").alias("edges"))
+        .drop("ring_id")
+    )
+
+
+def country_traffic(observations: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Distinct aircraft with a position inside each country in each UTC hour.
+    Where countries overlap, each counts the aircraft.  A position is compared
+    only with the edges of its own band, not with whole outlines."""
+    lon, lat = F.col("longitude"), F.col("latitude")
+    points = observations.where(
+        F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & _finite(lon) & _finite(lat)
+    ).select(
+        "icao24",
+        (F.floor(F.col("time_position") / 3600) * 3600).alias("hour"),
+        "longitude",
+        "latitude",
+        _cell(lon, CELL_DEGREES).alias("cell_x"),
+        _cell(lat, BAND_DEGREES).alias("band"),
+    )
+
+    def crosses(e: Column) -> Column:
+        at = e["xa"] + (e["xb"] - e["xa"]) * (lat - e["ya"]) / (e["yb"] - e["ya"])
+        return ((e["ya"] > lat) != (e["yb"] > lat)) & (lon < at)
+
+    inside = points.join(edges_by_cell(boundaries), ["cell_x", "band"]).where(F.size(F.filter("edges", crosses)) % 2 == 1)
+    return inside.select("country", "hour", "icao24").distinct().groupBy("country", "hour").agg(F.count("*").alias("aircraft"))

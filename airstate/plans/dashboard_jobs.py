@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstate.operators import aircraft as A
 from airstate.operators import dashboard as D
+from airstate.operators import flights, geography
 from airstate.operators.callsigns import callsign_cleaning
 from airstate.operators.geography import aircraft_over_country as over_country
 from airstate.sources.tables import BOUNDARIES, read_history, table_path
@@ -125,3 +126,14 @@ def aircraft_over_country(spark: SparkSession, folder: str) -> DataFrame:
     """Which aircraft were last seen over each country."""
     boundaries = spark.read.parquet(table_path(folder, BOUNDARIES))
     return over_country(read_history(spark, folder), boundaries)
+
+
+def country_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """How many aircraft were over each country in every hour."""
+    boundaries = spark.read.parquet(table_path(folder, BOUNDARIES))
+    return geography.country_traffic(read_history(spark, folder), boundaries)
+
+
+def flight_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The flights of every aircraft, with call sign, takeoff and landing."""
+    return flights.flight_log(read_history(spark, folder))

@@ -12,6 +12,7 @@ from airstate.operators import dashboard as D
 from airstate.operators import messages as M
 from airstate.operators import snapshots as S
 from airstate.operators.refresh import refresh_series
+from airstate.operators.retention import RETENTION_SECONDS, retention_report, retire_old
 from airstate.schema import OBSERVATION_NAMES, RECENT_FIELDS
 from airstate.sources.history_store import HistoryStore
 from airstate.sources.state_table import LatestStateTable
@@ -90,6 +91,42 @@ def compact_history(store: HistoryStore, target_files: int | None = None) -> Dat
     return store.read()
 
 
+#: When the week of polling ended: 2024-03-11 00:00 UTC.
+END_OF_POLLING = 1710115200
+
+
+def history_retention(
+    spark: SparkSession,
+    folder: str,
+    as_of: int = END_OF_POLLING,
+    retention: int = RETENTION_SECONDS,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """Take old observations out of the history, keep their counts, and report
+    what the history and its summary hold."""
+    store = HistoryStore(spark, f"{run_dir or new_run_dir(spark, 'history_retention')}/history")
+    store.attach(table_path(folder, HISTORY), segment="base")
+    retire_old(store, as_of, retention)
+    return retention_report(store)
+
+
+def backfill(store: HistoryStore, snapshots: DataFrame) -> DataFrame:
+    """Add every observation of the saved responses that the history lacks, once,
+    and return what was added.  Grouping takes NULLs as equal, and NaNs, and
+    merges repeated rows before they are shuffled."""
+    saved = S.snapshot_states(snapshots, limit=None, on_bad="skip").select(*OBSERVATION_NAMES)
+    both = saved.withColumn("stored", F.lit(False)).unionByName(store.read().withColumn("stored", F.lit(True)))
+    missing = both.groupBy(*OBSERVATION_NAMES).agg(F.bool_or("stored").alias("stored")).where(~F.col("stored"))
+    return store.read_segments([store.append(missing.drop("stored"))])
+
+
+def history_backfill(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Make good what the history lacks of the saved responses."""
+    store = HistoryStore(spark, f"{run_dir or new_run_dir(spark, 'history_backfill')}/history")
+    store.attach(table_path(folder, HISTORY), segment="base")
+    return backfill(store, read_snapshots(spark, folder))
+
+
 # --- snapshots -------------------------------------------------------------
 
 

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from airstate.operators.geography import aircraft_over_country
+from airstate.operators.geography import aircraft_over_country, country_traffic
 from airstate.schema import OBSERVATION_NAMES, OBSERVATION_SCHEMA
 
 # Made-up shapes for the test, not real borders: a concave "L", a triangle
@@ -50,3 +50,21 @@ def test_over_country_matches_plain_test(spark):
     assert got == expected
     only_sq = {(r.country, r.icao24) for r in aircraft_over_country(obs, boundaries, country="Sq").collect()}
     assert only_sq == {p for p in expected if p[0] == "Sq"}
+
+
+def test_country_traffic_matches_plain_test(spark):
+    rng = random.Random(11)
+    points = [(f"a{rng.randrange(40)}", rng.randrange(20_000), rng.uniform(-1, 9), rng.uniform(-1, 9)) for _ in range(800)]
+    odd = [(None, 5, 0.5, 0.5), ("b1", None, 0.5, 0.5), ("b2", 5, float("nan"), 0.5), ("b3", 5, None, 0.5), ("b4", 5, 0.5, float("inf"))]
+    obs = spark.createDataFrame(points + odd, "icao24 string, time_position long, longitude double, latitude double")
+    # An island of the same country inside its main land changes nothing.
+    shapes = [*SHAPES.items(), ("Sq", [(6.0, 6.0), (6.0, 7.0), (7.0, 7.0)])]
+    rings = [[{"longitude": x, "latitude": y} for x, y in ring] for _, ring in shapes]
+    rows = [(i, country, ring) for i, ((country, _), ring) in enumerate(zip(shapes, rings))]
+    rows += [(90, "None", None), (91, "None", []), (92, "None", rings[0][:2]), (93, "None", [*rings[0], {"longitude": None, "latitude": 1.0}])]
+    boundaries = spark.createDataFrame(rows, "ring_id long, country string, ring array<struct<longitude: double, latitude: double>>")
+    seen = {(c, t // 3600 * 3600, a) for a, t, x, y in points for c, ring in shapes if inside(x, y, ring)}
+    expected = {}
+    for country, hour, _ in seen:
+        expected[country, hour] = expected.get((country, hour), 0) + 1
+    assert {(r.country, r.hour): r.aircraft for r in country_traffic(obs, boundaries).collect()} == expected
