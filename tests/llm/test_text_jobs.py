@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from airstate.llm import bpe, language, mixing, neighbours, token_counts, toxicity, urls
 from airstate.llm.deobfuscation import SYMBOLS, Restorer, count_characters, language_model
 from airstate.sources.tables import table_path
@@ -31,6 +32,13 @@ def test_token_ids_equal_the_library(spark, docs):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_pipeline_decodes_its_token_ids(spark, data_root):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = spark.createDataFrame([(t,) for t in ODD], "text string")
+    for row in corpus_pipeline.encode_texts(spark, texts, data_root).collect():
+        assert row.decoded == library.decode(np.frombuffer(row.token_ids, "<u4").tolist(), skip_special_tokens=False)
+
+
 def test_field_tokens_add_up(spark):
     ranks = token_counts.load_ranks()
     rows = spark.createDataFrame([("ab", None, t) for t in ODD], "a string, b string, text string")
