@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstate.llm import bpe, exact_copies, language, mixing, near_copies, neighbours, passages, token_counts, toxicity, urls
+from airstate.llm import bpe, exact_copies, language, mixing, near_copies, neighbours, passages, token_counts, toxicity, urls, vector_copies
 from airstate.sources.tables import table_path
 
 
@@ -61,3 +61,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is."""
     return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def vector_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each vector belongs to."""
+    return vector_copies.vector_copies(_table(spark, folder, "embeddings"))
