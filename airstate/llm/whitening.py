@@ -87,7 +87,7 @@ def weighted_moments(distinct: DataFrame) -> Moments:
         return (centred.T @ (centred * w[:, None])).ravel()
 
     cells = _summed(distinct, products, "double")
-    return Moments(weight, sums, np.array(cells).reshape(len(mean), -1) / weight)
+    return Moments(weight, sums, np.array(cells).reshape(len(mean), len(mean)) / weight)
 
 
 def fit(distinct: DataFrame) -> Whitening:
