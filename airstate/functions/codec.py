@@ -40,7 +40,16 @@ def decode_observation(text: Column) -> Column:
     flattened.  NaN and infinities are accepted as tokens and as the strings
     "NaN", "Infinity" and "-Infinity" in DOUBLE fields.
     """
-    parsed = _only_value(text, ArrayType(_DECODED))
+    return observation_fields(parse_observation(text))
+
+
+def parse_observation(text: Column) -> Column:
+    """The fields of one JSON object, text fields still as they were sent."""
+    return _only_value(text, ArrayType(_DECODED))
+
+
+def observation_fields(parsed: Column) -> Column:
+    """The 16-field observation struct of what ``parse_observation`` gave."""
     return F.struct(
         *[
             (typed_value(parsed[f.name], f.dataType) if isinstance(f.dataType, StringType) else parsed[f.name]).alias(f.name)
@@ -49,12 +58,25 @@ def decode_observation(text: Column) -> Column:
     )
 
 
+def object_texts(text: Column) -> Column:
+    """The values of a JSON object as text, by key; NULL for anything else."""
+    return _only_value(text, "array<map<string, string>>")
+
+
+#: An object that a list's end follows, as in a list of objects.
+_END_AFTER_OBJECT = r"\}[ \t\r\n]*\]"
+
+
 def _only_value(text: Column, kind: DataType | str) -> Column:
-    """The one JSON value that ``text`` is.  The parser would pass over text
-    after the value; as a list, such text is malformed or has more elements."""
+    """The one JSON object that ``text`` is.  The parser would pass over text
+    after the object; as a list, such text is malformed or has more elements,
+    unless it ends the list.  Where it might, the text must also be a value that
+    another key can follow."""
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), kind, _PERMISSIVE)
+    followed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "end int", _PERMISSIVE)["end"]
+    whole = ~text.rlike(_END_AFTER_OBJECT) | followed.isNotNull()
     # One element of a list of one, so that the parsed value is named once.
-    return F.get(F.transform(F.array(listed), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0))
+    return F.get(F.transform(F.array(listed), lambda v: F.when((F.size(v) == 1) & whole, F.get(v, F.lit(0)))), F.lit(0))
 
 
 def observation_columns(struct_col: str) -> list[Column]:

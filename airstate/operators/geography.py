@@ -25,10 +25,17 @@ def _cell(x: Column, size: float) -> Column:
     return F.floor(x / F.lit(size)).cast("bigint")
 
 
+def _outlines(boundaries: DataFrame) -> DataFrame:
+    """Rings that enclose something; one with a missing or infinite corner has no
+    outline."""
+    corner = lambda p: _finite(p["longitude"]) & _finite(p["latitude"])
+    return boundaries.where((F.size("ring") > 2) & F.forall("ring", corner))
+
+
 def numbered_rings(boundaries: DataFrame) -> DataFrame:
     """(ring_id, country, ring) with a bounding box per ring that encloses
     something."""
-    return boundaries.where(F.size("ring") > 2).select(
+    return _outlines(boundaries).select(
         F.monotonically_increasing_id().alias("ring_id"),
         "country",
         "ring",
@@ -114,9 +121,7 @@ def edges_by_cell(boundaries: DataFrame) -> DataFrame:
     """(cell_x, band, country, edges) per ring of ``boundaries(ring_id, country,
     ring)``: the edges that a ray eastward from a point of the cell may cross."""
     longitude, latitude = (lambda p: p["longitude"]), (lambda p: p["latitude"])
-    rings = boundaries.where(
-        (F.size("ring") > 2) & F.forall("ring", lambda p: _finite(longitude(p)) & _finite(latitude(p)))
-    )
+    rings = _outlines(boundaries)
     following = F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1))
     edge = lambda a, b: F.struct(
         longitude(a).alias("xa"), latitude(a).alias("ya"), longitude(b).alias("xb"), latitude(b).alias("yb")

@@ -9,9 +9,13 @@ from airstate.functions.codec import (
     decode_observation,
     encode_message,
     message_text,
+    object_texts,
     observation_columns,
+    observation_fields,
+    parse_observation,
     sparse_document,
 )
+from airstate.schema import OBSERVATION_NAMES
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -49,3 +53,26 @@ def import_documents(documents: DataFrame) -> DataFrame:
     ids stay separate rows."""
     decoded = documents.select(F.col("_id"), decode_observation(F.col("document")).alias("_obs"))
     return decoded.select("_id", *observation_columns("_obs"))
+
+
+def damaged_messages(messages: DataFrame) -> DataFrame:
+    """Topic records that can't be stored in full, with their position and the
+    names of the lost fields, in schema order.
+
+    A field is lost if its key is missing, since senders write them all, or if
+    its value isn't null but decodes to NULL.  ``lost_fields`` is NULL for a
+    record that isn't a JSON object.  Stateless, so it runs unchanged on a
+    stream."""
+    text = message_text(F.col("value"))
+    # Generated rows are computed once, however often their columns are named.
+    both = F.explode(F.array(F.struct(object_texts(text).alias("sent"), parse_observation(text).alias("parsed"))))
+    parsed = messages.select("partition", "offset", "value", both.alias("both"))
+    sent = lambda name: F.element_at("both.sent", name)
+    kept = observation_fields(F.col("both.parsed"))
+    lost = [
+        F.when(~F.map_contains_key("both.sent", name) | (sent(name).isNotNull() & kept[name].isNull()), F.lit(name))
+        for name in OBSERVATION_NAMES
+    ]
+    lost_fields = F.when(F.col("both.sent").isNotNull(), F.array_compact(F.array(*lost)))
+    found = parsed.select("partition", "offset", "value", lost_fields.alias("lost_fields"))
+    return found.where(F.col("lost_fields").isNull() | (F.size("lost_fields") > 0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstate.operators import aircraft as A
 from airstate.operators import dashboard as D
-from airstate.operators import flights, geography
+from airstate.operators import flights, geography, percentiles, proximity, tiles
 from airstate.operators.callsigns import callsign_cleaning
 from airstate.operators.geography import aircraft_over_country as over_country
 from airstate.sources.tables import BOUNDARIES, read_history, table_path
@@ -137,3 +137,23 @@ def country_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def flight_log(spark: SparkSession, folder: str) -> DataFrame:
     """The flights of every aircraft, with call sign, takeoff and landing."""
     return flights.flight_log(read_history(spark, folder))
+
+
+def airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where several aircraft stood on the ground."""
+    return proximity.airports(read_history(spark, folder))
+
+
+def close_approaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of aircraft that came too close to each other in the air."""
+    return proximity.close_approaches(read_history(spark, folder))
+
+
+def traffic_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions and aircraft per map tile at every zoom level."""
+    return tiles.traffic_density(read_history(spark, folder))
+
+
+def speed_altitude_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles of airborne speeds and altitudes per country and overall."""
+    return percentiles.speed_altitude_percentiles(read_history(spark, folder))

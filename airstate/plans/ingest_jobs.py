@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from airstate.operators import dashboard as D
 from airstate.operators import messages as M
 from airstate.operators import snapshots as S
+from airstate.operators.history_series import dashboard_series, stored_day
+from airstate.operators.proximity import position_check
 from airstate.operators.refresh import refresh_series
 from airstate.operators.retention import RETENTION_SECONDS, retention_report, retire_old
 from airstate.schema import OBSERVATION_NAMES, RECENT_FIELDS
@@ -18,7 +20,7 @@ from airstate.sources.history_store import HistoryStore
 from airstate.sources.state_table import LatestStateTable
 from airstate.sources.tables import HISTORY, read_documents, read_history, read_messages, read_snapshots, table_path
 from airstate.sources.topic import read_topic, write_topic
-from airstate.sources.workspace import cut_lineage, new_run_dir
+from airstate.sources.workspace import new_run_dir
 
 # --- messages --------------------------------------------------------------
 
@@ -146,15 +148,12 @@ def snapshot_states_skip_bad(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, folder: str, limit: int | None, job: str, run_dir: str | None) -> DataFrame:
-    """Publish vectors to a topic folder; return what was published.  The
-    published rows are written once, as a table, and both the topic and the
-    result are read from that write, so the JSON is not rendered twice."""
-    run_dir = run_dir or new_run_dir(spark, job)
-    published = S.snapshot_publish(read_snapshots(spark, folder), limit)
-    published.write.mode("errorifexists").parquet(f"{run_dir}/published")
-    stored = spark.read.parquet(f"{run_dir}/published")
-    write_topic(stored.select("value"), folder=f"{run_dir}/topic")
-    return stored
+    """Publish vectors to a topic folder; return what was published.  Each record
+    carries the response and position that it came from, so the messages are
+    written once."""
+    topic = f"{run_dir or new_run_dir(spark, job)}/topic"
+    write_topic(S.snapshot_publish(read_snapshots(spark, folder), limit), folder=topic, keep=["snapshot_id", "pos"])
+    return spark.read.parquet(topic).select("snapshot_id", "pos", F.col("value").cast("string").alias("value"))
 
 
 def snapshot_publish(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -207,10 +206,25 @@ def snapshot_to_dashboard(
 def document_dashboard(spark: SparkSession, folder: str, as_of: int | None = None, tz: str = "UTC") -> DataFrame:
     """The dashboard over the exported document store, every document
     counted (``{}`` and repeats included)."""
-    # Both scans of the document (counted figures, latest list) would parse
-    # every JSON document; parse once into the seven columns they read.
-    decoded = M.import_documents(read_documents(spark, folder)).select(*RECENT_FIELDS)
-    return D.dashboard_document(cut_lineage(decoded), as_of, tz)
+    # Both scans of the rows (counted figures, latest list) would parse every
+    # JSON document; parse once into the seven columns they read.
+    path = f"{new_run_dir(spark, 'document_dashboard')}/decoded"
+    M.import_documents(read_documents(spark, folder)).select(*RECENT_FIELDS).write.parquet(path)
+    return D.dashboard_document(spark.read.parquet(path), as_of, tz)
+
+
+def dashboard_history_series(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """The dashboard as it stood at the end of each day of the document store."""
+    path = f"{new_run_dir(spark, 'dashboard_history_series')}/decoded"
+    documents = M.import_documents(read_documents(spark, folder))
+    documents.select(stored_day(F.col("_id")).alias("day"), *RECENT_FIELDS).where("day is not null").write.parquet(path)
+    return dashboard_series(spark.read.parquet(path), tz)
+
+
+def message_position_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each arriving message would have moved its aircraft."""
+    decoded = M.decode_messages(read_messages(spark, folder), keep=["partition", "offset"])
+    return position_check(decoded, read_history(spark, folder))
 
 
 def aircraft_current_state(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from airstate.sources.topic import stream_topic
 from airstate.sources.workspace import new_run_dir
 from airstate.streaming import jobs as J
 from airstate.streaming import summary as SUM
+from airstate.streaming.versioned import VersionedState
 
 DRAIN = {"availableNow": True}
 DOCUMENT_STORE_SCHEMA = StructType([StructField("document", StringType(), True)])
@@ -54,6 +55,23 @@ def stream_document_sink(spark: SparkSession, folder: str, run_dir: str | None =
     return documents.read()
 
 
+def stream_quarantine(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Records of the topic that the ingest can't store in full, with the fields
+    that each loses."""
+    run_dir = run_dir or new_run_dir(spark, "stream_quarantine")
+    out = f"{run_dir}/quarantine"
+    J.drain(J.start_quarantine(_messages(spark, folder), out, f"{run_dir}/checkpoints/quarantine", DRAIN))
+    return spark.read.schema("partition int, offset long, value binary, lost_fields array<string>").parquet(out)
+
+
+def stream_frequent_callsigns(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Call signs that flood the topic, with about how many records hold each."""
+    run_dir = run_dir or new_run_dir(spark, "stream_frequent_callsigns")
+    counts = VersionedState(spark, f"{run_dir}/counts", J.FREQUENT_SCHEMA)
+    J.drain(J.start_frequent_callsigns(_messages(spark, folder), counts, f"{run_dir}/checkpoints/counts", DRAIN))
+    return J.frequent_callsigns(counts.latest() or counts.empty())
+
+
 def maintained_summary(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Run the dashboard summary stream over the topic; return the final
     summary."""

@@ -9,6 +9,8 @@ cluster's classpath.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -18,11 +20,13 @@ from airstate.schema import MESSAGE_SCHEMA
 TOPIC = "flight-data"
 
 
-def topic_records(values: DataFrame, topic: str = TOPIC, first_offset: int = 0) -> DataFrame:
-    """Message text -> unkeyed records in the topic's columns.  In a folder,
+def topic_records(values: DataFrame, topic: str = TOPIC, first_offset: int = 0, keep: Sequence[str] = ()) -> DataFrame:
+    """Message text -> unkeyed records in the topic's columns, after those to
+    ``keep``.  In a folder,
     the writing task stands in for the partition, and offsets rise from
     ``first_offset``; a broker assigns both itself."""
     return values.select(
+        *keep,
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
@@ -33,12 +37,19 @@ def topic_records(values: DataFrame, topic: str = TOPIC, first_offset: int = 0)
     )
 
 
-def write_topic(values: DataFrame, folder: str | None = None, kafka_servers: str | None = None, topic: str = TOPIC) -> None:
+def write_topic(
+    values: DataFrame,
+    folder: str | None = None,
+    kafka_servers: str | None = None,
+    topic: str = TOPIC,
+    keep: Sequence[str] = (),
+) -> None:
     """Publish message text, one unkeyed UTF-8 record per row.
 
     With ``kafka_servers`` the rows go to the broker; otherwise they are
-    appended to ``folder`` as Parquet files in the topic's columns, with
-    offsets above those already there.  A folder takes one writer at a time."""
+    appended to ``folder`` as Parquet files in the topic's columns, after those
+    to ``keep``, with offsets above those already there.  A folder takes one
+    writer at a time."""
     if kafka_servers:
         (
             values.select(F.col("value").cast("string").alias("value"))
@@ -50,7 +61,7 @@ def write_topic(values: DataFrame, folder: str | None = None, kafka_servers: str
         return
     if not folder:
         raise ValueError("give a topic folder or Kafka servers")
-    topic_records(values, topic, _next_offset(values.sparkSession, folder)).write.mode("append").parquet(folder)
+    topic_records(values, topic, _next_offset(values.sparkSession, folder), keep).write.mode("append").parquet(folder)
 
 
 def _next_offset(spark: SparkSession, folder: str) -> int:

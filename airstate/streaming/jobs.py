@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
+from airstate.functions.text import strip_whitespace
 from airstate.operators import aircraft as A
 from airstate.operators import messages as M
 from airstate.operators import snapshots as S
 from airstate.sources.history_store import HistoryStore
 from airstate.sources.state_table import LatestStateTable
+from airstate.sources.workspace import cut_lineage
 from airstate.streaming import summary as SUM
 from airstate.streaming.versioned import INITIAL, VersionedState
 
@@ -165,6 +167,19 @@ def start_document_sink(
     return _start(M.message_documents(messages), store, checkpoint, trigger)
 
 
+def start_quarantine(messages: DataFrame, folder: str, checkpoint: str, trigger: dict = INGEST_TRIGGER) -> StreamingQuery:
+    """Set aside the records that the ingest can't store in full, in a Parquet
+    folder written by the exactly-once file sink."""
+    damaged = M.damaged_messages(messages)
+    return (
+        damaged.writeStream.format("parquet")
+        .option("path", folder)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
 # --- maintained results ----------------------------------------------------
 
 
@@ -299,6 +314,53 @@ def start_country_sketches(
     return _start(M.decode_messages(messages), update, checkpoint, trigger)
 
 
+FREQUENT_SCHEMA = StructType([StructField("callsign", StringType(), True), StructField("n", LongType(), True)])
+#: A call sign is frequent if more than one in so many records hold it.
+FREQUENT_ONE_IN = 10_000
+#: Counters kept for call signs.
+COUNTERS = 4 * FREQUENT_ONE_IN
+
+
+def start_frequent_callsigns(
+    messages: DataFrame, counts: VersionedState, checkpoint: str, trigger: dict = DASHBOARD_TRIGGER, counters: int = COUNTERS
+) -> StreamingQuery:
+    """Maintain at most ``counters`` counts of call signs, whatever their number
+    (Misra and Gries).
+
+    If a batch brings more, the largest count that doesn't fit is taken off all
+    counts, and those that reach zero go.  So a count is too low by n / counters
+    at most, with n records so far, which the row without a call sign counts."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        callsign = strip_whitespace(F.col("callsign"))
+        own = batch.select(callsign.alias("callsign")).where(F.length("callsign") > 0)
+        own = own.groupBy("callsign").agg(F.count("*").alias("n"))
+        own = cut_lineage(own)
+        merged = own.unionByName(own.agg(F.lit(None).cast("string").alias("callsign"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")))
+        previous = counts.before(batch_id)
+        if previous is not None:
+            merged = cut_lineage(previous.unionByName(merged).groupBy("callsign").agg(F.sum("n").alias("n")))
+        named = F.col("callsign").isNotNull()
+        over = merged.where(named).orderBy(F.desc("n")).offset(counters).limit(1).select("n").first()
+        if over is not None:
+            merged = merged.withColumn("n", F.col("n") - F.when(named, over.n).otherwise(0)).where(~named | (F.col("n") > 0))
+        counts.commit(batch_id, merged)
+
+    return _start(M.decode_messages(messages), update, checkpoint, trigger)
+
+
+def frequent_callsigns(counts: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
+    """(callsign, records) of the frequent call signs.  A count may be too low by
+    a quarter of the limit, so it need reach three quarters of it only."""
+    total = counts.where("callsign is null").select(F.col("n").alias("total"))
+    return (
+        counts.where("callsign is not null")
+        .join(F.broadcast(total))
+        .where(F.col("n") * 4 * one_in >= 3 * F.col("total"))
+        .select("callsign", F.col("n").alias("records"))
+    )
+
+
 def sketch_table(spark: SparkSession, root: str) -> VersionedState:
     return VersionedState(spark, root, SKETCH_SCHEMA)
 

@@ -17,6 +17,9 @@ SHAPES = {
     "Sq": [(5.0, 5.0), (8.0, 5.0), (8.0, 8.0), (5.0, 8.0)],
 }
 
+# Outlines with a corner that is missing or infinite enclose nothing.
+BROKEN = [("Ell", [(0.0, 0.0), (9.0, 0.0), (9.0, x), (0.0, 9.0)]) for x in (None, float("inf"), float("nan"))]
+
 
 def inside(x, y, ring):
     n, hit = len(ring), False
@@ -42,7 +45,7 @@ def test_over_country_matches_plain_test(spark):
     silent = obs.withColumns({n: F.lit(None).cast("double") for n in ("longitude", "latitude")})
     obs = obs.unionByName(silent.withColumn("last_contact", F.col("last_contact") + 5000))
     boundaries = spark.createDataFrame(
-        [(c, [{"longitude": x, "latitude": y} for x, y in ring]) for c, ring in SHAPES.items()],
+        [(c, [{"longitude": x, "latitude": y} for x, y in ring]) for c, ring in [*SHAPES.items(), *BROKEN]],
         "country string, ring array<struct<longitude: double, latitude: double>>",
     )
     got = {(r.country, r.icao24) for r in aircraft_over_country(obs, boundaries, cell_degrees=1.0).collect()}

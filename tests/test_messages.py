@@ -29,6 +29,15 @@ CASES = [
     ("", {}),
     (None, {}),
     ('[{"icao24":"a"}]', {}),
+    ('{"icao24":"a"} \n', {"icao24": "a"}),
+    ('{"icao24":"a","sensors":[{"b":1}]}', {"icao24": "a"}),
+    ('{"icao24":"a"}]', {}),
+    ('{"icao24":"a"} ] junk', {}),
+    ('{"icao24":"a"}}', {}),
+    ('{"icao24":"a"} {}', {}),
+    ('{"icao24":"a"},', {}),
+    ('{"icao24":"a"}],"value":[{}', {}),
+    ('{"icao24":"a"},"end":1', {}),
     ('{"callsign":"  AB \\u00a0","spi":true,"position_source":2}', {"callsign": "  AB  ", "spi": True, "position_source": 2}),
 ]
 
@@ -89,3 +98,22 @@ def test_document_import_keeps_ids_and_types(spark, data_root, scale):
     actual = [tuple(r) for r in imported]
     expected = [(i,) + decode_message_value(doc) for i, doc in source.items()]
     assert_same_rows(actual, expected)
+
+
+def test_damaged_messages_name_lost_fields(spark):
+    full = {name: None for name in OBSERVATION_NAMES} | {"sensors": None, "other": {"a": [1]}}
+    cases = [
+        (json.dumps(full), []),
+        (json.dumps(full | {"icao24": "a", "squawk": 7000, "velocity": "NaN"}), []),
+        (json.dumps(full | {"velocity": "2.5", "last_contact": 1.5, "on_ground": "true"}), ["last_contact", "on_ground", "velocity"]),
+        (json.dumps({k: v for k, v in full.items() if k != "spi"} | {"SPI": True, "callsign": True}), ["callsign", "spi"]),
+        ("{}", OBSERVATION_NAMES),
+        ("{} ]", None),
+        ("[]", None),
+        ("", None),
+        (None, None),
+    ]
+    rows = [(0, i, None if text is None else bytearray(text.encode())) for i, (text, _) in enumerate(cases)]
+    found = M.damaged_messages(spark.createDataFrame(rows, "partition int, offset long, value binary")).collect()
+    assert {r.offset: r.lost_fields for r in found} == {i: lost for i, (_, lost) in enumerate(cases) if lost != []}
+    assert all(r.value == rows[r.offset][2] for r in found)

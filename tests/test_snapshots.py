@@ -21,6 +21,8 @@ CASES = {
     "absent": ('{"time":1}', 0),
     "null": ('{"states":null}', 0),
     "notjson": ("oops", 0),
+    "followed": ('{"states":[%s]}] more' % R, 0),
+    "list_end": ('{"states":[%s]}]' % R, 0),
     "short": ('{"states":[%s,["a00002"],%s]}' % (R, R), 1),
     "nullrow": ('{"states":[%s,null,%s]}' % (R, R), 1),
     "scalar": ('{"states":[%s,5,%s]}' % (R, R), 1),
