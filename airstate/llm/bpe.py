@@ -12,7 +12,7 @@ import heapq
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstate.llm.staging import map_with
+from airstate.llm.staging import map_batches
 
 #: Text or token ids handled together, in bytes.
 BUFFER_BYTES = 1 << 20
@@ -157,22 +157,39 @@ def _apart(at: np.ndarray, after: np.ndarray) -> np.ndarray:
     return np.array(kept)
 
 
-def encode(docs: DataFrame, tokenizer: dict, text_column: str = "text") -> DataFrame:
+def _texts_of(tokenizer: dict) -> Callable[[bytes], str]:
+    """A function that joins the tokens of packed ids by spaces, as the library
+    does for a file that names no decoder."""
+    vocab = tokenizer["model"]["vocab"] | {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+    tokens = [""] * (max(vocab.values()) + 1)
+    for token, number in vocab.items():
+        tokens[number] = token
+    return lambda ids: " ".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode(docs: DataFrame, tokenizer: dict, text_column: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``: the ids of the whole text as packed
-    little-endian 32-bit integers.  A null text has none."""
+    little-endian 32-bit integers.  A null text has none.  With ``decoded``, also
+    the text of that name that the ids stand for, from the same pass."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    at = docs.drop("token_ids").columns.index(text_column)
+    added = {"token_ids": "binary"} | ({"decoded": "string"} if decoded else {})
+    docs = docs.drop(*added)
+    at = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PairIndexEncoder(shared.value)
+        text_of = _texts_of(shared.value)
         for batch in _buffers(batches, at):
             texts = [encoder.split(text.as_py() or "") for text in batch.column(at)]
             encoder.learn(set().union(*texts))
             ids = [b"".join(map(encoder.known.__getitem__, words)) for words in texts]
             del texts
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "token_ids"])
+            columns = [*batch.columns, pa.array(ids, pa.binary())]
+            if decoded:
+                columns.append(pa.array(map(text_of, ids), pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *added])
 
-    return map_with(docs, run, "token_ids", "binary")
+    return map_batches(docs, run, added)
 
 
 def _buffers(batches: Iterator[pa.RecordBatch], at: int) -> Iterator[pa.RecordBatch]:
@@ -191,29 +208,24 @@ def _buffers(batches: Iterator[pa.RecordBatch], at: int) -> Iterator[pa.RecordBa
 
 
 def decode(encoded: DataFrame, tokenizer: dict) -> DataFrame:
-    """``encoded`` with ``decoded``: its tokens joined by spaces, as the library
-    does for a file that names no decoder."""
-    vocab = tokenizer["model"]["vocab"] | {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
-    tokens = [""] * (max(vocab.values()) + 1)
-    for token, number in vocab.items():
-        tokens[number] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+    """``encoded`` with ``decoded``, the text that its ``token_ids`` stand for."""
+    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
     at = encoded.drop("decoded").columns.index("token_ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        text_of = _texts_of(shared.value)
         for batch in _buffers(batches, at):
-            texts = [" ".join(map(token, np.frombuffer(ids.as_buffer() or b"", "<u4").tolist())) for ids in batch.column(at)]
+            texts = [text_of(ids.as_buffer() or b"") for ids in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
-    return map_with(encoded, run, "decoded", "string")
+    return map_batches(encoded.drop("decoded"), run, {"decoded": "string"})
 
 
 def token_report(docs: DataFrame, tokenizer: dict) -> DataFrame:
     """Per document: the number of tokens, and digests of the packed ids and of
     the text that they decode to."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = decode(encode(texts, tokenizer).drop("text"), tokenizer)
+    decoded = encode(texts, tokenizer, decoded=True)
     return decoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame
 CHUNK = 1 << 16
 
 
-def count_table(df: DataFrame, count: Callable[[np.ndarray, pa.RecordBatch], None], cells: int) -> np.ndarray:
-    """The sum of the tables that ``count(table, batch)`` fills, one per task.
+def count_table(df: DataFrame, count: Callable[..., None], cells: int, tools: Callable[[], tuple] = tuple) -> np.ndarray:
+    """The sum of the tables that ``count(table, batch, *tools())`` fills, one per
+    task, which makes its tools once.
     Tasks send the used chunks of their tables, and chunks are summed apart from
     each other, so the driver receives one table, whatever the number of rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(-(-cells // CHUNK) * CHUNK, np.uint32)
+        made = tools()
         for batch in batches:
-            count(table, batch)
+            count(table, batch, *made)
         chunks = table.reshape(-1, CHUNK)
         for i in np.flatnonzero(chunks.any(axis=1)):
             yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([chunks[i].tobytes()], pa.binary())], ["chunk", "counts"])

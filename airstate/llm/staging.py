@@ -76,8 +76,23 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+#: Rows that an Arrow batch of texts may hold.  Spark's default, 10,000, takes
+#: hundreds of megabytes if texts are long, several times over.
+BATCH_ROWS = 1000
+_BATCH_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def map_batches(df: DataFrame, function: Callable, added: dict[str, str]) -> DataFrame:
+    """``mapInArrow`` for a function that keeps all columns and appends those
+    ``added`` (name and type), which ``df`` lacks.  Lowers the session's limit of
+    rows per Arrow batch to BATCH_ROWS if it is higher."""
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_ROWS_KEY)) <= BATCH_ROWS:
+        conf.set(_BATCH_ROWS_KEY, str(BATCH_ROWS))
+    fields = [StructField(name, DataType.fromDDL(kind)) for name, kind in added.items()]
+    return df.mapInArrow(function, StructType([*df.schema, *fields]))
+
+
 def map_with(df: DataFrame, function: Callable, name: str, kind: str) -> DataFrame:
-    """``mapInArrow`` for a function that keeps all columns and appends one; a
-    column of that name is replaced."""
-    df = df.drop(name)
-    return df.mapInArrow(function, StructType([*df.schema, StructField(name, DataType.fromDDL(kind))]))
+    """``map_batches`` for one column; a column of that name is replaced."""
+    return map_batches(df.drop(name), function, {name: kind})

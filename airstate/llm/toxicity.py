@@ -31,7 +31,8 @@ MIN_ODDS, MIN_RATIO = 4.0, 25.0
 #: Log odds against toxicity, on top of its share, before any evidence: toxic
 #: documents seldom hold a single telling word.
 ABSENCE = 1.0
-REMEMBERED_WORDS = 1 << 19
+#: Restored words that a task remembers before it starts afresh.
+REMEMBERED_WORDS = 1 << 17
 
 
 def _words(text: str) -> set[str]:
@@ -72,8 +73,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
     costs = context.broadcast(_character_costs(docs))
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
-    def count(table: np.ndarray, batch: pa.RecordBatch) -> None:
-        restorer, known = Restorer(costs.value), {}
+    def count(table: np.ndarray, batch: pa.RecordBatch, restorer: Restorer, known: dict[str, np.ndarray]) -> None:
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
         for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
             words = _words(text.as_py() or "")
             new = [w for w in words if w not in known]
@@ -85,7 +87,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
             table[2 * CELLS + (toxic > 0)] += 1
 
     labelled = with_ids(docs.select("doc_id", "text"), labels).select("text", "toxic")
-    counts = count_table(labelled, count, 2 * CELLS + 2)
+    counts = count_table(labelled, count, 2 * CELLS + 2, lambda: (Restorer(costs.value), {}))
     n_clean, n_toxic = counts[2 * CELLS :]
     held = np.flatnonzero(counts[CELLS : 2 * CELLS])
     clean, toxic = counts[held], counts[CELLS + held]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstate.llm.bpe import decode, encode, load_tokenizer
+from airstate.llm.bpe import encode, load_tokenizer
 from airstate.llm.exact_copies import drop_copies
 from airstate.llm.mixing import mix
 from airstate.llm.near_copies import drop_near_copies
@@ -41,8 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with the token ids of their texts, and the text that these ids
     decode to."""
-    tokenizer = load_tokenizer()
-    return decode(encode(docs, tokenizer), tokenizer)
+    return encode(docs, load_tokenizer(), decoded=True)
 
 
 STAGES = [
