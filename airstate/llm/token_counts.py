@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from airstate.llm.staging import map_with
 #: How words are split before they are encoded.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEPARATOR = "\n"
+#: White space of this length overflows the stack of the library's own splitter.
+_LONG_SPACE = re.compile(r"\s{10000}")
+_pieces = regex.compile(PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -26,6 +31,13 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text of any length and kind."""
+    if _LONG_SPACE.search(text):
+        return [token for piece in _pieces(text) for token in encoding._encode_single_piece(piece)]
+    return encoding.encode_ordinary(text)
+
+
 def attribute(token_ends: np.ndarray, field_ends: np.ndarray, rule: str) -> np.ndarray:
     """Tokens per field, given where tokens and fields end in the same bytes.
 
@@ -56,7 +68,7 @@ def count_tokens(docs: DataFrame, fields: list[str], ranks: dict[bytes, int], ru
                 values = [value.as_py() or "" for value in values]
                 lengths = np.full(2 * len(values) - 1, separator)
                 lengths[::2] = [len(value.encode()) for value in values]
-                ends = np.cumsum(size[np.array(encoding.encode_ordinary(SEPARATOR.join(values)), np.int64)])
+                ends = np.cumsum(size[np.array(token_ids(encoding, SEPARATOR.join(values)), np.int64)])
                 found = attribute(ends, np.cumsum(lengths), rule)
                 counts.append([*found[::2].tolist(), int(found[1::2].sum())])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.list_(pa.int64()))], [*batch.schema.names, "tokens"])
