@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstate.functions.text import strip_whitespace
+from airstate.operators.proximity import airport_places, on_ground, place_columns
+from airstate.sources.workspace import cut_lineage
 
 #: Seconds without a contact after which a flight has ended.
 SILENCE = 6 * 3600
@@ -25,7 +27,15 @@ def contacts(observations: DataFrame) -> DataFrame:
 
 def flight_log(observations: DataFrame, silence: int = SILENCE) -> DataFrame:
     """One row per flight: a longest run of airborne contacts, each at most
-    ``silence`` seconds after the one before.
+    ``silence`` seconds after the one before."""
+    seen = [F.col(f"{name}_at").isNotNull().alias(f"{name}_seen") for name in ("takeoff", "landing")]
+    return flights(observations, silence).select("icao24", "first_contact", "last_contact", "callsign", *seen)
+
+
+def flights(observations: DataFrame, silence: int = SILENCE) -> DataFrame:
+    """The flight log with ``takeoff_at`` and ``landing_at``: the times of the
+    grounded contacts directly before and after a flight, NULL if there is none
+    within ``silence`` seconds.
 
     Contacts are compared within each day; only the first and last contact and
     the last takeoff of a day are compared over all days, so an address shared by
@@ -52,8 +62,8 @@ def flight_log(observations: DataFrame, silence: int = SILENCE) -> DataFrame:
         "time",
         "callsign",
         F.when(~near_before | F.col("before.grounded"), F.col("time")).alias("start"),
-        (near_before & F.col("before.grounded")).alias("takeoff"),
-        (near_after & F.col("after.grounded")).alias("landing"),
+        F.when(near_before & F.col("before.grounded"), F.col("before.time")).alias("takeoff_at"),
+        F.when(near_after & F.col("after.grounded"), F.col("after.time")).alias("landing_at"),
     )
     earlier = over_days.rowsBetween(Window.unboundedPreceding, -1)
     carried = airborne.groupBy("icao24", "day").agg(F.max("start").alias("last_start"))
@@ -65,7 +75,24 @@ def flight_log(observations: DataFrame, silence: int = SILENCE) -> DataFrame:
         .agg(
             F.max("time").alias("last_contact"),
             F.max(F.when(F.col("callsign").isNotNull(), F.struct("time", "callsign")))["callsign"].alias("callsign"),
-            F.bool_or("takeoff").alias("takeoff_seen"),
-            F.bool_or("landing").alias("landing_seen"),
+            F.max("takeoff_at").alias("takeoff_at"),
+            F.max("landing_at").alias("landing_at"),
         )
     )
+
+
+def flight_routes(observations: DataFrame) -> DataFrame:
+    """Flights and aircraft per pair of airports, NULL where an end is unknown.
+    An end is known if a record of the grounded contact there has a position at
+    an airport; of several airports, that with the smallest coordinates counts."""
+    flown = cut_lineage(flights(observations).select("icao24", "takeoff_at", "landing_at"))
+    places = airport_places(observations).select("latitude", "longitude", "airport")
+    stood = on_ground(observations).select("icao24", F.col("last_contact").alias("time"), *place_columns()).distinct()
+    ends = flown.select("icao24", F.explode(F.array("takeoff_at", "landing_at")).alias("time")).where("time is not null").distinct()
+    known = stood.join(ends, ["icao24", "time"]).join(places, ["latitude", "longitude"])
+    known = cut_lineage(known.groupBy("icao24", "time").agg(F.min("airport").alias("airport")))
+    for at, name in (("takeoff_at", "origin"), ("landing_at", "destination")):
+        flown = flown.join(known.select("icao24", F.col("time").alias(at), F.col("airport").alias(name)), ["icao24", at], "left")
+    names = {"from_latitude": "origin.latitude", "from_longitude": "origin.longitude", "to_latitude": "destination.latitude", "to_longitude": "destination.longitude"}
+    per_aircraft = flown.groupBy(*[F.col(column).alias(name) for name, column in names.items()], "icao24").agg(F.count("*").alias("flights"))
+    return per_aircraft.groupBy(*names).agg(F.sum("flights").alias("flights"), F.count("*").alias("aircraft"))

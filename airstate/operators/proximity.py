@@ -148,25 +148,38 @@ def _fields(places: DataFrame, reach: float) -> DataFrame:
     return places.join(cells, "cell").drop("cell")
 
 
-def ground_positions(observations: DataFrame) -> DataFrame:
-    """Distinct positions of aircraft on the ground."""
-    grounded = F.col("on_ground") & F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & on_globe()
-    return observations.where(grounded).select("icao24", "time_position", *[(F.col(c) + 0.0).alias(c) for c in ("longitude", "latitude")]).distinct()
+def place_columns() -> list[Column]:
+    """Longitude and latitude, with 0.0 for -0.0 so that equal places join."""
+    return [(F.col(name) + 0.0).alias(name) for name in ("longitude", "latitude")]
+
+
+def on_ground(observations: DataFrame) -> DataFrame:
+    """Observations with a position of an aircraft on the ground."""
+    return observations.where(F.col("on_ground") & F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & on_globe())
+
+
+def airport_places(observations: DataFrame, reach: float = AIRPORT_REACH, least: int = AIRPORT_AIRCRAFT) -> DataFrame:
+    """Places of all fields where at least ``least`` aircraft stood: ``airport``,
+    the field's busiest place, with the positions at the place and the aircraft of
+    the field."""
+    used = on_ground(observations).select("icao24", "time_position", *place_columns()).distinct()
+    used = cut_lineage(used.groupBy("latitude", "longitude", "icao24").agg(F.count("*").alias("positions")))
+    fields = cut_lineage(_fields(used.select("latitude", "longitude").distinct(), reach))
+    used = used.join(fields, ["latitude", "longitude"])
+    aircraft = used.select("field", "icao24").distinct().groupBy("field").agg(F.count("*").alias("aircraft"))
+    places = used.groupBy("field", "latitude", "longitude").agg(F.sum("positions").alias("positions"))
+    busiest = places.groupBy("field").agg(F.min(F.struct((-F.col("positions")).alias("rank"), "latitude", "longitude")).alias("busiest"))
+    airport = F.struct("busiest.latitude", "busiest.longitude").alias("airport")
+    chosen = busiest.join(aircraft.where(F.col("aircraft") >= least), "field").select("field", airport, "aircraft")
+    return places.join(chosen, "field").drop("field")
 
 
 def airports(observations: DataFrame, reach: float = AIRPORT_REACH, least: int = AIRPORT_AIRCRAFT) -> DataFrame:
     """Fields where at least ``least`` aircraft stood: the busiest place, and the
     numbers of places, aircraft and positions."""
-    used = cut_lineage(ground_positions(observations).groupBy("latitude", "longitude", "icao24").agg(F.count("*").alias("positions")))
-    places = _fields(used.select("latitude", "longitude").distinct(), reach)
-    used = used.join(places, ["latitude", "longitude"])
-    aircraft = used.select("field", "icao24").distinct().groupBy("field").agg(F.count("*").alias("aircraft"))
-    busiest = F.min(F.struct((-F.col("positions")).alias("rank"), "latitude", "longitude"))
-    places = used.groupBy("field", "latitude", "longitude").agg(F.sum("positions").alias("positions"))
-    fields = places.groupBy("field").agg(busiest.alias("busiest"), F.count("*").alias("places"), F.sum("positions").alias("positions"))
-    return fields.join(aircraft.where(F.col("aircraft") >= least), "field").select(
-        "busiest.latitude", "busiest.longitude", "places", "aircraft", "positions"
-    )
+    fields = airport_places(observations, reach, least).groupBy("airport", "aircraft")
+    fields = fields.agg(F.count("*").alias("places"), F.sum("positions").alias("positions"))
+    return fields.select("airport.latitude", "airport.longitude", "places", "aircraft", "positions")
 
 
 def position_check(messages: DataFrame, observations: DataFrame) -> DataFrame:

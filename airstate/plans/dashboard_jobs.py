@@ -157,3 +157,8 @@ def traffic_density(spark: SparkSession, folder: str) -> DataFrame:
 def speed_altitude_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of airborne speeds and altitudes per country and overall."""
     return percentiles.speed_altitude_percentiles(read_history(spark, folder))
+
+
+def flight_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights between airports."""
+    return flights.flight_routes(read_history(spark, folder))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from airstate.operators import dashboard as D
 from airstate.operators.aircraft import estimates_from_sketches
+from airstate.operators.contact_log import contact_log
 from airstate.sources.history_store import HistoryStore
 from airstate.sources.tables import HISTORY, MESSAGES, SNAPSHOTS, stream_table, table_path
 from airstate.sources.topic import stream_topic
@@ -64,6 +65,14 @@ def stream_quarantine(spark: SparkSession, folder: str, run_dir: str | None = No
     return spark.read.schema("partition int, offset long, value binary, lost_fields array<string>").parquet(out)
 
 
+def stream_contact_log(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Every aircraft's periods of contact, from the topic stream."""
+    run_dir = run_dir or new_run_dir(spark, "stream_contact_log")
+    points = J.contact_table(spark, f"{run_dir}/contacts")
+    J.drain(J.start_contact_log(_messages(spark, folder), points, f"{run_dir}/checkpoints/contacts", DRAIN))
+    return contact_log(points.read())
+
+
 def stream_frequent_callsigns(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Call signs that flood the topic, with about how many records hold each."""
     run_dir = run_dir or new_run_dir(spark, "stream_frequent_callsigns")

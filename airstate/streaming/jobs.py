@@ -20,6 +20,7 @@ from airstate.functions.text import strip_whitespace
 from airstate.operators import aircraft as A
 from airstate.operators import messages as M
 from airstate.operators import snapshots as S
+from airstate.operators.contact_log import POINT_SCHEMA, contact_points, merge_points
 from airstate.sources.history_store import HistoryStore
 from airstate.sources.state_table import LatestStateTable
 from airstate.sources.workspace import cut_lineage
@@ -292,6 +293,25 @@ def start_current_state(
     return _start(M.decode_messages(messages), upsert, checkpoint, trigger)
 
 
+def contact_table(spark: SparkSession, root: str) -> HistoryStore:
+    return HistoryStore(spark, root, StructType.fromDDL(POINT_SCHEMA))
+
+
+def start_contact_log(
+    messages: DataFrame, points: HistoryStore, checkpoint: str, trigger: dict = INGEST_TRIGGER, fold_every: int = COMPACT_EVERY
+) -> StreamingQuery:
+    """Add each micro-batch's contact points to the table that the contact log is
+    read from.  A batch costs what it holds, however long the log is."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        points.append(contact_points(batch), segment=batch_segment(batch_id))
+        settled = settled_segments(points, batch_id) if fold_every and batch_id % fold_every == 0 else []
+        if len(settled) > 1:
+            points.rewrite(settled, merge_points(points.read_segments(settled)), f"fold-{batch_id - 1:012d}-{uuid.uuid4().hex[:12]}")
+
+    return _start(M.decode_messages(messages), add, checkpoint, trigger)
+
+
 SKETCH_SCHEMA = StructType(
     [StructField("origin_country", StringType(), True), StructField("sketch", BinaryType(), True)]
 )
