@@ -126,9 +126,13 @@ def mix(docs: DataFrame, schedules=rotating_schedule) -> DataFrame:
 
 def mix_report(docs: DataFrame, schedules=rotating_schedule) -> DataFrame:
     """Per document: its size in words, its source's size and target, the words
-    taken, repeats counted, and the progress at which each copy is due."""
+    taken, repeats counted, and the progress at which each copy is due.  Rows come
+    in order of training, by first copy; documents that the mix leaves out come
+    first."""
     sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing")
     taken = F.size("due") * F.col("size")
-    return plan_copies(sized, schedules).select(
+    report = plan_copies(sized, schedules).select(
         "doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), "due"
     )
+    position = [F.get("due", F.lit(0)), F.col("doc_id")]
+    return written(report, "mixing").repartitionByRange(*position).sortWithinPartitions(*position)
