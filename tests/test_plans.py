@@ -63,7 +63,9 @@ def test_latest_per_aircraft_aggregates_before_shuffle(history):
 
 def test_snapshot_unnesting_does_not_shuffle(spark, data_root):
     text = plan(S.snapshot_states(read_snapshots(spark, f"{data_root}/sf0.001"), None))
-    assert "Exchange" not in text and text.count("from_json(") == 1
+    # The vectors are parsed once; the other look, at suspicious texts only,
+    # builds no values.
+    assert "Exchange" not in text and text.count("from_json(ArrayType(") == 1 and text.count("from_json(") == 2
 
 
 def test_country_sketches_aggregate_without_expand(history):
