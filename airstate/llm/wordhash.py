@@ -90,6 +90,14 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words of one text, at a cost that doesn't
+    depend on ``size``."""
+    up, down = _Powers.of(len(words) + 1)
+    total = np.append(np.uint64(0), np.cumsum(words * up[:-1]))
+    return mix((total[size:] - total[:-size]) * down[: len(total) - size])
+
+
 def shingle_hashes(words: np.ndarray, first_word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, in text order, and the number of
     each text's first shingle.  A text with fewer words, but at least one, has
