@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, over sharded graphs.
 
-Each shard holds a directed graph over its vectors.  A greedy search proposes
+Each shard holds a directed graph over its vectors.  Greedy searches propose
 neighbours for a new vector; of those, an edge is kept only if no kept one is
 much nearer to its end, so that edges lead in diverse directions.  A query
 follows the graph of every shard, keeping a beam of the best vectors seen.
+Vectors may have any lengths.
 """
 
 from __future__ import annotations
@@ -20,80 +21,100 @@ SHARD_ROWS = 8192
 QUERY_ROWS = 16384
 #: Edges of a node, beam while building and while searching.
 DEGREE, BUILD_BEAM, SEARCH_BEAM = 32, 64, 160
+HALF = DEGREE // 2
 #: How much nearer a kept neighbour must be for an edge to be dropped.
 RELAX = 1.2
 #: Nodes of the beam expanded in one step.
 WIDTH = 4
 
 
+def insertion_order(vectors: np.ndarray) -> np.ndarray:
+    """Long vectors first, since most searches lead to them; equally long ones at random."""
+    order = np.random.default_rng(0).permutation(len(vectors))
+    return order[np.argsort(-_lengths(vectors)[order], kind="stable")]
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Lengths in units of the largest component of all vectors."""
+    return np.linalg.norm(vectors / np.abs(vectors).max(), axis=1)
+
+
 class Graph:
-    """Vectors of one length in all directions but one: an extra component
-    makes their norms equal, so the largest inner product is the nearest."""
-
-    def __init__(self, vectors: np.ndarray, neighbours: np.ndarray | None = None):
-        norms = (vectors.astype(np.float64) ** 2).sum(axis=1)
-        self.top = float(norms.max())
-        extra = np.sqrt(np.maximum(self.top - norms, 0))
-        self.points = np.concatenate([vectors, extra[:, None]], axis=1).astype(np.float32)
-        self.points = np.concatenate([self.points, np.zeros_like(self.points[:1])])
+    """The first half of a node's edges leads to vectors of nearly its direction,
+    the other half to those with the largest inner products.  The former connect
+    all vectors, the latter lead to the long ones, which are near to many queries."""
+
+    def __init__(self, vectors: np.ndarray, edges: np.ndarray | None = None):
+        lengths = _lengths(vectors)
+        points = vectors / np.abs(vectors).max() / lengths.max(initial=1e-300)
+        directions = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        none = np.zeros((1, vectors.shape[1]))
+        self.points = np.concatenate([points, none]).astype(np.float32)
         self.none = len(vectors)
-        if neighbours is None:
+        if edges is None:
             self.edges = np.full((self.none + 1, DEGREE), self.none, np.int32)
-            self.build()
+            directions = np.concatenate([directions, none]).astype(np.float32)
+            self.build([(slice(0, HALF), directions, RELAX), (slice(HALF, DEGREE), self.points, 1.0)])
         else:
-            self.edges = neighbours
+            self.edges = edges
 
-    def build(self) -> None:
+    def build(self, halves: list[tuple[slice, np.ndarray, float]]) -> None:
         done = min(self.none, 2 * DEGREE)
         pool = np.broadcast_to(np.arange(done), (done, done))
-        self.edges[:done] = self.prune(np.arange(done), pool)
+        for half, points, relax in halves:
+            self.edges[:done, half] = self.prune(np.arange(done), pool, points, relax)
         while done < self.none:
             new = np.arange(done, min(self.none, done + min(512, done)))
-            found, _ = self.search(self.points[new], BUILD_BEAM)
-            among = self.points[new] @ self.points[new].T
-            near = new[np.argsort(-among, axis=1)[:, : DEGREE // 2]]
-            self.edges[new] = self.prune(new, np.concatenate([found, near], axis=1))
-            self.link_back(new)
+            pools = []
+            for _, points, _ in halves:
+                found, _ = self.search(points[new], BUILD_BEAM, points)
+                among = points[new] @ points[new].T
+                pools.append(np.concatenate([found, new[np.argsort(-among, axis=1)[:, :HALF]]], axis=1))
+            for (half, points, relax), pool in zip(halves, pools):
+                self.edges[new, half] = self.prune(new, pool, points, relax)
+                self.link_back(new, half, points, relax)
             done = new[-1] + 1
 
-    def link_back(self, new: np.ndarray) -> None:
-        ends, starts = self.edges[new].ravel(), np.repeat(new, DEGREE)
+    def link_back(self, new: np.ndarray, half: slice, points: np.ndarray, relax: float) -> None:
+        ends, starts = self.edges[new, half].ravel(), np.repeat(new, HALF)
+        starts, ends = starts[ends < self.none], ends[ends < self.none]
         order = np.argsort(ends, kind="stable")
         ends, starts = ends[order], starts[order]
         nodes, first, counts = np.unique(ends, return_index=True, return_counts=True)
-        place = np.arange(len(ends)) - np.repeat(first, counts)
-        real = nodes < self.none
-        pool = np.full((len(nodes), counts[real].max(initial=0) if real.any() else 0), self.none)
-        row = np.repeat(np.arange(len(nodes)), counts)
-        fits = place < pool.shape[1]
-        pool[row[fits], place[fits]] = starts[fits]
-        nodes, pool = nodes[real], pool[real]
-        for begin in range(0, len(nodes), 512):
-            part = slice(begin, begin + 512)
-            self.edges[nodes[part]] = self.prune(nodes[part], np.concatenate([self.edges[nodes[part]], pool[part]], axis=1))
-
-    def prune(self, nodes: np.ndarray, pool: np.ndarray) -> np.ndarray:
-        """Up to DEGREE diverse neighbours for each node, out of its pool."""
+        pool = np.full((len(nodes), counts.max(initial=0)), self.none)
+        pool[np.repeat(np.arange(len(nodes)), counts), np.arange(len(ends)) - np.repeat(first, counts)] = starts
+        # Nodes with about as many new edges together, so that pools stay narrow.
+        order = np.argsort(counts, kind="stable")
+        for begin in range(0, len(nodes), 256):
+            part = order[begin : begin + 256]
+            wide = pool[part, : counts[part[-1]]]
+            known = self.edges[nodes[part], half]
+            self.edges[nodes[part], half] = self.prune(nodes[part], np.concatenate([known, wide], axis=1), points, relax)
+
+    def prune(self, nodes: np.ndarray, pool: np.ndarray, points: np.ndarray, relax: float) -> np.ndarray:
+        """Up to HALF diverse neighbours for each node, out of its pool."""
         pool = np.sort(pool, axis=1)
         open_ = (pool != self.none) & (pool != nodes[:, None])
         open_[:, 1:] &= pool[:, 1:] != pool[:, :-1]
-        points = self.points[pool]
-        distance = np.maximum(self.top - np.einsum("ncd,nd->nc", points, self.points[nodes]), 0)
-        kept = np.full((len(nodes), DEGREE), self.none, np.int32)
+        found = points[pool]
+        distance = 1 - np.einsum("ncd,nd->nc", found, points[nodes])
+        kept = np.full((len(nodes), HALF), self.none, np.int32)
         rows = np.arange(len(nodes))
-        for k in range(DEGREE):
+        for k in range(HALF):
             pick = np.where(open_, distance, np.inf).argmin(axis=1)
             there = open_[rows, pick]
             if not there.any():
                 break
             kept[there, k] = pool[rows, pick][there]
-            between = self.top - np.einsum("ncd,nd->nc", points, points[rows, pick])
-            open_ &= ~(RELAX**2 * between <= distance) | ~there[:, None]
+            between = 1 - np.einsum("ncd,nd->nc", found, found[rows, pick])
+            open_ &= ~(relax**2 * between <= distance) | ~there[:, None]
             open_[rows, pick] = False
         return kept
 
-    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best nodes found for each query, best first, with similarities."""
+    def search(self, queries: np.ndarray, beam: int, points: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The best nodes found for each query, best first, with inner products."""
+        points = self.points if points is None else points
         n, rows = len(queries), np.arange(len(queries))[:, None]
         seen = np.zeros((n, self.none + 1), bool)
         seen[:, self.none] = True
@@ -101,7 +122,7 @@ class Graph:
         likeness = np.full((n, beam), -np.inf, np.float32)
         fresh = np.zeros((n, beam), bool)
         nodes[:, 0], seen[:, 0], fresh[:, 0] = 0, True, True
-        likeness[:, 0] = queries @ self.points[0]
+        likeness[:, 0] = queries @ points[0]
         while fresh.any():
             order = np.argsort(~fresh, axis=1, kind="stable")[:, :WIDTH]
             expand = np.where(fresh[rows, order], nodes[rows, order], self.none)
@@ -110,7 +131,7 @@ class Graph:
             new = ~seen[rows, near]
             new[:, 1:] &= near[:, 1:] != near[:, :-1]
             seen[rows, near] = True
-            scores = np.where(new, np.einsum("ncd,nd->nc", self.points[near], queries), -np.inf)
+            scores = np.where(new, np.einsum("ncd,nd->nc", points[near], queries), -np.inf)
             likeness = np.concatenate([likeness, scores], axis=1)
             best = np.argsort(-likeness, axis=1, kind="stable")[:, :beam]
             nodes = np.concatenate([nodes, near], axis=1)[rows, best]
@@ -130,7 +151,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     The score is the inner product in double precision; ties go to the smaller
     id.  Vectors that are null, zero, or hold null or non-finite components take
-    no part, nor do those of another length than most.
+    no part, nor do those of another length than most.  Of rows that share an id,
+    each is listed by itself; queries that share one get one list of ``k`` rows.
     """
     usable = F.expr(
         """coalesce(size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))
@@ -145,11 +167,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     def build(rows: pa.Table) -> pa.Table:
         ids, found = rows.column("vec_id").to_numpy(), _matrix(rows.column("embedding"))
         distinct, which = np.unique(found, axis=0, return_inverse=True)
-        shuffle = np.random.default_rng(0).permutation(len(distinct))
-        place = np.empty_like(shuffle)
-        place[shuffle] = np.arange(len(shuffle))
-        graph = Graph(distinct[shuffle])
-        cells = [ids.astype(np.int64), place[which.ravel()].astype(np.int64), distinct[shuffle].astype(np.float64), graph.edges]
+        distinct = distinct.astype(np.float64)
+        order = insertion_order(distinct)
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        graph = Graph(distinct[order])
+        cells = [ids.astype(np.int64), place[which.ravel()].astype(np.int64), distinct[order], graph.edges]
         return pa.table({"shard": rows.column("shard")[:1]} | {f"c{i}": pa.array([c.tobytes()], pa.binary()) for i, c in enumerate(cells)})
 
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
@@ -167,14 +190,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 np.frombuffer(index.column(f"c{i}")[0].as_py(), kind) for i, kind in enumerate((np.int64, np.int64, np.float64, np.int32))
             )
             points = points.reshape(-1, length)
-            graph = Graph(points.astype(np.float32), edges.reshape(-1, DEGREE))
+            graph = Graph(points, edges.reshape(-1, DEGREE))
             order = np.lexsort((ids, which))
             ids, first = ids[order], np.searchsorted(which[order], np.arange(len(points) + 1))
             query_ids, wanted = asked.column("vec_id").to_numpy(), _matrix(asked.column("embedding")).astype(np.float64)
             for begin in range(0, len(wanted), 256):
                 part = wanted[begin : begin + 256]
-                padded = np.concatenate([part, np.zeros((len(part), 1))], axis=1).astype(np.float32)
-                found, _ = graph.search(padded, max(SEARCH_BEAM, 2 * k))
+                scaled = (part / np.abs(part).max(axis=1, keepdims=True)).astype(np.float32)
+                found, _ = graph.search(scaled, max(SEARCH_BEAM, 2 * k))
                 for query, vector, nodes in zip(query_ids[begin : begin + 256], part, found):
                     nodes = nodes[nodes < graph.none]
                     scores = points[nodes] @ vector

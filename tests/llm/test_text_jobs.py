@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -132,3 +133,56 @@ def test_neighbours_against_all_pairs(spark):
         right += len(set(best) & set(group.vec_id))
     assert right >= 0.95 * 1500
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.2, 0.6, "groups"])
+def test_neighbours_of_vectors_of_any_length(spark, spread):
+    """Recall holds for equal and for varying lengths, and for groups of nearly equal vectors."""
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(4000, 64))
+    if spread == "groups":
+        points = np.repeat(points[:100], 40, axis=0) + rng.normal(size=points.shape) * 0.15
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    if spread != "groups":
+        points *= np.exp(rng.normal(size=(4000, 1)) * spread)
+    points = points.astype(np.float32)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0")).toPandas()
+    scores = points[::20].astype(float) @ points.astype(float).T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    right = sum(len(set(best[query // 20]) & set(group.vec_id)) for query, group in found.groupby("query_id"))
+    assert right >= 0.95 * best.size
+
+
+def test_languages_against_plain_counting(spark):
+    """Invented lines; capitals of every script count as small letters."""
+    known = [("ÉTÉ À LA MER", "fr"), ("été au lac", "fr"), ("ЗИМА И лето", "ru"), ("лето", "ru"), ("sea and lake", "en"), (None, "en"), ("", "ru")]
+    asked = ["Été", "ЛЕТО", "the lake", "la", "a", "🙂🙂 é", "été " * 5000, "12", "", None]
+    counts, texts = {}, {}
+    grams = lambda text: [text.lower()[i : i + n] for n in language.LENGTHS for i in range(len(text) - n + 1)]
+    for text, lang in known:
+        if text is not None:
+            texts[lang] = texts.get(lang, 0) + 1
+            counts.setdefault(lang, Counter()).update(grams(text))
+    add = language.fit(spark.createDataFrame(known, "text string, lang string"))
+    rows = spark.createDataFrame([(t, "x", i) for i, t in enumerate(asked)], "text string, lang_pred string, language_found int")
+    got = add(rows).collect()
+    assert [row.language_found for row in got] == list(range(len(asked)))
+    for row in got:
+        if not row.text or row.text == "12":
+            assert (row.lang_pred, row.lang_score) == (language.UNKNOWN, 0)
+            continue
+        total = {lang: np.log((texts[lang] + 1) / (sum(texts.values()) + len(texts))) for lang in sorted(counts)}
+        for gram, n in Counter(grams(row.text)).items():
+            for lang in total:
+                total[lang] += n * np.log((counts[lang][gram] + 0.5) / (counts[lang].total() + 0.5 * language.BUCKETS))
+        best = max(total, key=total.get)
+        assert row.lang_pred == best
+        assert row.lang_score == pytest.approx(1 / sum(np.exp(v - total[best]) for v in total.values()), abs=1e-4)
+
+
+def test_languages_of_empty_tables(spark):
+    none = spark.createDataFrame([], "text string, lang string")
+    assert language.fit(none)(none).count() == 0
+    assert language.fit(none)(spark.createDataFrame([("text",)], "text string")).first().lang_pred == language.UNKNOWN
