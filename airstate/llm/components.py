@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from airstate.llm.staging import written
 
 
+#: Tasks over which the links of a node are spread.
+SPREAD = 16
+
+
+def _with_lowest(links: DataFrame, lowest: DataFrame) -> DataFrame:
+    """``links`` with the ``low`` of their ``a``.  The centre of a star may have a
+    large part of all links, so they are spread, and each ``low`` is sent to all
+    of its node's tasks."""
+    spread = links.withColumn("part", F.pmod(F.hash("b"), F.lit(SPREAD)))
+    return spread.join(lowest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))), ["a", "part"]).drop("part")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links(a, b)``, where root is the
     smallest node that can be reached.
@@ -26,9 +38,9 @@ def components(links: DataFrame) -> DataFrame:
         before = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = _with_lowest(both, lowest).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        smaller = _with_lowest(larger, lowest).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = written(smaller.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "components")
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
