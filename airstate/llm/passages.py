@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ HOLDERS, PLACES = 8, 4
 GAP = 0.1
 #: Words around a chain into which its passages may extend.
 MARGIN = 50
+#: Words up to which the two texts of a single run are aligned together with others.
+SHORT_RUN = 512
 
 
 def _of_windows(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
@@ -48,35 +51,45 @@ def _of_windows(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
     return values
 
 
-def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seeds of one text, odd short ones and even long ones, with the number of
-    their first word."""
+def seeds_of(words: np.ndarray, bounds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of a text, odd short ones and even long ones, with the number of
+    their first word; or of several texts, which begin and end at ``bounds``."""
+    bounds = np.array([0, len(words)]) if bounds is None else bounds
     if len(words) < MIN_WORDS:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    sizes = np.diff(bounds)
+    left = np.repeat(np.where(sizes < MIN_WORDS, 0, bounds[1:]), sizes) - np.arange(len(words))
     short, long = run_hashes(words, SEED), run_hashes(words, LONG_SEED)
-    at = np.flatnonzero(short & np.uint64(1))
+    at = np.flatnonzero((short & np.uint64(1) != 0) & (left[: len(short)] >= SEED))
+    # No window reaches from one text into the next: zeros stand between them.
+    whole = left[: len(long)] >= LONG_SEED
+    long = np.where(whole, long, np.uint64(0))
     # The smallest of a window is the largest of the minima around it.
     minima = np.pad(_of_windows(np.minimum, long), WINDOW - 1)
-    long_at = np.flatnonzero(long == _of_windows(np.maximum, minima))
+    long_at = np.flatnonzero(whole & (long == _of_windows(np.maximum, minima)))
     return np.concatenate([short[at], long[long_at] & ~np.uint64(1)]), np.concatenate([at, long_at])
 
 
-def _text_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+def _slice_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For runs of texts: the first row, the words, and where each text's begin."""
     for first, data, offsets in text_slices(texts):
         starts, ends, bounds = word_spans(data, offsets)
-        words = word_hashes(data, starts, ends)
-        for row in range(len(offsets) - 1):
+        yield first, word_hashes(data, starts, ends), bounds
+
+
+def _text_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    for first, words, bounds in _slice_words(texts):
+        for row in range(len(bounds) - 1):
             yield first + row, words[bounds[row] : bounds[row + 1]]
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        found = [(row, *seeds_of(words)) for row, words in _text_words(batch.column(1))]
-        for begin in range(0, len(found), 256):
-            rows, seeds, at = zip(*found[begin : begin + 256])
-            owner = np.repeat(ids[list(rows)], [len(s) for s in seeds])
-            columns = [np.concatenate(seeds).view(np.int64), owner, np.concatenate(at).astype(np.int32)]
+        for first, words, bounds in _slice_words(batch.column(1)):
+            seeds, at = seeds_of(words, bounds)
+            row = np.searchsorted(bounds, at, "right") - 1
+            columns = [seeds.view(np.int64), ids[first + row], (at - bounds[row]).astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seed", "doc_id", "at"])
 
 
@@ -111,11 +124,8 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = end - begin
         one = np.repeat(np.arange(len(seed)), counts)
         other = kept[np.arange(len(one)) - np.repeat(np.cumsum(counts) - counts, counts) + begin[one]]
-        pairs = np.stack([doc[one], doc[other], at[one], at[other]])
-        # The last words of a long seed match too.
-        long = pairs[:, seed[one] & 1 == 0] + np.array([[0], [0], [LONG_SEED - SEED], [LONG_SEED - SEED]])
-        pairs = np.concatenate([pairs, long], axis=1)
-        columns = [*pairs[:2], *pairs[2:].astype(np.int32)]
+        # Places of long seeds are marked: they are inverted.
+        columns = [doc[one], doc[other], np.where(seed[one] & 1, at[one], ~at[one]).astype(np.int32), at[other].astype(np.int32)]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "other_id", "at", "other_at"])
         held = rows[:, kept[kept >= starts[-1]]]
 
@@ -204,15 +214,23 @@ def chains(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> list[list[int]]:
     return out
 
 
+def _with_ends(matches: np.ndarray) -> np.ndarray:
+    """Matches of short seeds only: a long one, whose place is inverted, turns
+    into those of its first and its last words."""
+    long = matches[2] < 0
+    first = np.where(long & (np.arange(4) == 2)[:, None], ~matches, matches)
+    return np.concatenate([first, first[:, long] + np.array([[0], [0], [LONG_SEED - SEED], [LONG_SEED - SEED]])], axis=1)
+
+
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chain the matches of a partition, sorted by pair of documents.  Chains
+    """Chain the matches of a partition, sorted by document.  Chains
     within a proven passage of the same document are left out."""
     names = ["doc_id", "begin", "end", "other_id", "other_begin", "other_end", "xs", "ys", "ns"]
     held: list[np.ndarray] = []
 
     def rows(matches: np.ndarray) -> list[tuple]:
         found, cores, proofs = [], [], []
-        runs = runs_of(matches)
+        runs = runs_of(_with_ends(matches))
         cuts = np.flatnonzero((np.diff(runs[:2], axis=1) != 0).any(axis=0)) + 1
         bounds = np.concatenate([[0], cuts, [runs.shape[1]]])
         # One match, or several that share words, is far more often a common
@@ -346,7 +364,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         _matches, "doc_id long, other_id long, at int, other_at int"
     )
     found = written(
-        matches.repartition("doc_id").sortWithinPartitions("doc_id", "other_id").mapInArrow(
+        matches.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(
             _chain_rows,
             """doc_id long, begin long, end long, other_id long, other_begin long, other_end long,
             xs array<long>, ys array<long>, ns array<long>""",
@@ -386,15 +404,93 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "begin", "end", "words"])
 
 
+def align_runs(equal: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``align`` for many chains of one run each.  A row of ``equal`` tells which
+    of the ``n`` words of two texts on the run's diagonal are equal.  Returns the
+    begin, end and equal words of each row's passage (0 words: it has none), and
+    which rows may have several, and so need ``align``."""
+    width, enough = equal.shape[1], MIN_EQUAL * MIN_WORDS
+    at = np.arange(width + 1)
+    counts = np.pad(np.cumsum(equal, axis=1), ((0, 0), (1, 0)))
+    found, several = np.zeros((3, len(equal)), np.int64), np.zeros(len(equal), bool)
+    rows = np.flatnonzero(counts[:, -1] >= enough)
+    for search in (_best_of_rows, _longest_of_rows):
+        same, count = equal[rows], counts[rows]
+        begin, end = search(count, n[rows])
+        inside = same & (at[:-1] >= begin[:, None]) & (at[:-1] < end[:, None])
+        begin, end = np.argmax(inside, axis=1), width - np.argmax(inside[:, ::-1], axis=1)
+        words, length = inside.sum(axis=1), end - begin
+        passage = (length >= MIN_WORDS) & (words >= MIN_EQUAL * length)
+        each = np.arange(len(rows))
+        around = np.maximum(count[each, begin], count[:, -1] - count[each, end])
+        unsure = (length - words >= MIN_WORDS) | (passage & (around >= enough))
+        several[rows[unsure]] = True
+        passage &= ~unsure
+        found[:, rows[passage]] = begin[passage], end[passage], words[passage]
+        rows = rows[~passage & ~unsure]
+        if not len(rows):
+            break
+    return *found, several
+
+
+def _best_of_rows(count: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_best`` of each row, given the equal words before each place."""
+    at = np.arange(count.shape[1])
+    total = 2 * count - at
+    gain = total - np.minimum.accumulate(total, axis=1)
+    end = at[-1] - np.argmax(gain[:, ::-1], axis=1)
+    return np.argmin(np.where(at <= end[:, None], total, len(at)), axis=1), end
+
+
+def _longest_of_rows(count: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_longest`` of each row: the longest stretch with enough equal words."""
+    at, each = np.arange(count.shape[1]), np.arange(len(count))
+    gain, loss = round(20 - 20 * MIN_EQUAL), round(20 * MIN_EQUAL)
+    total = gain * count - loss * (at - count)
+    # One search for all rows: each has a range of values of its own.
+    base = each[:, None] * ((gain + loss) * len(at))
+    low = base - np.minimum.accumulate(total, axis=1)
+    begin = np.searchsorted(low.ravel(), (base - total).ravel()).reshape(total.shape) - each[:, None] * len(at)
+    end = np.argmax(np.where(at <= n[:, None], at - begin, -1), axis=1)
+    return begin[each, end], end
+
+
+def _flat_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of a column, and where those of each row begin and end."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] // 4
+    return np.frombuffer(data, np.uint32, offsets[-1]), offsets[:-1], offsets[1:]
+
+
 def _align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "first_word", "n_words", "other_id", "other_first_word", "other_n_words", "equal_words"]
     for batch in batches:
-        out = []
-        for doc, begin, other, other_begin, xs, ys, ns, a, b in zip(*batch.columns):
-            begin, other_begin = begin.as_py(), other_begin.as_py()
-            a, b = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
-            xs, ys = [x - begin for x in xs.as_py()], [y - other_begin for y in ys.as_py()]
-            for x0, x1, y0, y1, equal in align(a, b, xs, ys, ns.as_py()):
-                out.append((doc.as_py(), begin + x0, x1 - x0, other.as_py(), other_begin + y0, y1 - y0, equal))
-        columns = zip(*out) if out else [[]] * len(names)
+        if not len(batch):
+            continue
+        doc, begin, other, other_begin = (batch.column(i).to_numpy() for i in range(4))
+        xs, ys, ns = batch.columns[4:7]
+        (a, a_begin, a_end), (b, b_begin, b_end) = map(_flat_words, batch.columns[7:])
+        x, y = pc.list_element(xs, 0).to_numpy() - begin, pc.list_element(ys, 0).to_numpy() - other_begin
+        x, y = x - np.minimum(x, y), y - np.minimum(x, y)
+        n = np.minimum(a_end - a_begin - x, b_end - b_begin - y)
+        together = (pc.list_value_length(xs).to_numpy() == 1) & (n <= SHORT_RUN)
+        alone, out = [np.flatnonzero(~together)], []
+        rows = np.flatnonzero(together)
+        rows = rows[np.argsort(n[rows], kind="stable")]
+        for first in range(0, len(rows), 512):
+            part = rows[first : first + 512]
+            at = np.minimum(np.arange(n[part[-1]]), n[part, None] - 1)
+            equal = a[(a_begin + x)[part, None] + at] == b[(b_begin + y)[part, None] + at]
+            equal &= np.arange(equal.shape[1]) < n[part, None]
+            low, high, words, several = align_runs(equal, n[part])
+            alone.append(part[several])
+            kept = np.flatnonzero(words)
+            part, low, length, words = part[kept], low[kept], (high - low)[kept], words[kept]
+            out.append([doc[part], (begin + x)[part] + low, length, other[part], (other_begin + y)[part] + low, length, words])
+        for i in np.concatenate(alone).tolist():
+            places = [v - begin[i] for v in xs[i].as_py()], [v - other_begin[i] for v in ys[i].as_py()]
+            for x0, x1, y0, y1, words in align(a[a_begin[i] : a_end[i]], b[b_begin[i] : b_end[i]], *places, ns[i].as_py()):
+                out.append([[v] for v in (doc[i], begin[i] + x0, x1 - x0, other[i], other_begin[i] + y0, y1 - y0, words)])
+        columns = [np.concatenate(c) for c in zip(*out)] if out else [[]] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)

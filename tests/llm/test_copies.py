@@ -13,7 +13,7 @@ import pytest
 from airstate.llm import golomb
 from airstate.llm.exact_copies import copy_report, drop_copies
 from airstate.llm.near_copies import drop_near_copies, near_copies
-from airstate.llm.passages import LONG_SEED, WINDOW, needless, runs_of, seeds_of, shared_passages
+from airstate.llm.passages import LONG_SEED, WINDOW, align, align_runs, needless, runs_of, seeds_of, shared_passages
 
 SCHEMA = "doc_id long, text string, row string, maybe int, print int"
 
@@ -190,3 +190,22 @@ def test_stretches_within_proven_ones_are_needless():
     assert needless(doc, begin, end, proven).tolist() == [False, True, True, False, False]
     none = np.zeros((3, 0), np.int64)
     assert needless(*none, none).tolist() == []
+
+
+def test_runs_aligned_together_equal_those_aligned_alone():
+    rng = np.random.default_rng(9)
+    rows = []
+    for _ in range(3000):
+        # Stretches of equal words among others that are equal by chance.
+        share = np.repeat(rng.choice([0.02, 0.2, 0.75, 0.9, 1.0], 5), rng.integers(1, 50, 5))
+        rows.append(rng.random(len(share)) < share)
+    n = np.array([len(r) for r in rows])
+    equal = np.zeros((len(rows), n.max()), bool)
+    for row, values in zip(equal, rows):
+        row[: len(values)] = values
+    begin, end, words, several = align_runs(equal, n)
+    assert 0 < several.sum() < len(rows) / 2 and (words > 0).sum() > 500
+    for i in np.flatnonzero(~several):
+        a = np.arange(n[i])
+        expected = align(a, np.where(rows[i], a, -1), [0], [0], [1])
+        assert expected == ([(begin[i], end[i], begin[i], end[i], words[i])] if words[i] else [])
