@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-CHUNK = 1 << 16
+#: Counters sent together: few enough that a chunk is no large object for the
+#: JVM's garbage collector, which would hold twice its size.
+CHUNK = 1 << 14
 
 
 def count_table(df: DataFrame, count: Callable[..., None], cells: int, tools: Callable[[], tuple] = tuple) -> np.ndarray:

@@ -211,10 +211,11 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_P
     members = families.join(sizes, "node")
     blocks = members.groupBy("root").agg(F.ceil(2 * F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
     side = F.pmod(F.xxhash64("node"), F.col("parts"))
-    members = (
+    members = written(
         members.join(blocks, "root")
         .select(F.col("node").alias("doc_id"), "root", side.alias("side"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
-        .select("doc_id", "side", F.xxhash64("root", F.least("side", "other"), F.greatest("side", "other")).alias("block"))
+        .select("doc_id", "side", F.xxhash64("root", F.least("side", "other"), F.greatest("side", "other")).alias("block")),
+        "near-copies",
     )
     texts = with_ids(docs, members.select("doc_id").distinct()).join(members, "doc_id")
     found = (

@@ -10,10 +10,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from airstate.llm import components as component_search
 from airstate.llm import golomb
 from airstate.llm.exact_copies import copy_report, drop_copies
 from airstate.llm.near_copies import drop_near_copies, near_copies
 from airstate.llm.passages import LONG_SEED, WINDOW, align, align_runs, needless, runs_of, seeds_of, shared_passages
+from airstate.llm.staging import written
 
 SCHEMA = "doc_id long, text string, row string, maybe int, print int"
 
@@ -209,3 +211,13 @@ def test_runs_aligned_together_equal_those_aligned_alone():
         a = np.arange(n[i])
         expected = align(a, np.where(rows[i], a, -1), [0], [0], [1])
         assert expected == ([(begin[i], end[i], begin[i], end[i], words[i])] if words[i] else [])
+
+
+def test_components_stop_as_soon_as_links_are_stars(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(component_search, "written", lambda df, job: rounds.append(job) or written(df, job))
+    find = lambda links: {tuple(r) for r in component_search.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert find([(5, 1), (1, 7), (9, 2), (3, 3)]) == {(1, 1), (5, 1), (7, 1), (2, 2), (9, 2)}
+    assert len(rounds) == 1
+    path = [(n, n + 1) for n in range(10, 30)]
+    assert find([*path, (4, 2), (4, 3)]) == {(n, 10) for n in range(10, 31)} | {(2, 2), (3, 2), (4, 2)}
