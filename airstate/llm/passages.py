@@ -7,6 +7,9 @@
 3. Matches of two documents on one diagonal form runs, and runs that follow each
    other in both documents are chained.
 4. Chains are aligned word by word and cut where the texts differ.
+5. Crowded seeds have places that step 2 left out.  Where two of them stand half
+   a passage apart, outside the passages found so far, they are looked up
+   together in all earlier documents, and steps 3 and 4 follow again.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstate.llm.staging import with_ids, written
-from airstate.llm.wordhash import run_hashes, text_slices, word_hashes, word_spans
+from airstate.llm.staging import SIEVE_SLOTS, with_ids, written
+from airstate.llm.wordhash import mix, run_hashes, text_slices, word_hashes, word_spans
 
 #: Words that a passage has at least, and the share of them that must be equal.
 MIN_WORDS, MIN_EQUAL = 50, 0.8
@@ -30,9 +33,14 @@ SEED = 4
 #: Long k-mers of a window, of which one is a seed, and their words.
 WINDOW = 12
 LONG_SEED = MIN_WORDS - WINDOW + 1
-#: Documents of a seed that are all matched with each other; later ones are
-#: matched with the first.  Places of a seed in an earlier document that count.
+#: Documents of a seed that are all matched with each other at once; later ones
+#: are matched with the first.  Places of a seed in an earlier document that count
+#: then.  A seed with more of either is crowded.
 HOLDERS, PLACES = 8, 4
+#: Words from one crowded seed to another that is looked up together with it.
+APART = MIN_WORDS // 2
+#: Words from the first to the last seed of the fewest equal words of a passage.
+LEAST_SPAN = round(MIN_EQUAL * MIN_WORDS) - SEED
 #: Cost, in words, of each word by which a chain moves on without a seed.
 GAP = 0.1
 #: Words around a chain into which its passages may extend.
@@ -101,7 +109,8 @@ def _number_in(group: np.ndarray, step: np.ndarray) -> np.ndarray:
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Matches of places sorted by seed, document and place.  Of a seed that goes
-    on in the next batch, only the places that later ones are matched with are kept."""
+    on in the next batch, only the places that later ones are matched with are held.
+    A crowded short seed is a row too: it stands for the other document, at -1."""
     held = np.zeros((3, 0), np.int64)
     for batch in batches:
         if not len(batch):
@@ -112,7 +121,8 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.append(True, seed[1:] != seed[:-1])
         first_of_doc = first | np.append(True, doc[1:] != doc[:-1])
         rank = _number_in(first, first_of_doc)
-        kept = np.flatnonzero((rank < HOLDERS) & (_number_in(first_of_doc, np.ones(len(seed), np.int64)) < PLACES))
+        number = _number_in(first_of_doc, np.ones(len(seed), np.int64))
+        kept = np.flatnonzero((rank < HOLDERS) & (number < PLACES))
         starts = np.maximum.accumulate(np.where(first, np.arange(len(seed)), 0))
         own = np.maximum.accumulate(np.where(first_of_doc, np.arange(len(seed)), 0))
         second = np.flatnonzero(first_of_doc & (rank == 1))
@@ -125,9 +135,17 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = np.repeat(np.arange(len(seed)), counts)
         other = kept[np.arange(len(one)) - np.repeat(np.cumsum(counts) - counts, counts) + begin[one]]
         # Places of long seeds are marked: they are inverted.
-        columns = [doc[one], doc[other], np.where(seed[one] & 1, at[one], ~at[one]).astype(np.int32), at[other].astype(np.int32)]
+        columns = [doc[one], doc[other], np.where(seed[one] & 1, at[one], ~at[one]), at[other]]
+        # Places left out: of later documents, and of one that another follows.
+        last_rank = rank[np.append(np.flatnonzero(first)[1:], len(seed)) - 1][np.cumsum(first) - 1]
+        left_out = np.flatnonzero((seed & 1 != 0) & ((rank >= HOLDERS) | ((number >= PLACES) & (rank < last_rank))))
+        left_out = left_out[np.unique(seed[left_out], return_index=True)[1]]
+        crowded = doc[left_out], seed[left_out], at[left_out], np.full(len(left_out), -1)
+        columns = [np.append(c, more) for c, more in zip(columns, crowded)]
+        columns[2:] = [c.astype(np.int32) for c in columns[2:]]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "other_id", "at", "other_at"])
-        held = rows[:, kept[kept >= starts[-1]]]
+        # One place more tells that a document has places left out.
+        held = rows[:, (np.arange(len(seed)) >= starts[-1]) & (rank < HOLDERS) & (number <= PLACES)]
 
 
 def runs_of(matches: np.ndarray) -> np.ndarray:
@@ -222,14 +240,34 @@ def _with_ends(matches: np.ndarray) -> np.ndarray:
     return np.concatenate([first, first[:, long] + np.array([[0], [0], [LONG_SEED - SEED], [LONG_SEED - SEED]])], axis=1)
 
 
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The four columns of batches sorted by document, the first one, cut only
+    between documents."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append(np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(4)]))
+        if held[0][0, 0] == held[-1][0, -1]:
+            continue
+        rows = np.concatenate(held, axis=1)
+        last = int(np.searchsorted(rows[0], rows[0, -1]))
+        held = [rows[:, last:]]
+        yield rows[:, :last]
+    if held:
+        yield np.concatenate(held, axis=1)
+
+
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chain the matches of a partition, sorted by document.  Chains
-    within a proven passage of the same document are left out."""
+    within a proven passage of the same document are left out.  Crowded seeds are
+    passed on, with no chain."""
     names = ["doc_id", "begin", "end", "other_id", "other_begin", "other_end", "xs", "ys", "ns"]
-    held: list[np.ndarray] = []
 
     def rows(matches: np.ndarray) -> list[tuple]:
         found, cores, proofs = [], [], []
+        if not matches.shape[1]:
+            return found
         runs = runs_of(_with_ends(matches))
         cuts = np.flatnonzero((np.diff(runs[:2], axis=1) != 0).any(axis=0)) + 1
         bounds = np.concatenate([[0], cuts, [runs.shape[1]]])
@@ -254,18 +292,10 @@ def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = zip(*found) if found else [[]] * 9
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    for batch in batches:
-        if not len(batch):
-            continue
-        held.append(np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(4)]))
-        if held[0][0, 0] == held[-1][0, -1]:
-            continue
-        matches = np.concatenate(held, axis=1)
-        last = int(np.searchsorted(matches[0], matches[0, -1]))
-        held = [matches[:, last:]]
-        yield batch_of(rows(matches[:, :last]))
-    if held and (matches := np.concatenate(held, axis=1)).shape[1]:
-        yield batch_of(rows(matches))
+    for matches in _whole_documents(batches):
+        crowded = matches[3] < 0
+        seeds = [(doc, -1, -1, seed, -1, -1, None, None, None) for doc, seed in matches[:2, crowded].T.tolist()]
+        yield batch_of(rows(matches[:, ~crowded]) + seeds)
 
 
 def _path(a: np.ndarray, b: np.ndarray, xs: list[int], ys: list[int], ns: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -360,10 +390,21 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     an id or a text take no part."""
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     seeds = docs.mapInArrow(_seeds, "seed long, doc_id long, at int")
-    matches = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "at").mapInArrow(
-        _matches, "doc_id long, other_id long, at int, other_at int"
-    )
-    found = written(
+    matches = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "at").mapInArrow(_matches, _MATCH)
+    found = _chained(matches)
+    listed = written(_outermost(_aligned(docs, found.where("begin >= 0"))), "passages")
+    crowded = _bitmap(found.where("begin < 0").select("other_id"))
+    if not crowded.any():
+        return listed
+    more = _chained(_far_matches(docs, listed, crowded))
+    return _outermost(listed.unionByName(_aligned(docs, more)))
+
+
+_MATCH = "doc_id long, other_id long, at int, other_at int"
+
+
+def _chained(matches: DataFrame) -> DataFrame:
+    return written(
         matches.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(
             _chain_rows,
             """doc_id long, begin long, end long, other_id long, other_begin long, other_end long,
@@ -371,6 +412,10 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         ),
         "passages",
     )
+
+
+def _aligned(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The passages along chains."""
     ranges = found.select("doc_id", "begin", "end").unionByName(
         found.select(F.col("other_id").alias("doc_id"), F.col("other_begin").alias("begin"), F.col("other_end").alias("end"))
     )
@@ -381,14 +426,107 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     others = pieces.toDF("other_id", "other_begin", "other_end", "other_words")
     pairs = found.join(pieces, ["doc_id", "begin", "end"]).join(others, ["other_id", "other_begin", "other_end"])
     columns = ["doc_id", "begin", "other_id", "other_begin", "xs", "ys", "ns", "words", "other_words"]
-    aligned = pairs.select(columns).mapInArrow(
+    return pairs.select(columns).mapInArrow(
         _align_rows,
         "doc_id long, first_word long, n_words long, other_id long, other_first_word long, other_n_words long, equal_words long",
     )
-    # A passage inside another one of the same document adds nothing to it.
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Leave out passages inside another one of the same document: they add
+    nothing to it."""
     earlier = Window.partitionBy("doc_id").orderBy("first_word", F.desc("n_words"), "other_id", F.desc("equal_words"), "other_first_word")
     reached = F.max(F.col("first_word") + F.col("n_words")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    return aligned.withColumn("reached", reached).where("reached is null or first_word + n_words > reached").drop("reached")
+    return passages.withColumn("reached", reached).where("reached is null or first_word + n_words > reached").drop("reached")
+
+
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bitmap, of a fixed size, of the hashes in the only column."""
+    slot = F.shiftrightunsigned(hashes[0], 1).bitwiseAND(F.lit(SIEVE_SLOTS - 1)) + 1
+    blocks = hashes.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    out = np.zeros((SIEVE_SLOTS >> 15, 1 << 12), np.uint8)
+    for block, bits in blocks.toLocalIterator():
+        out[block - 1] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in a bitmap; all that are in it are among them."""
+    slot = (hashes.view(np.uint64) >> np.uint64(1)) & np.uint64(SIEVE_SLOTS - 1)
+    return (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 != 0
+
+
+def _far_matches(docs: DataFrame, listed: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """Matches of crowded seeds that ``listed`` passages leave open, with every
+    earlier document that has the same two seeds half a passage apart."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _seeds(batches):
+            seeds = batch.column(0).to_numpy()
+            yield batch.filter(pa.array((seeds & 1 != 0) & _in_bitmap(crowded, seeds)))
+
+    def pairs(wanted: np.ndarray | None) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _whole_documents(batches):
+                doc, both, at, to, is_open = far_pairs(*rows)
+                kept = is_open if wanted is None else _in_bitmap(wanted, both)
+                columns = [both[kept], doc[kept], at[kept].astype(np.int32), to[kept].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seeds", "doc_id", "at", "to"])
+
+        return by_document.mapInArrow(run, "seeds long, doc_id long, at int, to int")
+
+    found = listed.select("doc_id", F.col("first_word").cast("int").alias("at"), F.lit(0).cast("long").alias("seed"), F.col("n_words").cast("int"))
+    rows = docs.mapInArrow(places, "seed long, doc_id long, at int").withColumn("n_words", F.lit(0)).unionByName(found)
+    rows = written(rows.select("doc_id", "at", "seed", "n_words"), "passages")
+    by_document = rows.repartition("doc_id").sortWithinPartitions("doc_id", "at")
+    asked = written(pairs(None), "passages")
+    others = pairs(_bitmap(asked.select("seeds"))).toDF("seeds", "other_id", "other_at", "other_to")
+    both = F.array(F.struct("at", "other_at"), F.struct(F.col("to").alias("at"), F.col("other_to").alias("other_at")))
+    return asked.join(others, "seeds").where("other_id < doc_id").select("doc_id", "other_id", F.inline(both))
+
+
+def far_pairs(doc: np.ndarray, at: np.ndarray, seed: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Pairs of seeds of a document that stand APART words or more from each other,
+    but within MIN_WORDS: document, hash of both, their places, and whether no
+    passage of the document has both.  Rows with ``n_words`` are passages, others
+    seeds; they are sorted by document and place."""
+    # A passage that reaches less than a chain's least words further isn't sought.
+    edge = 2 * SEED
+    width = int((at + n_words).max()) + 2 * (MIN_WORDS + edge)
+    place = np.cumsum(np.append(0, np.diff(doc) != 0)) * width + at
+    listed = n_words > 0
+    begin = np.append(-width, place[listed] - edge)
+    reached = np.maximum.accumulate(np.append(-width, (place + n_words)[listed] + edge))
+    doc, at, seed, place = doc[~listed], at[~listed], seed[~listed], place[~listed]
+    kept = _without_repeats(seed, place)
+    doc, at, seed, place = doc[kept], at[kept], seed[kept], place[kept]
+    first, last = np.searchsorted(place, place + APART), np.searchsorted(place, place + MIN_WORDS - SEED, "right")
+    counts = last - first
+    one = np.repeat(np.arange(len(place)), counts)
+    two = np.arange(len(one)) - np.repeat(np.cumsum(counts) - counts, counts) + first[one]
+    both = mix(mix(seed[one].view(np.uint64)) + seed[two].view(np.uint64)).view(np.int64)
+    inside = reached[np.searchsorted(begin, place[one], "right") - 1] >= place[two] + SEED
+    return doc[one], both, at[one], at[two], ~inside
+
+
+def _without_repeats(seed: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Where the same few words are repeated over and over, a seed has one place
+    every APART words, and every LEAST_SPAN, counted from both ends."""
+    order = np.lexsort((place, seed))
+    seed, place = seed[order], place[order]
+    new = np.ones(len(seed) + 1, bool)
+    new[1:-1] = (seed[1:] != seed[:-1]) | (place[1:] - place[:-1] > WINDOW)
+    at = np.flatnonzero(new)
+    sizes = np.diff(at)
+    from_first = place - np.repeat(place[at[:-1]], sizes)
+    from_last = np.repeat(place[at[1:] - 1], sizes) - place
+    kept = new[:-1] | new[1:]
+    for step in (APART, LEAST_SPAN):
+        kept[1:] |= from_first[1:] // step != from_first[:-1] // step
+        kept[:-1] |= from_last[:-1] // step != from_last[1:] // step
+    return np.sort(order[kept])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

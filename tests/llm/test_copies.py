@@ -140,6 +140,30 @@ def test_passage_whose_parts_are_in_earlier_documents(spark, holders):
     assert passages_of(spark, texts) == [(101, 20, 60, 100, 10, 60, 60)]
 
 
+def test_changed_passage_whose_parts_are_in_many_earlier_documents(spark):
+    _, words = made_up_words(10)
+    passage = words(60)
+    changed = [words(1)[0] if place in (12, 25, 37, 50) else word for place, word in enumerate(passage)]
+    texts = {n: words(30) + passage[n % 4 * 12 : n % 4 * 12 + 24] + words(30) for n in range(60)}
+    texts |= {100: words(10) + passage + words(30), 101: words(20) + changed + words(30)}
+    assert passages_of(spark, texts) == [(101, 20, 60, 100, 10, 60, 56)]
+
+
+def test_passage_beyond_the_first_places_of_its_words(spark):
+    _, words = made_up_words(11)
+    passage = words(60)
+    changed = [words(1)[0] if place in (12, 25, 37, 50) else word for place, word in enumerate(passage)]
+    parts = [word for n in range(20) for word in words(30) + passage[n % 4 * 12 : n % 4 * 12 + 24]]
+    texts = {1: parts + words(30) + passage + words(30), 2: words(20) + changed + words(30)}
+    assert passages_of(spark, texts) == [(2, 20, 60, 1, len(parts) + 30, 60, 56)]
+
+
+def test_word_repeated_often_enough_for_a_passage(spark):
+    _, words = made_up_words(12)
+    texts = {n: words(30) + ["and"] * (60 if n >= 20 else 35) + words(30) for n in range(22)}
+    assert passages_of(spark, texts) == [(21, 30, 60, 20, 30, 60, 60)]
+
+
 def test_passages_with_many_changed_words(spark):
     rng, words = made_up_words(6)
     texts, expected = {}, set()
