@@ -9,7 +9,9 @@
 4. Chains are aligned word by word and cut where the texts differ.
 5. Crowded seeds have places that step 2 left out.  Where two of them stand half
    a passage apart, outside the passages found so far, they are looked up
-   together in all earlier documents, and steps 3 and 4 follow again.
+   together in all earlier documents, and steps 3 and 4 follow again.  A run of
+   one word over and over is looked up with the words beside it: alone it is no
+   passage, unless it has MIN_WORDS, and then one earlier run is enough.
 """
 
 from __future__ import annotations
@@ -41,6 +43,10 @@ HOLDERS, PLACES = 8, 4
 APART = MIN_WORDS // 2
 #: Words from the first to the last seed of the fewest equal words of a passage.
 LEAST_SPAN = round(MIN_EQUAL * MIN_WORDS) - SEED
+#: Words of the shortest run of one word that is looked up, and of those beside it
+#: that its passage may need.
+LEAST_RUN = APART + SEED
+BESIDE = MIN_WORDS - LEAST_RUN
 #: Cost, in words, of each word by which a chain moves on without a seed.
 GAP = 0.1
 #: Words around a chain into which its passages may extend.
@@ -463,35 +469,107 @@ def _far_matches(docs: DataFrame, listed: DataFrame, crowded: np.ndarray) -> Dat
     earlier document that has the same two seeds half a passage apart."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _seeds(batches):
-            seeds = batch.column(0).to_numpy()
-            yield batch.filter(pa.array((seeds & 1 != 0) & _in_bitmap(crowded, seeds)))
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for first, words, bounds in _slice_words(batch.column(1)):
+                seeds, at = seeds_of(words, bounds)
+                kept = (seeds & np.uint64(1) != 0) & _in_bitmap(crowded, seeds)
+                seeds, at = seeds[kept], at[kept]
+                beside, there, kind = beside_runs(words, bounds, seeds, at)
+                seeds, at = np.append(seeds, beside), np.append(at, there)
+                row = np.searchsorted(bounds, at, "right") - 1
+                columns = [ids[first + row], (at - bounds[row]).astype(np.int32), seeds.view(np.int64)]
+                columns.append(np.append(np.zeros(len(seeds) - len(kind), np.int32), kind).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "at", "seed", "n_words"])
 
     def pairs(wanted: np.ndarray | None) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _whole_documents(batches):
-                doc, both, at, to, is_open = far_pairs(*rows)
-                kept = is_open if wanted is None else _in_bitmap(wanted, both)
-                columns = [both[kept], doc[kept], at[kept].astype(np.int32), to[kept].astype(np.int32)]
+                doc, both, at, to, kind, is_open = far_pairs(*rows)
+                if wanted is None:
+                    # Two pairs of one seed meet, unless both lie within runs of one word.
+                    kept, mixed = np.flatnonzero(is_open & (kind != ENOUGH_RUN)), np.flatnonzero(is_open & (kind == MIXED))
+                    both, kept = np.append(both[kept], ~both[mixed]), np.append(kept, mixed)
+                else:
+                    both = np.where(kind == WITHIN_RUN, ~both, both)
+                    kept = np.flatnonzero(_in_bitmap(wanted, both) & (kind < PASSAGE_RUN))
+                    both = both[kept]
+                columns = [both, doc[kept], at[kept].astype(np.int32), to[kept].astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seeds", "doc_id", "at", "to"])
 
         return by_document.mapInArrow(run, "seeds long, doc_id long, at int, to int")
 
     found = listed.select("doc_id", F.col("first_word").cast("int").alias("at"), F.lit(0).cast("long").alias("seed"), F.col("n_words").cast("int"))
-    rows = docs.mapInArrow(places, "seed long, doc_id long, at int").withColumn("n_words", F.lit(0)).unionByName(found)
-    rows = written(rows.select("doc_id", "at", "seed", "n_words"), "passages")
+    rows = docs.mapInArrow(places, "doc_id long, at int, seed long, n_words int").unionByName(found)
+    rows = written(rows, "passages")
     by_document = rows.repartition("doc_id").sortWithinPartitions("doc_id", "at")
     asked = written(pairs(None), "passages")
-    others = pairs(_bitmap(asked.select("seeds"))).toDF("seeds", "other_id", "other_at", "other_to")
+    # Long runs of one word are all alike, so one in the first document is enough.
+    single = F.col("n_words") == -ENOUGH_RUN - SINGLE
+    first = rows.where(single | (F.col("n_words") == -ENOUGH_RUN)).groupBy("seed", single.alias("single"))
+    first = first.agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    first = first.select("seed", "first.*", F.col("first.at") + F.when(F.col("single"), 0).otherwise(APART))
+    others = pairs(_bitmap(asked.select("seeds"))).union(first).toDF("seeds", "other_id", "other_at", "other_to")
     both = F.array(F.struct("at", "other_at"), F.struct(F.col("to").alias("at"), F.col("other_to").alias("other_at")))
     return asked.join(others, "seeds").where("other_id < doc_id").select("doc_id", "other_id", F.inline(both))
 
 
+#: Kinds of pairs of seeds: of two seeds; of one seed, with other words between its
+#: places; of one within a run of one word; the same with a word beside the run; and
+#: the same in a run that is a passage, or that is enough for one.
+TWO_SEEDS, MIXED, WITHIN_RUN, WITH_BESIDE, PASSAGE_RUN, ENOUGH_RUN = range(6)
+#: Added to a kind if there is only one seed.
+SINGLE = 8
+
+
+def beside_runs(words: np.ndarray, bounds: np.ndarray, seeds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What to look up for runs of one word: a hash, a place and the kind, negated.
+    ``at`` are the ascending places of ``seeds``.
+
+    Either end of a run is hashed with each word beside it.  At that end stands a
+    pair of seeds.  At the other one, or where a passage of MIN_WORDS would end if
+    the run goes on, stands one SINGLE seed: runs may differ in length."""
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (seeds[1:] != seeds[:-1]) | (at[1:] != at[:-1] + 1)
+    edges = np.flatnonzero(new)
+    begin, end, seed = at[edges[:-1]], at[edges[1:] - 1] + SEED, seeds[edges[:-1]]
+    kept = end - begin >= LEAST_RUN
+    begin, end, seed = begin[kept], end[kept], seed[kept]
+    size, text = end - begin, np.searchsorted(bounds, begin, "right") - 1
+    out = []
+
+    def add(kind: int, number: int, seed: np.ndarray, place: np.ndarray, word: np.ndarray | int = 0) -> None:
+        kind += SINGLE * (number % 2)
+        out.append((mix(mix(seed + np.uint64(number)) + np.asarray(word, np.uint64)), place, np.full(len(place), -kind)))
+
+    for step in range(1, BESIDE + 1):
+        far = np.minimum(size, MIN_WORDS - step)
+        before = begin - step, (begin, begin + far - SEED)
+        after = end - 1 + step, (end - LEAST_RUN, end - far)
+        for side, (word, places) in enumerate((before, after)):
+            there = (word >= bounds[text]) & (word < bounds[text + 1])
+            for away, place in enumerate(places):
+                add(WITH_BESIDE, 4 * step + 2 * side + away, seed[there], place[there], words[word[there]])
+    # A run of MIN_WORDS is looked up in parts of that size, the last one from its end.
+    long = np.flatnonzero(size >= MIN_WORDS)
+    counts = (size[long] - MIN_WORDS) // APART + 1
+    one = np.repeat(long, counts)
+    part = begin[one] + APART * (np.arange(len(one)) - np.repeat(np.cumsum(counts) - counts, counts))
+    looked_up = (one, part), (one, part + MIN_WORDS - SEED), (long, end[long] - LEAST_RUN), (long, end[long] - MIN_WORDS)
+    for level, least in enumerate((MIN_EQUAL * MIN_WORDS, MIN_WORDS)):
+        enough = size >= least
+        for number, ((run, place), other) in enumerate(zip(looked_up, (begin, end - SEED, end - LEAST_RUN, begin))):
+            add(PASSAGE_RUN, 4 * level + number, seed[run], place)
+            add(ENOUGH_RUN, 4 * level + number, seed[enough], other[enough])
+    return tuple(np.concatenate(c) for c in zip(*out))
+
+
 def far_pairs(doc: np.ndarray, at: np.ndarray, seed: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, ...]:
     """Pairs of seeds of a document that stand APART words or more from each other,
-    but within MIN_WORDS: document, hash of both, their places, and whether no
-    passage of the document has both.  Rows with ``n_words`` are passages, others
-    seeds; they are sorted by document and place."""
+    but within MIN_WORDS: document, hash of both, their places, their kind, and
+    whether no passage of the document has both.  Rows with ``n_words`` are passages,
+    or ``beside_runs`` if it is negative, others seeds; they are sorted by document
+    and place."""
     # A passage that reaches less than a chain's least words further isn't sought.
     edge = 2 * SEED
     width = int((at + n_words).max()) + 2 * (MIN_WORDS + edge)
@@ -499,16 +577,27 @@ def far_pairs(doc: np.ndarray, at: np.ndarray, seed: np.ndarray, n_words: np.nda
     listed = n_words > 0
     begin = np.append(-width, place[listed] - edge)
     reached = np.maximum.accumulate(np.append(-width, (place + n_words)[listed] + edge))
-    doc, at, seed, place = doc[~listed], at[~listed], seed[~listed], place[~listed]
+    beside = n_words < 0
+    single, more_kinds = np.divmod(-n_words[beside], SINGLE)
+    more = doc[beside], seed[beside], at[beside], at[beside] + APART * (1 - single), more_kinds, place[beside]
+    doc, at, seed, place = (c[n_words == 0] for c in (doc, at, seed, place))
+    # Places of a seed that follow each other are a run of one word.
+    order = np.lexsort((place, seed))
+    new = np.append(True, (np.diff(seed[order]) != 0) | (np.diff(place[order]) != 1))[: len(order)]
+    run = np.zeros(len(order), np.int64)
+    run[order] = np.cumsum(new)
     kept = _without_repeats(seed, place)
-    doc, at, seed, place = doc[kept], at[kept], seed[kept], place[kept]
+    doc, at, seed, place, run = (c[kept] for c in (doc, at, seed, place, run))
     first, last = np.searchsorted(place, place + APART), np.searchsorted(place, place + MIN_WORDS - SEED, "right")
     counts = last - first
     one = np.repeat(np.arange(len(place)), counts)
     two = np.arange(len(one)) - np.repeat(np.cumsum(counts) - counts, counts) + first[one]
     both = mix(mix(seed[one].view(np.uint64)) + seed[two].view(np.uint64)).view(np.int64)
-    inside = reached[np.searchsorted(begin, place[one], "right") - 1] >= place[two] + SEED
-    return doc[one], both, at[one], at[two], ~inside
+    kind = np.where(run[one] == run[two], WITHIN_RUN, np.where(seed[one] == seed[two], MIXED, TWO_SEEDS))
+    columns = [np.append(*c) for c in zip((doc[one], both, at[one], at[two], kind, place[one]), more)]
+    place = columns.pop()
+    inside = reached[np.searchsorted(begin, place, "right") - 1] >= place + columns[3] - columns[2] + SEED
+    return *columns, ~inside
 
 
 def _without_repeats(seed: np.ndarray, place: np.ndarray) -> np.ndarray:

@@ -14,8 +14,8 @@ from airstate.llm import components as component_search
 from airstate.llm import golomb
 from airstate.llm.exact_copies import copy_report, drop_copies
 from airstate.llm.near_copies import drop_near_copies, near_copies
-from airstate.llm.passages import LONG_SEED, WINDOW, align, align_runs, needless, runs_of, seeds_of, shared_passages
-from airstate.llm.staging import written
+from airstate.llm.passages import LONG_SEED, WINDOW, _far_matches, align, align_runs, needless, runs_of, seeds_of, shared_passages
+from airstate.llm.staging import SIEVE_SLOTS, written
 
 SCHEMA = "doc_id long, text string, row string, maybe int, print int"
 
@@ -164,6 +164,33 @@ def test_word_repeated_often_enough_for_a_passage(spark):
     assert passages_of(spark, texts) == [(21, 30, 60, 20, 30, 60, 60)]
 
 
+def test_runs_of_one_word_alone_are_not_matched(spark):
+    _, words = made_up_words(13)
+    rows = [(n, " ".join(words(30) + ["and"] * 35 + words(99) + ["and"] * 35 + words(30))) for n in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    listed = shared_passages(docs)
+    assert listed.count() == 0
+    all_seeds = np.full(SIEVE_SLOTS // 8, 255, np.uint8)
+    assert _far_matches(docs, listed, all_seeds).count() == 0
+
+
+def test_runs_of_one_word_that_differ_in_length(spark):
+    _, words = made_up_words(14)
+    texts = {n: words(30) + ["and"] * (35 if n < 20 else 44 if n == 20 else 58) + words(30) for n in range(22)}
+    found = passages_of(spark, texts)
+    assert {(row[0], row[3]) for row in found} == {(21, 20)}
+    assert {word for row in found for word in range(row[1], row[1] + row[2])} == set(range(30, 88))
+
+
+def test_run_of_one_word_with_single_equal_words_beside_it(spark):
+    _, words = made_up_words(15)
+    beside = words(16)
+    texts = {n: words(30) + ["and"] * 36 + words(30) for n in range(20)}
+    for n in (20, 21):
+        texts[n] = words(30) + ["and"] * 36 + [words(1)[0] if place % 3 == 0 else beside[place] for place in range(16)] + words(30)
+    assert passages_of(spark, texts) == [(21, 30, 51, 20, 30, 51, 46)]
+
+
 def test_passages_with_many_changed_words(spark):
     rng, words = made_up_words(6)
     texts, expected = {}, set()
