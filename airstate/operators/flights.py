flight_log: join contacts to legs within a day before comparing days

Symptom: The flight log read the history three times and shuffled more than twice the size of the table.
Evidence: On 0.08 GB (2.0 million rows) it read 6,060,087 rows, wrote 187 MB and read 209 MB of shuffle data, in 15 exchanges with 3 joins; 602 CPU seconds per GB.
Fix: Contacts are dealt to tasks once, by aircraft and day. Each day's contacts become legs there, and only the legs are shuffled again, to join those that go on over midnight. No table is joined with itself any more. Results are the same, also for flight_routes, which uses the same flights.
Effect: at 1 GB of input CPU 718 -> 431 s, shuffle 2.06 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.15 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 608 -> 470 MB; at 6 GB of input CPU 2836 -> 1331 s, shuffle 13.03 -> 2.83 GB, spill 0.00 -> 0.16 GB, read 2.10 -> 0.89 GB, longest task 20 -> 34 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 693 -> 388 s, shuffle 1.87 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.15 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 508 -> 436 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstate.functions.text import strip_whitespace
@@ -15,13 +15,55 @@ SILENCE = 6 * 3600
 
 def contacts(observations: DataFrame) -> DataFrame:
     """One row per aircraft and contact time: whether any row says grounded, and
-    the smallest cleaned call sign."""
-    callsign = strip_whitespace(F.col("callsign"))
+    the smallest cleaned call sign.
+
+    Rows are dealt to tasks by aircraft and day, so comparing the contacts of a
+    day needs no other shuffle."""
+    callsign, time = strip_whitespace(F.col("callsign")), F.col("last_contact")
+    return (
+        observations.where(F.col("icao24").isNotNull() & F.col("on_ground").isNotNull() & (time != 0))
+        .select(
+            "icao24",
+            F.floor(time / 86400).alias("day"),
+            time.alias("time"),
+            "on_ground",
+            F.when(F.length(callsign) > 0, callsign).alias("callsign"),
+        )
+        .repartition("icao24", "day")
+        .groupBy("icao24", "day", "time")
+        .agg(F.max("on_ground").alias("grounded"), F.min("callsign").alias("callsign"))
+    )
+
+
+def _near(gap: Column, silence: int) -> Column:
+    """Whether there is a neighbour, and the gap to it is no longer than ``silence``."""
+    return F.coalesce(gap <= silence, F.lit(False))
+
+
+def _legs(by_day: DataFrame, silence: int) -> DataFrame:
+    """The part of each flight within a day, from ``start`` to ``end``.  A grounded
+    contact that is the first or last of its day has a row too, for comparison
+    with the days around it."""
+    contact = F.struct("time", "grounded")
+    inside = Window.partitionBy("icao24", "day").orderBy("time")
+    by_day = by_day.withColumns({"before": F.lag(contact).over(inside), "after": F.lead(contact).over(inside)})
+    first, last = F.col("before").isNull(), F.col("after").isNull()
+    near_before = _near(F.col("time") - F.col("before.time"), silence)
+    near_after = _near(F.col("after.time") - F.col("time"), silence)
+    starts = F.col("grounded") | ~near_before | F.col("before.grounded")
     return (
-        observations.where(F.col("icao24").isNotNull() & F.col("on_ground").isNotNull() & (F.col("last_contact") != 0))
-        .groupBy("icao24", F.col("last_contact").alias("time"))
-        .agg(F.max("on_ground").alias("grounded"), F.min(F.when(F.length(callsign) > 0, callsign)).alias("callsign"))
-        .withColumn("day", F.floor(F.col("time") / 86400))
+        by_day.withColumn("start", F.max(F.when(starts, F.col("time"))).over(inside))
+        .where(~F.col("grounded") | first | last)
+        .groupBy("icao24", "day", "start")
+        .agg(
+            F.max("time").alias("end"),
+            F.max("grounded").alias("grounded"),
+            F.max(F.when(F.col("callsign").isNotNull(), F.struct("time", "callsign"))).alias("named"),
+            F.max(F.when(near_before & F.col("before.grounded"), F.col("before.time"))).alias("takeoff_at"),
+            F.max(F.when(near_after & F.col("after.grounded"), F.col("after.time"))).alias("landing_at"),
+            F.max(first).alias("first_of_day"),
+            F.max(last).alias("last_of_day"),
+        )
     )
 
 
@@ -37,47 +79,34 @@ def flights(observations: DataFrame, silence: int = SILENCE) -> DataFrame:
     grounded contacts directly before and after a flight, NULL if there is none
     within ``silence`` seconds.
 
-    Contacts are compared within each day; only the first and last contact and
-    the last takeoff of a day are compared over all days, so an address shared by
-    many transponders is spread over many tasks."""
-    contact = F.struct("time", "grounded")
-    inside = Window.partitionBy("icao24", "day").orderBy("time")
-    over_days = Window.partitionBy("icao24").orderBy("day")
-    by_day = contacts(observations)
-    edges = by_day.groupBy("icao24", "day").agg(F.min(contact).alias("first"), F.max(contact).alias("last"))
-    edges = edges.select(
-        "icao24", "day", F.lag("last").over(over_days).alias("day_before"), F.lead("first").over(over_days).alias("day_after")
-    )
-    by_day = (
-        by_day.withColumns({"before": F.lag(contact).over(inside), "after": F.lead(contact).over(inside)})
-        .join(edges, ["icao24", "day"])
-        .withColumns({"before": F.coalesce("before", "day_before"), "after": F.coalesce("after", "day_after")})
-        .drop("day_before", "day_after")
-    )
-    near_before = F.coalesce(F.col("time") - F.col("before.time") <= silence, F.lit(False))
-    near_after = F.coalesce(F.col("after.time") - F.col("time") <= silence, F.lit(False))
-    airborne = by_day.where(~F.col("grounded")).select(
-        "icao24",
-        "day",
-        "time",
-        "callsign",
-        F.when(~near_before | F.col("before.grounded"), F.col("time")).alias("start"),
-        F.when(near_before & F.col("before.grounded"), F.col("before.time")).alias("takeoff_at"),
-        F.when(near_after & F.col("after.grounded"), F.col("after.time")).alias("landing_at"),
+    Contacts are compared within each day; only the first and last leg of a day
+    are compared over all days, so an address shared by many transponders is
+    spread over many tasks."""
+    inner = ~F.col("first_of_day") & ~F.col("last_of_day")
+    legs = _legs(contacts(observations), silence).withColumn("inner_day", F.when(inner, F.col("day")))
+    over_days = Window.partitionBy("icao24", "inner_day").orderBy("start")
+    legs = legs.withColumns(
+        {
+            "before": F.when(F.col("first_of_day"), F.lag(F.struct("end", "grounded")).over(over_days)),
+            "after": F.when(F.col("last_of_day"), F.lead(F.struct("start", "grounded")).over(over_days)),
+        }
     )
-    earlier = over_days.rowsBetween(Window.unboundedPreceding, -1)
-    carried = airborne.groupBy("icao24", "day").agg(F.max("start").alias("last_start"))
-    carried = carried.select("icao24", "day", F.max("last_start").over(earlier).alias("carried"))
+    near_before = _near(F.col("start") - F.col("before.end"), silence)
+    near_after = _near(F.col("after.start") - F.col("end"), silence)
+    starts = F.col("grounded") | ~near_before | F.col("before.grounded")
+    takeoff_at = F.when(near_before & F.col("before.grounded"), F.col("before.end"))
+    landing_at = F.when(near_after & F.col("after.grounded"), F.col("after.start"))
     return (
-        airborne.withColumn("own", F.max("start").over(inside))
-        .join(carried, ["icao24", "day"])
-        .groupBy("icao24", F.coalesce("own", "carried").alias("first_contact"))
+        legs.withColumn("first_contact", F.max(F.when(starts, F.col("start"))).over(over_days))
+        .where(~F.col("grounded"))
+        .groupBy("icao24", "inner_day", "first_contact")
         .agg(
-            F.max("time").alias("last_contact"),
-            F.max(F.when(F.col("callsign").isNotNull(), F.struct("time", "callsign")))["callsign"].alias("callsign"),
-            F.max("takeoff_at").alias("takeoff_at"),
-            F.max("landing_at").alias("landing_at"),
+            F.max("end").alias("last_contact"),
+            F.max("named")["callsign"].alias("callsign"),
+            F.max(F.coalesce("takeoff_at", takeoff_at)).alias("takeoff_at"),
+            F.max(F.coalesce("landing_at", landing_at)).alias("landing_at"),
         )
+        .drop("inner_day")
     )
 
 
