close_approaches: send fewer copies of positions, and find distinct ones once

Symptom: Close approaches shuffled four times the size of the table, and read the history twice.
Evidence: On 0.08 GB (2.0 million rows) they read 4,040,058 rows, and wrote and read 326 MB of shuffle data; 488 CPU seconds per GB. The join compared 1.6 million positions with 4.7 million copies of them, and both sides looked for the distinct positions by themselves.
Fix: A position is copied to later cells only, instead of all cells around it, which still lets each pair meet once. Both sides of the join share one scan and one shuffle of the distinct positions. Results are the same.
Effect: at 1 GB of input CPU 536 -> 498 s, shuffle 3.55 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.41 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 176 -> 185 MB; at 6 GB of input CPU 2443 -> 1978 s, shuffle 21.38 -> 16.18 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 2.43 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 285 -> 235 MB; with hot keys, at 1 GB of input CPU 495 -> 510 s, shuffle 3.53 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.40 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 210 -> 252 MB.

@@ -80,36 +80,45 @@ def close_approaches(
     """Pairs of aircraft that were within all three limits of each other in the
     air: how many pairs of their positions were, how near, and when.
 
-    A position is compared with later ones in the cells of space and time that
-    the limits touch, so each pair of positions meets once."""
+    A position is compared in its own cell of space and time, its home, and in
+    the later ones that the limits touch.  Each pair of positions meets once: at
+    home of the one whose home is later."""
     names = ["icao24", "time_position", "longitude", "latitude", "baro_altitude"]
     airborne = observations.where((F.col("on_ground") == F.lit(False)) & F.col("icao24").isNotNull() & on_globe())
     airborne = airborne.where((F.abs("baro_altitude") < float("inf")) & F.col("time_position").between(-(1 << 53), 1 << 53))
-    positions = airborne.select(*names).distinct()
     size, period = 4 * metres / METRES_PER_DEGREE, 3 * seconds
     latitude, longitude, time = F.col("latitude"), F.col("longitude"), F.col("time_position")
     at = lambda when: F.floor(when / period)
-    later = positions.select(
-        *[F.col(name).alias(f"_{name}") for name in names], home_cell(latitude, longitude, size).alias("cell"), at(time).alias("period")
+    positions = airborne.select(*names).distinct().withColumns({"period": at(time), "cell": home_cell(latitude, longitude, size)})
+    # Without this, the join adds the condition on one side only, and the two
+    # sides no longer share the scan and shuffle of the distinct positions.
+    positions = positions.where(F.col("period").isNotNull() & F.col("cell").isNotNull())
+    others = positions.select("period", "cell", *[F.col(name).alias(f"_{name}") for name in names])
+    home, reached = F.struct("period", "cell"), F.struct("to_period", "to_cell")
+    placed = (
+        positions.withColumn("to_cell", F.explode(cells_within(latitude, longitude, metres, size)))
+        .withColumn("to_period", F.explode(F.sequence(at(time), at(time + seconds))))
+        .where(reached >= home)
+        .select(*names, F.col("to_period").alias("period"), F.col("to_cell").alias("cell"))
     )
-    earlier = positions.withColumn("cell", F.explode(cells_within(latitude, longitude, metres, size)))
-    earlier = earlier.withColumn("period", F.explode(F.sequence(at(time), at(time + seconds))))
     distance = great_circle(latitude, longitude, F.col("_latitude"), F.col("_longitude"))
-    apart = F.col("_time_position") - time
-    pairs = earlier.join(later, ["cell", "period"]).where(
+    # Two positions with the same home meet twice there; one of the times counts.
+    away = (F.col("period") != at(time)) | (F.col("cell") != home_cell(latitude, longitude, size))
+    pairs = placed.join(others, ["cell", "period"]).where(
         (F.col("icao24") != F.col("_icao24"))
-        & (apart.between(1, seconds) | ((apart == 0) & (F.col("icao24") < F.col("_icao24"))))
+        & (F.abs(time - F.col("_time_position")) <= seconds)
         & (F.abs(F.col("baro_altitude") - F.col("_baro_altitude")) <= height)
+        & (distance <= metres)
+        & ((F.col("icao24") < F.col("_icao24")) | away)
     )
     return (
         pairs.withColumn("metres", distance)
-        .where(F.col("metres") <= metres)
         .groupBy(F.least("icao24", "_icao24").alias("aircraft_a"), F.greatest("icao24", "_icao24").alias("aircraft_b"))
         .agg(
             F.count("*").alias("approaches"),
             F.min("metres").alias("closest_m"),
-            F.min("time_position").alias("first_time"),
-            F.max("_time_position").alias("last_time"),
+            F.min(F.least("time_position", "_time_position")).alias("first_time"),
+            F.max(F.greatest("time_position", "_time_position")).alias("last_time"),
         )
     )
 

@@ -40,8 +40,9 @@ def usable(row) -> bool:
     return None not in row[:4] and abs(row[2]) <= 180 and abs(row[3]) <= 90
 
 
-def test_close_approaches(spark):
-    rows = positions(1)
+@pytest.mark.parametrize("seed", [1, 5])
+def test_close_approaches(spark, seed):
+    rows = positions(seed)
     flying = sorted({r[:5] for r in rows if usable(r) and r[5] is False and math.isfinite(r[4])})
     expected = {}
     for i, a in enumerate(flying):
@@ -56,6 +57,28 @@ def test_close_approaches(spark):
     assert_same_rows(got, [(*pair, *figures) for pair, figures in expected.items()])
 
 
+def test_close_approaches_share_the_distinct_positions(spark, run_dir):
+    spark.createDataFrame(positions(1), SCHEMA).write.parquet(run_dir)
+    found = P.close_approaches(spark.read.parquet(run_dir))
+    found.collect()
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_positions_on_both_sides_of_a_border(spark):
+    """Two aircraft around places and times that are borders of cells and periods.
+    A pair counts once, whichever is named, comes or lies first; copies don't count."""
+    side, start = 4 * P.APPROACH_METRES / P.METRES_PER_DEGREE, 60 * 28_500_000
+    rows, expected = [], []
+    for i, (north, later, first, second) in enumerate((n, t, *names) for n in (-1, 0, 1) for t in (-1, 0, 1) for names in ("ab", "ba")):
+        latitude, time = 300 * side - 90, start + 3600 * i
+        one = (f"{first}{i}", time - 5 * later - 1, 8.0, latitude - 0.01 * north, 1000.0, False)
+        two = (f"{second}{i}", time + 5 * later - 1, 8.01, latitude + 0.01 * north, 1200.0, False)
+        rows += [one, two, two]
+        times = sorted((one[1], two[1]))
+        expected.append((f"a{i}", f"b{i}", 1, metres((one[3], one[2]), (two[3], two[2])), *times))
+    assert_same_rows(P.close_approaches(spark.createDataFrame(rows, SCHEMA)).collect(), expected)
+
+
 @pytest.mark.parametrize("reach", [1500.0, 5000.0])
 def test_airports(spark, reach):
     rows = [(*r[:2], round(r[2], 3), round(r[3], 3), *r[4:]) if usable(r) else r for r in positions(2, 900)]
